@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.config import DEFAULT_AS_OF, FACT_COLUMNS, SOURCE_COLUMNS, STAGING_COLUMNS
 from eventlake.jobs import sqlparts
-from eventlake.jobs.common import prepare, table, workdir
-from eventlake.operators import models
-from eventlake.operators.upsert import delete_insert, partitioned_upsert
+from eventlake.jobs.common import bronze, prepare, table, workdir
+from eventlake.operators import models, upsert
+from eventlake.operators.upsert import delete_insert
 from eventlake.plans import gold as gold_plan
+from eventlake.plans import silver as silver_plan
 from eventlake.sources import storage
 
 # The hourly runs a one-day catch-up replays, in order.
@@ -42,13 +43,13 @@ def stg_events(spark: SparkSession, root: str) -> DataFrame:
     return storage.replace_via_staging(spark, result, tables.staging, ["event_day"]).select(*STAGING_COLUMNS)
 
 
-def partitioned_upsert_job(spark: SparkSession, root: str) -> DataFrame:
+def partitioned_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The staging refresh applied to a day-partitioned table, rewriting only touched days."""
     prepare(spark)
     tables = gold_plan.GoldTables(workdir(spark, "staging-days"))
     gold_plan.seed_gold(spark, tables, _staged(spark, root))
     batch = models.staging_batch(_source(spark, root), DEFAULT_AS_OF)
-    return partitioned_upsert(spark, tables.staging, batch, "event_id", "event_day").select(*STAGING_COLUMNS)
+    return upsert.partitioned_upsert(spark, tables.staging, batch, "event_id", "event_day").select(*STAGING_COLUMNS)
 
 
 def upsert_delete_insert(spark: SparkSession, root: str) -> DataFrame:
@@ -138,6 +139,15 @@ def hourly_catchup_backfill(spark: SparkSession, root: str) -> DataFrame:
     return gold_plan.catch_up(spark, _source(spark, root), tables, CATCHUP_AS_OF)
 
 
+def lakehouse_build(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze to fact in one go: gated silver, the warehouse source, and a full gold build."""
+    prepare(spark)
+    out = workdir(spark, "lakehouse")
+    silver = silver_plan.build_silver(spark, bronze(spark, root), f"{out}/silver")
+    source = gold_plan.load_warehouse(spark, silver, f"{out}/github_events")
+    return gold_plan.build_gold(spark, source, gold_plan.GoldTables(f"{out}/gold"))
+
+
 def table_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Warehouse rows written to a fresh path (twice, replacing) and read back from storage."""
     prepare(spark)

@@ -106,7 +106,7 @@ def dim_event_types(staging: DataFrame) -> DataFrame:
 
 
 def fact_events(staging: DataFrame, actors: DataFrame, repos: DataFrame,
-                types: DataFrame) -> DataFrame:
+                types: DataFrame, keep_staged: bool = False) -> DataFrame:
     """Staging rows joined to the three dimensions; one fact row per staging row.
 
     Login and repo name are the dimensions' values, so a miss shows as null;
@@ -115,6 +115,9 @@ def fact_events(staging: DataFrame, actors: DataFrame, repos: DataFrame,
     strategy is left to the planner: adaptive execution broadcasts a
     dimension only when its measured size is under the broadcast threshold,
     and splits skewed login or repo partitions of the staging side.
+
+    ``keep_staged`` also returns staging's own login and repo name as
+    ``staged_login`` and ``staged_repo``, for reports on lookup misses.
     """
     s = staging.alias("s")
     a = actors.select(F.col("actor_login").alias("dim_login")).alias("a")
@@ -123,6 +126,8 @@ def fact_events(staging: DataFrame, actors: DataFrame, repos: DataFrame,
     joined = (s.join(a, F.col("s.actor_login") == F.col("a.dim_login"), "left")
                .join(t, F.col("s.event_type") == F.col("t.dim_type"), "left")
                .join(r, F.col("s.repo_name") == F.col("r.dim_repo"), "left"))
+    extra = ([F.col("s.actor_login").alias("staged_login"), F.col("s.repo_name").alias("staged_repo")]
+             if keep_staged else [])
     return joined.select(
         F.col("s.event_id").alias("event_id"),
         F.col("a.dim_login").alias("actor_login"),
@@ -132,4 +137,5 @@ def fact_events(staging: DataFrame, actors: DataFrame, repos: DataFrame,
         F.col("s.created_at_ts").alias("created_at_ts"),
         F.col("s.event_day").alias("event_day"),
         F.col("s.event_hour").alias("event_hour"),
-    ).select(*FACT_COLUMNS)
+        *extra,
+    )

@@ -15,7 +15,7 @@ CASES = [
     (silver.check_unique_id, silver.BRONZE_ID_UNIQUENESS_SQL),
     (silver.silver_incremental_upsert, silver.SILVER_ROWS_SQL),
     (gold.stg_events, gold.STAGING_AFTER_REFRESH_SQL),
-    (gold.partitioned_upsert_job, gold.STAGING_AFTER_REFRESH_SQL),
+    (gold.partitioned_upsert, gold.STAGING_AFTER_REFRESH_SQL),
     (gold.upsert_delete_insert, gold.STAGING_AFTER_FULL_UPSERT_SQL),
     (gold.dim_actors, gold.ACTOR_DIMENSION_SQL),
     (gold.dim_repos, gold.REPO_DIMENSION_SQL),
