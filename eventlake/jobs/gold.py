@@ -10,9 +10,13 @@ from eventlake.jobs.common import bronze, prepare, table, workdir
 from eventlake.operators import models, upsert
 from eventlake.operators.upsert import delete_insert
 from eventlake.plans import gold as gold_plan
+from eventlake.plans.hourly import hourly_run
 from eventlake.plans import silver as silver_plan
 from eventlake.sources import storage
 
+# The archive hour the scheduled end-to-end run processes.
+HOURLY_RUN_HOUR = "2024-06-21T19:00:00Z"
+
 # The hourly runs a one-day catch-up replays, in order.
 CATCHUP_AS_OF = (
     "2024-06-21T19:30:00Z",
@@ -230,3 +234,13 @@ LEFT JOIN repos r ON s.repo_name = r.repo_name
 WHERE s.created_at_ts >= {AS_OF_HOUR_CUTOFF}"""
 
 WAREHOUSE_ROWS_SQL = f"WITH {sqlparts.SOURCE_CTE} SELECT * FROM src"
+
+
+def hourly_batch_run(spark: SparkSession, root: str) -> DataFrame:
+    """The scheduled run of archive hour 2024-06-21 19:00 end to end; returns its run log."""
+    prepare(spark)
+    tables = _seeded(spark, root, "hourly-run")
+    return hourly_run(spark, HOURLY_RUN_HOUR, table(spark, root, "archive_files"),
+                      table(spark, root, "archive_lines").select("path", "line_no", "line"),
+                      bronze(spark, root), tables, f"{tables.root}/run")
+

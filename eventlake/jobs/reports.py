@@ -182,3 +182,222 @@ def approx_top_repos(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     return approx.heavy_hitter_repos(_fact(spark, root))
 
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+TIME_TEXT_SHAPES_SQL = f"""
+SELECT regexp_replace(created_at, '[0-9]', '9', 'g') AS shape, count(*) AS row_count,
+       count(*) FILTER (WHERE ({sqlparts.PARSED_TIME}) IS NOT NULL) AS parsed,
+       min(created_at) AS example
+FROM bronze_events GROUP BY 1"""
+
+DROP_REASON_COUNTS_SQL = f"""
+WITH {sqlparts.SILVER_CTES},
+judged AS (
+  SELECT id, CASE
+      WHEN rn > 1 THEN 'duplicate'
+      WHEN id IS NULL OR type IS NULL OR actor_login IS NULL OR repo_name IS NULL THEN 'null_field'
+      WHEN created_at_ts IS NULL THEN 'bad_time'
+      WHEN type NOT IN {sqlparts.SILVER_TYPES_SQL} THEN 'type_filtered'
+      ELSE 'kept' END AS reason
+  FROM ranked
+), reasons AS (
+  SELECT * FROM (VALUES ('duplicate'), ('null_field'), ('bad_time'), ('type_filtered'), ('kept')) t(reason)
+)
+SELECT r.reason, count(j.id)::BIGINT AS row_count, count(DISTINCT j.id)::BIGINT AS ids
+FROM reasons r LEFT JOIN judged j ON j.reason = r.reason GROUP BY r.reason"""
+
+DUPLICATE_IDS_SQL = """
+WITH versions AS (
+  SELECT id, file_hour, count(*) AS n FROM bronze_events
+  GROUP BY id, type, actor, repo, payload, public, created_at, org, year, month, day, file_hour
+)
+SELECT id, sum(n)::BIGINT AS copies, count(*)::BIGINT AS versions,
+       count(DISTINCT file_hour)::BIGINT AS file_hours, count(*) = 1 AS identical
+FROM versions GROUP BY id HAVING sum(n) >= 2"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH t AS (SELECT file_hour, {sqlparts.PARSED_TIME} AS ts FROM bronze_events)
+SELECT file_hour,
+       ((epoch(strptime(file_hour, '%Y-%m-%d-%H')) - epoch(date_trunc('hour', ts))) / 3600)::BIGINT AS lag_hours,
+       count(*) AS row_count
+FROM t WHERE ts IS NOT NULL GROUP BY 1, 2"""
+
+TYPE_VOCABULARY_SQL = f"""
+SELECT type, count(*) AS row_count,
+       coalesce(type IN {sqlparts.SILVER_TYPES_SQL}, false) AS in_silver_list,
+       coalesce(type IN {sqlparts.ACCEPTED_TYPES_SQL}, false) AS in_accepted_list,
+       CASE WHEN type IN ('PushEvent', 'CreateEvent', 'ReleaseEvent') THEN 'Code'
+            WHEN type IN ('PullRequestEvent', 'PullRequestReviewCommentEvent') THEN 'PR'
+            WHEN type IN ('IssuesEvent', 'IssueCommentEvent') THEN 'Issue'
+            ELSE 'Other' END AS category
+FROM bronze_events GROUP BY type"""
+
+LOGIN_VARIANTS_SQL = """
+SELECT lower(trim(actor.login, ' ')) AS norm_login, count(DISTINCT actor.login) AS spellings,
+       count(*) AS row_count, count(DISTINCT actor.id) AS actor_ids
+FROM bronze_events WHERE actor.login IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT actor.login) >= 2"""
+
+LAYER_ROWS_BY_DAY_SQL = f"""
+WITH {sqlparts.SILVER_CTES}, {sqlparts.SOURCE_CTE}, {sqlparts.STAGED_CTE},
+b AS (SELECT CAST(created_at_ts AS DATE) AS d, count(*) AS n FROM flat WHERE created_at_ts IS NOT NULL GROUP BY 1),
+s AS (SELECT event_date AS d, count(*) AS n FROM silver GROUP BY 1),
+w AS (SELECT CAST(created_at_ts AS DATE) AS d, count(*) AS n FROM src WHERE created_at_ts IS NOT NULL GROUP BY 1),
+g AS (SELECT event_day AS d, count(*) AS n FROM staged WHERE event_day IS NOT NULL GROUP BY 1),
+days AS (SELECT d FROM b UNION SELECT d FROM s UNION SELECT d FROM w UNION SELECT d FROM g)
+SELECT days.d AS calendar_day, coalesce(b.n, 0)::BIGINT AS bronze_rows, coalesce(s.n, 0)::BIGINT AS silver_rows,
+       coalesce(w.n, 0)::BIGINT AS source_rows, coalesce(g.n, 0)::BIGINT AS staging_rows
+FROM days LEFT JOIN b USING (d) LEFT JOIN s USING (d) LEFT JOIN w USING (d) LEFT JOIN g USING (d)"""
+
+NOT_NULL_FAILURES_SQL = f"""
+WITH {sqlparts.SOURCE_CTE}
+SELECT 'id' AS column_name, * FROM src WHERE id IS NULL
+UNION ALL SELECT 'type', * FROM src WHERE type IS NULL
+UNION ALL SELECT 'actor_login', * FROM src WHERE actor_login IS NULL
+UNION ALL SELECT 'repo_name', * FROM src WHERE repo_name IS NULL
+UNION ALL SELECT 'created_at_ts', * FROM src WHERE created_at_ts IS NULL"""
+
+REPEATED_STAGING_IDS_SQL = """
+SELECT event_id, count(*) AS occurrences FROM staged_events
+WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) > 1"""
+
+UNACCEPTED_SOURCE_TYPES_SQL = f"""
+SELECT type AS type_value, count(*) AS occurrences FROM warehouse_events
+WHERE type IS NOT NULL AND type NOT IN {sqlparts.ACCEPTED_TYPES_SQL} GROUP BY type"""
+
+DATA_TEST_FAILURES_SQL = f"""
+WITH {sqlparts.STAGED_FACT_CTES},
+types AS (SELECT DISTINCT event_type FROM staged_events),
+t AS (
+  SELECT 'source' AS table_name, 'id' AS column_name, 'not_null' AS test, count(*) FILTER (WHERE id IS NULL) AS failures FROM warehouse_events
+  UNION ALL SELECT 'source', 'type', 'not_null', count(*) FILTER (WHERE type IS NULL) FROM warehouse_events
+  UNION ALL SELECT 'source', 'actor_login', 'not_null', count(*) FILTER (WHERE actor_login IS NULL) FROM warehouse_events
+  UNION ALL SELECT 'source', 'repo_name', 'not_null', count(*) FILTER (WHERE repo_name IS NULL) FROM warehouse_events
+  UNION ALL SELECT 'source', 'created_at_ts', 'not_null', count(*) FILTER (WHERE created_at_ts IS NULL) FROM warehouse_events
+  UNION ALL SELECT 'source', 'id', 'unique', (SELECT count(*) FROM (SELECT id FROM warehouse_events WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1))
+  UNION ALL SELECT 'source', 'type', 'accepted_values', count(DISTINCT type) FILTER (WHERE type NOT IN {sqlparts.ACCEPTED_TYPES_SQL}) FROM warehouse_events
+  UNION ALL SELECT 'staging', 'event_id', 'not_null', count(*) FILTER (WHERE event_id IS NULL) FROM staged_events
+  UNION ALL SELECT 'staging', 'event_type', 'not_null', count(*) FILTER (WHERE event_type IS NULL) FROM staged_events
+  UNION ALL SELECT 'staging', 'actor_login', 'not_null', count(*) FILTER (WHERE actor_login IS NULL) FROM staged_events
+  UNION ALL SELECT 'staging', 'repo_name', 'not_null', count(*) FILTER (WHERE repo_name IS NULL) FROM staged_events
+  UNION ALL SELECT 'staging', 'created_at_ts', 'not_null', count(*) FILTER (WHERE created_at_ts IS NULL) FROM staged_events
+  UNION ALL SELECT 'staging', 'event_day', 'not_null', count(*) FILTER (WHERE event_day IS NULL) FROM staged_events
+  UNION ALL SELECT 'staging', 'event_id', 'unique', (SELECT count(*) FROM (SELECT event_id FROM staged_events WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) > 1))
+  UNION ALL SELECT 'staging', 'event_type', 'accepted_values', count(DISTINCT event_type) FILTER (WHERE event_type NOT IN {sqlparts.ACCEPTED_TYPES_SQL}) FROM staged_events
+  UNION ALL SELECT 'dim_actors', 'actor_login', 'not_null', count(*) FILTER (WHERE actor_login IS NULL) FROM known_actors
+  UNION ALL SELECT 'dim_actors', 'actor_login', 'unique', (SELECT count(*) FROM (SELECT actor_login FROM known_actors WHERE actor_login IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'dim_repos', 'repo_name', 'not_null', count(*) FILTER (WHERE repo_name IS NULL) FROM known_repos
+  UNION ALL SELECT 'dim_repos', 'repo_name', 'unique', (SELECT count(*) FROM (SELECT repo_name FROM known_repos WHERE repo_name IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'dim_event_types', 'event_type', 'not_null', count(*) FILTER (WHERE event_type IS NULL) FROM types
+  UNION ALL SELECT 'dim_event_types', 'event_type', 'unique', 0
+  UNION ALL SELECT 'fact', 'event_id', 'not_null', count(*) FILTER (WHERE event_id IS NULL) FROM fact
+  UNION ALL SELECT 'fact', 'event_id', 'unique', (SELECT count(*) FROM (SELECT event_id FROM fact WHERE event_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+)
+SELECT table_name, column_name, test, failures::BIGINT AS failures, failures = 0 AS passed FROM t"""
+
+STAGING_DRIFT_SQL = f"""
+WITH {sqlparts.SOURCE_CTE}, {sqlparts.STAGED_CTE}
+SELECT s.event_id,
+       s.event_type IS DISTINCT FROM w.type AS type_changed,
+       s.actor_login IS DISTINCT FROM w.actor_login AS login_changed,
+       s.repo_name IS DISTINCT FROM w.repo_name AS repo_changed,
+       s.created_at_ts IS DISTINCT FROM w.created_at_ts AS time_changed,
+       CAST(s.created_at_ts AS DATE) IS DISTINCT FROM CAST(w.created_at_ts AS DATE) AS day_moved
+FROM staged s JOIN src w ON s.event_id = w.id
+WHERE s.event_type IS DISTINCT FROM w.type OR s.actor_login IS DISTINCT FROM w.actor_login
+   OR s.repo_name IS DISTINCT FROM w.repo_name OR s.created_at_ts IS DISTINCT FROM w.created_at_ts"""
+
+DIMENSION_GROWTH_SQL = """
+WITH active AS (
+  SELECT event_day, count(DISTINCT actor_login) AS active_actors, count(DISTINCT repo_name) AS active_repos
+  FROM staged_events GROUP BY event_day
+), fa AS (
+  SELECT event_day, count(*) AS n FROM (
+    SELECT actor_login, min(event_day) AS event_day FROM staged_events WHERE actor_login IS NOT NULL GROUP BY 1)
+  WHERE actor_login NOT IN (SELECT actor_login FROM known_actors) GROUP BY 1
+), fr AS (
+  SELECT event_day, count(*) AS n FROM (
+    SELECT repo_name, min(event_day) AS event_day FROM staged_events WHERE repo_name IS NOT NULL GROUP BY 1)
+  WHERE repo_name NOT IN (SELECT repo_name FROM known_repos) GROUP BY 1
+)
+SELECT a.event_day, a.active_actors, a.active_repos, coalesce(fa.n, 0)::BIGINT AS new_actors,
+       coalesce(fr.n, 0)::BIGINT AS new_repos
+FROM active a LEFT JOIN fa USING (event_day) LEFT JOIN fr USING (event_day)"""
+
+LOOKBACK_LOSSES_SQL = f"""
+WITH {sqlparts.SOURCE_CTE}
+SELECT *, ((epoch(TIMESTAMP '2024-06-21 19:00:00') - epoch(date_trunc('hour', created_at_ts))) / 3600)::BIGINT
+         AS hours_before_cutoff
+FROM src
+WHERE created_at_ts < TIMESTAMP '2024-06-21 19:00:00'
+  AND (id IS NULL OR id NOT IN (SELECT event_id FROM staged_events WHERE event_id IS NOT NULL))"""
+
+DIMENSION_MISSES_SQL = f"""
+WITH {sqlparts.STAGED_FACT_CTES},
+k AS (
+  SELECT event_day, 'actor' AS kind, staged_login IS NULL AS src_null FROM fact WHERE actor_login IS NULL
+  UNION ALL SELECT event_day, 'repo', staged_repo IS NULL FROM fact WHERE repo_name IS NULL
+  UNION ALL SELECT event_day, 'category', event_type IS NULL FROM fact WHERE event_category IS NULL
+)
+SELECT event_day, kind, count(*) AS misses, count(*) FILTER (WHERE src_null) AS source_nulls
+FROM k GROUP BY 1, 2"""
+
+HOURLY_COUNTS_SQL = f"""
+WITH {sqlparts.GOLD_FACT_CTES}
+SELECT event_hour, event_category, count(*) AS events, count(DISTINCT actor_login) AS actors,
+       count(DISTINCT repo_name) AS repos
+FROM fact GROUP BY 1, 2"""
+
+DAILY_ACTIVITY_SQL = f"""
+WITH {sqlparts.GOLD_FACT_CTES}
+SELECT event_day, count(DISTINCT actor_login) AS actors, count(DISTINCT repo_name) AS repos,
+       count(*) AS events
+FROM fact GROUP BY 1"""
+
+TOP_TEN_REPOS_PER_DAY_SQL = f"""
+WITH {sqlparts.GOLD_FACT_CTES},
+per AS (
+  SELECT event_day, repo_name, count(*) AS events, count(DISTINCT actor_login) AS actors
+  FROM fact WHERE repo_name IS NOT NULL GROUP BY 1, 2
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY event_day ORDER BY events DESC, repo_name ASC) AS day_rank FROM per
+)
+SELECT event_day, day_rank::INTEGER AS day_rank, repo_name, events, actors FROM ranked WHERE day_rank <= 10"""
+
+ACTOR_SUMMARY_SQL = f"""
+WITH {sqlparts.GOLD_FACT_CTES}
+SELECT actor_login, count(*) AS events, count(DISTINCT repo_name) AS repos,
+       count(DISTINCT event_day) AS active_days, min(created_at_ts) AS first_seen,
+       max(created_at_ts) AS last_seen
+FROM fact WHERE actor_login IS NOT NULL GROUP BY 1"""
+
+REPO_SUMMARY_SQL = f"""
+WITH {sqlparts.GOLD_FACT_CTES}
+SELECT repo_name, count(*) AS events, count(DISTINCT actor_login) AS actors,
+       count(*) FILTER (WHERE event_category = 'Code') AS code_events,
+       count(*) FILTER (WHERE event_category = 'PR') AS pr_events,
+       count(*) FILTER (WHERE event_category = 'Issue') AS issue_events,
+       count(*) FILTER (WHERE event_category = 'Other') AS other_events,
+       min(created_at_ts) AS first_seen, max(created_at_ts) AS last_seen
+FROM fact WHERE repo_name IS NOT NULL GROUP BY 1"""
+
+CATEGORY_SHARES_SQL = f"""
+WITH {sqlparts.GOLD_FACT_CTES},
+per AS (SELECT event_day, event_category, count(*) AS events FROM fact GROUP BY 1, 2)
+SELECT event_day, event_category, events, events / sum(events) OVER (PARTITION BY event_day) AS share
+FROM per"""
+
+ACTOR_REPO_EDGES_SQL = f"""
+WITH {sqlparts.GOLD_FACT_CTES}
+SELECT actor_login, repo_name, count(*) AS events, min(created_at_ts) AS first_seen,
+       max(created_at_ts) AS last_seen
+FROM fact WHERE actor_login IS NOT NULL AND repo_name IS NOT NULL GROUP BY 1, 2"""
+
+BRONZE_GATE_REPORT_SQL = """
+SELECT column_name, true AS present, nulls::BIGINT AS nulls, nulls = 0 AS passed FROM (
+  SELECT 'id' AS column_name, count(*) FILTER (WHERE id IS NULL) AS nulls FROM bronze_events
+  UNION ALL SELECT 'type', count(*) FILTER (WHERE type IS NULL) FROM bronze_events
+  UNION ALL SELECT 'actor', count(*) FILTER (WHERE actor IS NULL) FROM bronze_events
+  UNION ALL SELECT 'repo', count(*) FILTER (WHERE repo IS NULL) FROM bronze_events
+  UNION ALL SELECT 'created_at', count(*) FILTER (WHERE created_at IS NULL) FROM bronze_events)"""

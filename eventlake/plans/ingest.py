@@ -25,9 +25,11 @@ LANDING_PARTITIONS = ("feed", "year", "month", "day", "hour")
 def hour_status(files: DataFrame, lines: DataFrame, start: str | dt.datetime = SPAN_START,
                 end: str | dt.datetime = SPAN_END) -> DataFrame:
     """Status, event count, first bad line and bronze path of every expected feed hour."""
-    verdicts = file_verdicts(judge_lines(lines))
+    grid = hour_grid(files, start, end)
+    expected = lines.join(grid.select("path"), "path", "left_semi")
+    verdicts = file_verdicts(judge_lines(expected))
     listing = files.select("path", F.lit(True).alias("listed"))
-    joined = (hour_grid(files, start, end)
+    joined = (grid
               .join(listing, "path", "left")
               .join(verdicts, "path", "left"))
     status = (F.when(F.col("listed").isNull(), F.lit("missing"))
