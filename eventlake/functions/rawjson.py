@@ -12,6 +12,10 @@ Strictness comes from two details of Spark's variant parser:
   ``spark.sql.variant.allowDuplicateKeys`` is on, in which case the last value
   wins; :func:`allow_repeated_keys` switches that on for the session.
 
+Each parse result is bound once with :func:`let` (a one-element
+``transform``), so the checks that read it many times do not repeat the
+parse, and the expression tree stays small enough to compile.
+
 A non-blank line is valid when it is one JSON object whose ``id``, ``type`` and
 ``created_at`` are strings and whose ``actor`` and ``repo`` are objects.
 """
@@ -38,6 +42,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def is_blank(line: Column | str) -> Column:
     return _col(line).rlike(_BLANK)
 
@@ -57,12 +66,17 @@ def _is_marker(arr: Column, marker: int) -> Column:
 
 
 def parse_value(line: Column | str) -> Column:
-    """The line's single JSON value as a VARIANT, or null when it is not exactly one value."""
+    """The line's single JSON value as a VARIANT, or null when it is not exactly one value.
+
+    The second parse runs only when the first one passed.
+    """
     c = _col(line)
-    a0 = _wrapped(c, 0)
-    a1 = _wrapped(c, 1)
-    ok = F.coalesce(_is_marker(a0, 0) & _is_marker(a1, 1), F.lit(False))
-    return F.when(ok, F.element_at(a0, 1))
+
+    def check_second(a0: Column) -> Column:
+        second_ok = let(_wrapped(c, 1), lambda a1: F.coalesce(_is_marker(a1, 1), F.lit(False)))
+        return F.when(F.coalesce(_is_marker(a0, 0), F.lit(False)) & second_ok, F.element_at(a0, 1))
+
+    return let(_wrapped(c, 0), check_second)
 
 
 def json_kind(value: Column) -> Column:
@@ -124,11 +138,14 @@ def judge_line(line: Column | str) -> Column:
     the raw event schema.
     """
     c = _col(line)
-    value = parse_value(c)
     blank = is_blank(c)
-    reason = (
-        F.when(blank, F.lit(None).cast("string"))
-        .when(value.isNull(), F.lit(INVALID_JSON))
-        .when(~matches_event_schema(value), F.lit(SCHEMA))
-    )
-    return F.struct(blank.alias("blank"), value.alias("value"), reason.alias("reason"))
+
+    def verdict(value: Column) -> Column:
+        reason = (
+            F.when(blank, F.lit(None).cast("string"))
+            .when(value.isNull(), F.lit(INVALID_JSON))
+            .when(~matches_event_schema(value), F.lit(SCHEMA))
+        )
+        return F.struct(blank.alias("blank"), value.alias("value"), reason.alias("reason"))
+
+    return let(F.when(~blank, parse_value(c)), verdict)
