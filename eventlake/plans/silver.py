@@ -28,13 +28,15 @@ from eventlake.operators import clean, quality
 from eventlake.sources import storage
 
 CANDIDATE_COLUMNS = SILVER_COLUMNS
-# Candidates may have no event date (unreadable time); their layout column never is null.
+# Candidates may have no event date (unreadable time), so they are laid out by a
+# text key that is never null and never looks like a date or a number, which
+# keeps partition type inference from changing its type on read.
 CANDIDATE_PART = "day_key"
 
 
 def _with_day_key(best: DataFrame) -> DataFrame:
-    return best.select(*CANDIDATE_COLUMNS).withColumn(
-        CANDIDATE_PART, F.coalesce(F.date_format("event_date", "yyyy-MM-dd"), F.lit("none")))
+    key = F.concat(F.lit("d"), F.date_format("event_date", "yyyy-MM-dd"))
+    return best.select(*CANDIDATE_COLUMNS).withColumn(CANDIDATE_PART, F.coalesce(key, F.lit("none")))
 
 
 def build_silver(spark: SparkSession, bronze: DataFrame, silver_path: str,
