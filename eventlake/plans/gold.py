@@ -84,10 +84,6 @@ def seed_gold(spark: SparkSession, tables: GoldTables, staging: DataFrame,
         storage.write_table(fact.select(*FACT_COLUMNS), tables.fact, ["event_day"])
 
 
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    return storage.read_back(spark, path) if storage.path_exists(spark, path) else None
-
-
 def incremental_run(spark: SparkSession, source: DataFrame, tables: GoldTables,
                     as_of: str | dt.datetime | None, batch_path: str | None = None) -> DataFrame:
     """One hourly gold run at ``as_of``; returns the fact rows it inserted.
@@ -104,8 +100,9 @@ def incremental_run(spark: SparkSession, source: DataFrame, tables: GoldTables,
     staging = storage.read_back(spark, tables.staging).select(*STAGING_COLUMNS)
 
     for column, path in (("actor_login", tables.dim_actors), ("repo_name", tables.dim_repos)):
-        dim = models.key_dimension(staging, _existing(spark, path), column, as_of)
-        storage.replace_via_staging(spark, dim, path)
+        # The upsert of a key dimension only ever adds keys, so only new keys are written.
+        batch_keys = models.key_dimension(staging, None, column, as_of)
+        storage.append_new_keys(spark, path, batch_keys, column)
     storage.replace_via_staging(spark, models.dim_event_types(staging), tables.dim_event_types)
 
     fact_batch = models.fact_events(

@@ -77,6 +77,27 @@ def replace_via_staging(spark: SparkSession, df: DataFrame, target: str,
     return read_back(spark, target, schema)
 
 
+def _folder_value(spark: SparkSession, value) -> str:
+    """The folder name Spark writes for a partition value (dates ISO, text escaped)."""
+    text = value.isoformat() if isinstance(value, dt.date) else str(value)
+    utils = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return utils.escapePathName(text)
+
+
+def append_new_keys(spark: SparkSession, path: str, values: DataFrame, key: str) -> None:
+    """Add the rows of ``values`` whose key the table at ``path`` lacks (creating it if absent).
+
+    Only new keys are written, as new files; replaying the same values adds
+    nothing, because the keys are then already present.
+    """
+    if not path_exists(spark, path):
+        write_table(values, path)
+        return
+    current = read_back(spark, path)
+    new = values.select(*current.columns).join(current.select(key), key, "left_anti")
+    new.write.mode("append").parquet(path)
+
+
 def _sql_literal(value) -> str:
     if value is None:
         raise ValueError("a partition value cannot be null")
@@ -103,7 +124,10 @@ def publish_partitions(spark: SparkSession, merged: DataFrame, target: str, part
     staged = staging_path(target)
     write_table(merged, staged, [partition_col])
     staged_df = read_back(spark, staged, schema)
-    filled = {r[0] for r in staged_df.select(partition_col).distinct().collect()}
+    filled = {v for v in touched if v is not None
+              and path_exists(spark, f"{staged}/{partition_col}={_folder_value(spark, v)}")}
+    if any(v is None for v in touched):
+        filled.add(None)
     if filled:
         (staged_df.hint("rebalance", partition_col).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")

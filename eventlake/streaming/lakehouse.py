@@ -20,7 +20,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.config import FACT_COLUMNS, SILVER_COLUMNS
 from eventlake.operators import models
-from eventlake.operators.upsert import delete_insert
 from eventlake.plans.gold import GoldTables
 from eventlake.plans.silver import SilverTables, merge_bronze, replace_keys
 from eventlake.sources import storage
@@ -83,12 +82,7 @@ def _replace_or_create(spark: SparkSession, path: str, rows: DataFrame, keys: Da
 
 
 def _grow(spark: SparkSession, path: str, added: DataFrame, key: str) -> None:
-    if storage.path_exists(spark, path):
-        current = storage.read_back(spark, path)
-        merged = delete_insert(current, added.select(*current.columns), key)
-        storage.replace_via_staging(spark, merged, path)
-    else:
-        storage.write_table(added, path)
+    storage.append_new_keys(spark, path, added, key)
 
 
 def start_gold_stream(spark: SparkSession, bronze_stream: DataFrame, silver: SilverTables,
