@@ -73,7 +73,8 @@ def init_silver(spark: SparkSession, bronze: DataFrame, tables: SilverTables,
     try:
         silver = clean.silver_from_best(best, allowed)
         quality.check_silver_gate(silver, allowed)
-        storage.write_table(_with_day_key(best), tables.candidates_path, [CANDIDATE_PART])
+        storage.write_table(_with_day_key(best), tables.candidates_path, [CANDIDATE_PART],
+                            sort_by=["id"])
         storage.write_table(silver, tables.silver_path, ["event_date"])
     finally:
         best.unpersist()
@@ -102,6 +103,11 @@ def merge_bronze(spark: SparkSession, new_bronze: DataFrame, tables: SilverTable
     candidates = storage.read_back(spark, tables.candidates_path).select(*CANDIDATE_COLUMNS)
     new_best = clean.best_per_id(clean.flatten_events(new_bronze)).select(*CANDIDATE_COLUMNS)
     batch_ids = new_best.select("id")
+    # The batch's id range is pushed into the candidates scan, where Parquet
+    # statistics skip row groups (files are sorted by id) before the semi join.
+    lo, hi = new_bronze.agg(F.min("id"), F.max("id")).first()
+    if lo is not None:
+        candidates = candidates.where(F.col("id").between(lo, hi))
     old_best = candidates.join(batch_ids, "id", "left_semi")
     merged_best = (clean.best_per_id(old_best.unionByName(new_best))
                    .select(*CANDIDATE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK))
@@ -110,7 +116,7 @@ def merge_bronze(spark: SparkSession, new_bronze: DataFrame, tables: SilverTable
         if gate:
             quality.check_silver_gate(new_silver, allowed)
         replace_keys(spark, tables.candidates_path, _with_day_key(merged_best),
-                     merged_best.select("id"), "id", CANDIDATE_PART)
+                     merged_best.select("id"), "id", CANDIDATE_PART, sort_by=["id"])
         silver = storage.read_back(spark, tables.silver_path).select(*SILVER_COLUMNS)
         replace_keys(spark, tables.silver_path, new_silver, merged_best.select("id"), "id",
                      "event_date", current=silver)
@@ -123,7 +129,8 @@ def merge_bronze(spark: SparkSession, new_bronze: DataFrame, tables: SilverTable
 
 
 def replace_keys(spark: SparkSession, path: str, rows: DataFrame, keys: DataFrame, key: str,
-                 partition_col: str, current: DataFrame | None = None) -> None:
+                 partition_col: str, current: DataFrame | None = None,
+                 sort_by: list[str] | None = None) -> None:
     """In a partitioned table, delete every row whose key is in ``keys``, then insert ``rows``.
 
     Partitions touched are those of ``rows`` plus those holding a deleted
@@ -140,4 +147,5 @@ def replace_keys(spark: SparkSession, path: str, rows: DataFrame, keys: DataFram
     if any(v is None for v in touched):
         in_touched = in_touched | F.col(partition_col).isNull()
     kept = current.where(in_touched).join(keys, key, "left_anti")
-    storage.publish_partitions(spark, kept.unionByName(rows), path, partition_col, touched)
+    storage.publish_partitions(spark, kept.unionByName(rows), path, partition_col, touched,
+                               sort_by=sort_by)

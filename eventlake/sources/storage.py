@@ -22,14 +22,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                fmt: str = "parquet") -> None:
+                fmt: str = "parquet", sort_by: Sequence[str] | None = None) -> None:
     """Replace whatever is at ``path`` with ``df``.
 
     Rows are rebalanced on the partition columns first, so each task writes a
-    few partitions instead of every task writing every partition.
+    few partitions instead of every task writing every partition.  With
+    ``sort_by`` each file is sorted, which makes Parquet min/max statistics
+    selective for range filters on those columns.
     """
     if partition_by:
         df = df.hint("rebalance", *partition_by)
+    if sort_by:
+        df = df.sortWithinPartitions(*partition_by, *sort_by)
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -111,7 +115,7 @@ def _sql_literal(value) -> str:
 
 
 def publish_partitions(spark: SparkSession, merged: DataFrame, target: str, partition_col: str,
-                       touched: Iterable) -> None:
+                       touched: Iterable, sort_by: Sequence[str] | None = None) -> None:
     """Replace the ``touched`` partitions of ``target`` with ``merged``.
 
     ``merged`` must hold every row the touched partitions should keep and
@@ -122,14 +126,18 @@ def publish_partitions(spark: SparkSession, merged: DataFrame, target: str, part
     touched = set(touched)
     schema = merged.schema
     staged = staging_path(target)
-    write_table(merged, staged, [partition_col])
+    write_table(merged, staged, [partition_col], sort_by=sort_by)
     staged_df = read_back(spark, staged, schema)
     filled = {v for v in touched if v is not None
               and path_exists(spark, f"{staged}/{partition_col}={_folder_value(spark, v)}")}
     if any(v is None for v in touched):
         filled.add(None)
     if filled:
-        (staged_df.hint("rebalance", partition_col).write.mode("overwrite")
+        # The staged files are already grouped by partition, so they are copied
+        # into place without another shuffle (a local sort keeps file order).
+        if sort_by:
+            staged_df = staged_df.sortWithinPartitions(partition_col, *sort_by)
+        (staged_df.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(target))
     emptied = sorted(v for v in touched - filled if v is not None)
