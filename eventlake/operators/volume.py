@@ -40,6 +40,19 @@ def hour_grid(files: DataFrame, start: str | dt.datetime = SPAN_START,
                 .withColumn("path", archive_path(F.col("feed"), F.col("hour_label"))))
 
 
+def hour_manifest(files: DataFrame, start: str | dt.datetime = SPAN_START,
+                  end: str | dt.datetime = SPAN_END) -> DataFrame:
+    """Expected archive path and bronze landing path of every feed and hour in the range.
+
+    The bronze path is ``year=Y/month=M/day=D/data_<label>.json.gz`` with month
+    and day not zero-padded.
+    """
+    ts = F.col("hour_start")
+    bronze_path = F.format_string("year=%d/month=%d/day=%d/data_%s.json.gz",
+                                  F.year(ts), F.month(ts), F.dayofmonth(ts), F.col("hour_label"))
+    return hour_grid(files, start, end).withColumn("bronze_path", bronze_path)
+
+
 def hour_availability(files: DataFrame, start: str | dt.datetime = SPAN_START,
                       end: str | dt.datetime = SPAN_END) -> DataFrame:
     """Each expected hourly file per feed, whether it is listed, with its size and landing time."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from eventlake.config import SPAN_END, SPAN_START
 from eventlake.operators.raw import file_verdicts, judge_lines
-from eventlake.operators.volume import hour_grid
+from eventlake.operators.volume import hour_manifest
 
 LANDING_PARTITIONS = ("feed", "year", "month", "day", "hour")
 
@@ -25,7 +25,7 @@ LANDING_PARTITIONS = ("feed", "year", "month", "day", "hour")
 def hour_status(files: DataFrame, lines: DataFrame, start: str | dt.datetime = SPAN_START,
                 end: str | dt.datetime = SPAN_END) -> DataFrame:
     """Status, event count, first bad line and bronze path of every expected feed hour."""
-    grid = hour_grid(files, start, end)
+    grid = hour_manifest(files, start, end)
     expected = lines.join(grid.select("path"), "path", "left_semi")
     verdicts = file_verdicts(judge_lines(expected))
     listing = files.select("path", F.lit(True).alias("listed"))
@@ -36,16 +36,13 @@ def hour_status(files: DataFrame, lines: DataFrame, start: str | dt.datetime = S
                .when(F.col("first_bad_line").isNotNull(), F.lit("rejected"))
                .otherwise(F.lit("landed")))
     landed = status == "landed"
-    ts = F.col("hour_start")
-    bronze_path = F.format_string("year=%d/month=%d/day=%d/data_%s.json.gz",
-                                  F.year(ts), F.month(ts), F.dayofmonth(ts), F.col("hour_label"))
     events = F.coalesce(F.col("lines") - F.col("blank_lines"), F.lit(0)).cast("bigint")
     return joined.select(
         "feed", "hour_label", "path", "hour_start",
         status.alias("status"),
         F.when(landed, events).alias("events"),
         F.when(status == "rejected", F.col("first_bad_line")).alias("first_bad_line"),
-        F.when(landed, bronze_path).alias("bronze_path"),
+        F.when(landed, F.col("bronze_path")).alias("bronze_path"),
     )
 
 

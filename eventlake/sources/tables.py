@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ACTOR_TYPE = T.StructType([
@@ -65,6 +66,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+LANDED_TEXT_SCHEMA = T.StructType(BRONZE_RECORD.fields + [
+    T.StructField("feed", T.StringType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("month", T.IntegerType()),
+    T.StructField("day", T.IntegerType()),
+    T.StructField("hour", T.IntegerType()),
+])
+
+
+def read_landed_bronze(spark: SparkSession, path: str) -> DataFrame:
+    """Landed archive hours (gzip JSON lines under feed=/year=/month=/day=/hour= folders) as bronze.
+
+    Read with the explicit bronze schema (blank lines are skipped by the
+    JSON source); ``file_hour`` comes from the landing folders.
+    """
+    raw = spark.read.schema(LANDED_TEXT_SCHEMA).option("mode", "PERMISSIVE").json(path)
+    file_hour = F.format_string("%04d-%02d-%02d-%02d", "year", "month", "day", "hour")
+    return raw.withColumn("file_hour", file_hour).select(*BRONZE_SCHEMA.fieldNames())
+
+
 def read_bronze(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Bronze records with the explicit bronze schema (no inference pass).
 

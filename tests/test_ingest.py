@@ -91,3 +91,21 @@ def test_reading_gzip_archives_numbers_lines(spark, scratch):
     assert set(listing) == set(texts)
     assert listing["feed-b/2024-06-18-13.json.gz"].feed == "feed-b"
     assert listing["feed-a/2024-06-18-14.json.gz"].hour_label == "2024-06-18-14"
+
+
+def test_landed_hours_read_back_as_bronze(spark, scratch):
+    from eventlake.sources.tables import read_landed_bronze
+
+    prepare(spark)
+    files = spark.createDataFrame([
+        ("f1/2024-06-18-13.json.gz", "f1", "2024-06-18-13", 10, dt.datetime(2024, 6, 18, 14, 20)),
+    ], "path string, feed string, hour_label string, size_bytes bigint, modified_at timestamp")
+    lines = spark.createDataFrame(
+        [("f1/2024-06-18-13.json.gz", i + 1, GOOD % i if i % 5 else "  ") for i in range(50)],
+        "path string, line_no bigint, line string")
+    ingest.ingest_archive_hours(spark, files, lines, f"{scratch}/bronze", f"{scratch}/status",
+                                "2024-06-18T13:00:00Z", "2024-06-18T13:00:00Z")
+    bronze = read_landed_bronze(spark, f"{scratch}/bronze")
+    got = sorted((r.id, r.actor.login, r.repo.name, r.file_hour, r.year, r.month, r.day)
+                 for r in bronze.collect())
+    assert got == sorted((str(i), "a", "o/r", "2024-06-18-13", 2024, 6, 18) for i in range(50) if i % 5)
