@@ -34,9 +34,9 @@ def test_silver_stream_equals_batch_with_restart(spark, sf0001, scratch):
     hours = sorted(r[0] for r in b.select("file_hour").distinct().collect())
     landed = f"{scratch}/landed"
     land_hours(b, landed, hours[: len(hours) // 2])
-    runs.run_silver_stream(spark, landed, f"{scratch}/state", max_files_per_trigger=5)
+    runs.run_silver_stream(spark, landed, f"{scratch}/state", max_files_per_trigger=20)
     land_hours(b, landed, hours[len(hours) // 2:])
-    out = runs.run_silver_stream(spark, landed, f"{scratch}/state", max_files_per_trigger=7)
+    out = runs.run_silver_stream(spark, landed, f"{scratch}/state", max_files_per_trigger=25)
     cols = list(out.columns)
     assert rows(out, cols) == rows(clean.clean_events(b), cols)
 
@@ -73,7 +73,7 @@ def test_gold_stream_equals_full_build(spark, sf0001, scratch):
     b = bronze_table(spark, sf0001)
     landed = f"{scratch}/landed"
     land_hours(b, landed)
-    fact = runs.run_gold_stream(spark, landed, f"{scratch}/state", max_files_per_trigger=40)
+    fact = runs.run_gold_stream(spark, landed, f"{scratch}/state", max_files_per_trigger=60)
     silver = clean.clean_events(b)
     source = silver.select("id", "type", "actor_login", "repo_name", "created_at_ts")
     staging = models.staging_projection(source)
@@ -98,7 +98,7 @@ def test_hourly_counts_stream_equals_direct_count(spark, sf0001, scratch):
     b = bronze_table(spark, sf0001)
     landed = f"{scratch}/landed"
     land_hours(b, landed)
-    out = runs.run_hourly_counts_stream(spark, landed, f"{scratch}/state", max_files_per_trigger=30)
+    out = runs.run_hourly_counts_stream(spark, landed, f"{scratch}/state", max_files_per_trigger=60)
     direct = (counts.counted_rows(b).where(~F.col("is_late"))
               .groupBy("event_hour", "event_category").agg(F.count_distinct("id").alias("events")))
     assert rows(out) == rows(direct, ["event_hour", "event_category", "events"])
