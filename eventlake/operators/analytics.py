@@ -108,23 +108,36 @@ def fact_dimension_misses(fact: DataFrame) -> DataFrame:
 
 
 def staging_drift(staging: DataFrame, source: DataFrame) -> DataFrame:
-    """Staging rows whose values differ from the source row of the same id (null equals null)."""
-    s = staging.alias("s")
-    w = source.alias("w")
-    pairs = s.join(w, F.col("s.event_id") == F.col("w.id"))
-
-    def changed(a: str, b: str):
-        return ~F.col(a).eqNullSafe(F.col(b))
-
-    type_c = changed("s.event_type", "w.type")
-    login_c = changed("s.actor_login", "w.actor_login")
-    repo_c = changed("s.repo_name", "w.repo_name")
-    time_c = changed("s.created_at_ts", "w.created_at_ts")
-    day_moved = ~event_day(F.col("s.created_at_ts")).eqNullSafe(event_day(F.col("w.created_at_ts")))
-    return (pairs.where(type_c | login_c | repo_c | time_c)
-            .select(F.col("s.event_id").alias("event_id"), type_c.alias("type_changed"),
-                    login_c.alias("login_changed"), repo_c.alias("repo_changed"),
-                    time_c.alias("time_changed"), day_moved.alias("day_moved")))
+    """Staging rows whose values differ from the source row of the same id (null equals null).
+
+    One output row per (staging row, source row) pair with a difference.
+    Both sides are first reduced to distinct versions with their row counts,
+    so the join never multiplies repeated copies of an id; the pairs are
+    replicated by multiplicity only in the final rows.
+    """
+    value_cols = ["type", "actor_login", "repo_name", "created_at_ts"]
+    s = (staging.select(F.col("event_id").alias("id"), F.col("event_type").alias("type"),
+                        "actor_login", "repo_name", "created_at_ts")
+         .groupBy("id", *value_cols).agg(F.count(F.lit(1)).alias("ns")))
+    w = source.groupBy("id", *value_cols).agg(F.count(F.lit(1)).alias("nw"))
+    s = s.select("id", "ns", *[F.col(c).alias(f"s_{c}") for c in value_cols])
+    w = w.select("id", "nw", *[F.col(c).alias(f"w_{c}") for c in value_cols])
+    pairs = s.join(w, "id")
+
+    def changed(c: str):
+        return ~F.col(f"s_{c}").eqNullSafe(F.col(f"w_{c}"))
+
+    day_moved = ~event_day(F.col("s_created_at_ts")).eqNullSafe(event_day(F.col("w_created_at_ts")))
+    flagged = (pairs.where(changed("type") | changed("actor_login") | changed("repo_name")
+                           | changed("created_at_ts"))
+               .select(F.col("id").alias("event_id"), changed("type").alias("type_changed"),
+                       changed("actor_login").alias("login_changed"),
+                       changed("repo_name").alias("repo_changed"),
+                       changed("created_at_ts").alias("time_changed"),
+                       day_moved.alias("day_moved"),
+                       (F.col("ns") * F.col("nw")).alias("pairs")))
+    return (flagged.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("pairs").cast("int"))))
+            .drop("_copy", "pairs"))
 
 
 def dim_growth_by_day(staging: DataFrame, known_actors: DataFrame, known_repos: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.config import FACT_COLUMNS, STAGING_COLUMNS
+from eventlake.config import STAGING_COLUMNS
 from eventlake.functions.categories import categorise_event
 from eventlake.functions.timeparse import (
     day_cutoff,

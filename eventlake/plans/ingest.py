@@ -5,7 +5,8 @@ One status row per feed and expected hour: 'missing' when no file is listed,
 first bad line), else 'landed'.  Accepted hours are written unchanged (every
 line, in line order, gzip text) under
 ``feed=/year=/month=/day=/hour=`` folders with dynamic partition overwrite,
-so a re-run replaces only the hours it lands.
+so a re-run replaces only the hours it lands.  A very large hour is written
+as several part files whose name order is line order.
 """
 
 from __future__ import annotations
@@ -54,7 +55,10 @@ def land_hours(spark: SparkSession, status: DataFrame, lines: DataFrame, bronze_
                .select("line", "path", "line_no", "feed",
                        F.year(ts).alias("year"), F.month(ts).alias("month"),
                        F.dayofmonth(ts).alias("day"), F.hour(ts).alias("hour")))
-    (to_land.repartition(*LANDING_PARTITIONS)
+    # Range partitioning on (hour folders, line_no) splits a very large hour
+    # over several tasks; ranges are numbered in order, so the part files of
+    # an hour, read in name order, give its lines in order.
+    (to_land.repartitionByRange(*LANDING_PARTITIONS, "line_no")
             .sortWithinPartitions(*LANDING_PARTITIONS, "line_no")
             .select("line", *LANDING_PARTITIONS)
             .write.mode("overwrite")
