@@ -148,14 +148,14 @@ def lakehouse_build(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     out = workdir(spark, "lakehouse")
     silver = silver_plan.build_silver(spark, bronze(spark, root), f"{out}/silver")
-    source = gold_plan.load_warehouse(spark, silver, f"{out}/github_events")
+    source = gold_plan.load_warehouse(spark, silver, f"{out}/warehouse_events")
     return gold_plan.build_gold(spark, source, gold_plan.GoldTables(f"{out}/gold"))
 
 
 def table_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Warehouse rows written to a fresh path (twice, replacing) and read back from storage."""
     prepare(spark)
-    path = f"{workdir(spark, 'roundtrip')}/github_events"
+    path = f"{workdir(spark, 'roundtrip')}/warehouse_events"
     src = _source(spark, root)
     storage.write_table(src, path)
     storage.write_table(src, path)

@@ -26,7 +26,7 @@ def warehouse_load(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     out = workdir(spark, "warehouse")
     silver = silver_plan.build_silver(spark, bronze(spark, root), f"{out}/silver")
-    return gold_plan.load_warehouse(spark, silver, f"{out}/github_events").select(*SOURCE_COLUMNS)
+    return gold_plan.load_warehouse(spark, silver, f"{out}/warehouse_events").select(*SOURCE_COLUMNS)
 
 
 def flatten_events(spark: SparkSession, root: str) -> DataFrame:

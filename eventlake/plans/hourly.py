@@ -38,7 +38,7 @@ def hourly_run(spark: SparkSession, hour_start: str | dt.datetime, files: DataFr
     status = ingest.ingest_archive_hours(spark, files, lines, f"{out}/bronze_landing",
                                          f"{out}/ingest_status", start, start)
     silver = silver_plan.build_silver(spark, bronze, f"{out}/silver")
-    source = gold_plan.load_warehouse(spark, silver, f"{out}/github_events")
+    source = gold_plan.load_warehouse(spark, silver, f"{out}/warehouse_events")
     inserted = gold_plan.incremental_run(spark, source, gold, as_of, batch_path=f"{out}/fact_inserted")
 
     log = (status.groupBy(F.lit("ingest").alias("step"),
