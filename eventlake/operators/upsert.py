@@ -24,6 +24,17 @@ def delete_insert(target: DataFrame, batch: DataFrame, key: str | Sequence[str])
     return target.join(batch_keys, keys, "left_anti").unionByName(batch.select(*target.columns))
 
 
+def key_range_filter(batch: DataFrame, key: str):
+    """``key BETWEEN min AND max`` of the batch's keys, or None for an empty batch.
+
+    A semantic no-op on the rows that can match, it is pushed into the target
+    scan, where Parquet min/max statistics skip row groups of files sorted by
+    the key, so a small batch does not read the whole key column.
+    """
+    lo, hi = batch.agg(F.min(key), F.max(key)).first()
+    return None if lo is None else F.col(key).between(lo, hi)
+
+
 def touched_values(target: DataFrame, batch: DataFrame, key: str, partition_col: str) -> list:
     """Partition values an upsert rewrites: the batch's own plus those now holding its keys.
 
@@ -31,7 +42,9 @@ def touched_values(target: DataFrame, batch: DataFrame, key: str, partition_col:
     rows) and is collected.
     """
     batch_keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
-    moved_from = target.join(batch_keys, key, "left_semi").select(partition_col)
+    in_range = key_range_filter(batch, key)
+    candidates = target if in_range is None else target.where(in_range)
+    moved_from = candidates.join(batch_keys, key, "left_semi").select(partition_col)
     days = batch.select(partition_col).unionByName(moved_from).distinct()
     return [r[0] for r in days.collect()]
 
@@ -42,18 +55,19 @@ def partitioned_upsert(spark: SparkSession, target_path: str, batch: DataFrame,
 
     Touched partitions are the batch's plus those that held a batch key, so a
     key that moved day leaves no stale copy.  Only touched partitions are
-    read (partition filter), merged, staged elsewhere and then published; a
-    touched partition left with no rows is removed.  An empty batch changes
-    nothing.  Returns the table read back from storage.
+    read (partition filter), merged, staged elsewhere and then published
+    with files sorted by the key; a touched partition left with no rows is
+    removed.  An empty batch changes nothing.  Returns the table read back
+    from storage.
     """
     target = storage.read_back(spark, target_path)
     batch = batch.select(*target.columns)
     touched = touched_values(target, batch, key, partition_col)
     if not touched:
         return target
-    in_touched = F.col(partition_col).isin(touched)
+    in_touched = F.col(partition_col).isin([v for v in touched if v is not None])
     if any(v is None for v in touched):
         in_touched = in_touched | F.col(partition_col).isNull()
     merged = delete_insert(target.where(in_touched), batch, key)
-    storage.publish_partitions(spark, merged, target_path, partition_col, touched)
+    storage.publish_partitions(spark, merged, target_path, partition_col, touched, sort_by=[key])
     return storage.read_back(spark, target_path, target.schema)

@@ -56,7 +56,8 @@ def load_warehouse(spark: SparkSession, silver: DataFrame, source_path: str) ->
 
 def build_gold(spark: SparkSession, source: DataFrame, tables: GoldTables) -> DataFrame:
     """Full build in model order: staging, the three dimensions, then the fact."""
-    storage.write_table(models.staging_projection(source), tables.staging, ["event_day"])
+    storage.write_table(models.staging_projection(source), tables.staging, ["event_day"],
+                        sort_by=["event_id"])
     staging = storage.read_back(spark, tables.staging).select(*STAGING_COLUMNS)
     storage.write_table(models.dim_actors(staging), tables.dim_actors)
     storage.write_table(models.dim_repos(staging), tables.dim_repos)
@@ -67,7 +68,7 @@ def build_gold(spark: SparkSession, source: DataFrame, tables: GoldTables) -> Da
         storage.read_back(spark, tables.dim_repos),
         storage.read_back(spark, tables.dim_event_types),
     )
-    storage.write_table(fact, tables.fact, ["event_day"])
+    storage.write_table(fact, tables.fact, ["event_day"], sort_by=["event_id"])
     return storage.read_back(spark, tables.fact).select(*FACT_COLUMNS)
 
 
@@ -75,13 +76,14 @@ def seed_gold(spark: SparkSession, tables: GoldTables, staging: DataFrame,
               actors: DataFrame | None = None, repos: DataFrame | None = None,
               fact: DataFrame | None = None) -> None:
     """Lay existing gold tables out under ``tables`` (a start state for incremental runs)."""
-    storage.write_table(staging.select(*STAGING_COLUMNS), tables.staging, ["event_day"])
+    storage.write_table(staging.select(*STAGING_COLUMNS), tables.staging, ["event_day"],
+                        sort_by=["event_id"])
     if actors is not None:
         storage.write_table(actors.select("actor_login"), tables.dim_actors)
     if repos is not None:
         storage.write_table(repos.select("repo_name"), tables.dim_repos)
     if fact is not None:
-        storage.write_table(fact.select(*FACT_COLUMNS), tables.fact, ["event_day"])
+        storage.write_table(fact.select(*FACT_COLUMNS), tables.fact, ["event_day"], sort_by=["event_id"])
 
 
 def incremental_run(spark: SparkSession, source: DataFrame, tables: GoldTables,
@@ -96,7 +98,7 @@ def incremental_run(spark: SparkSession, source: DataFrame, tables: GoldTables,
     if storage.path_exists(spark, tables.staging):
         partitioned_upsert(spark, tables.staging, batch, "event_id", "event_day")
     else:
-        storage.write_table(batch, tables.staging, ["event_day"])
+        storage.write_table(batch, tables.staging, ["event_day"], sort_by=["event_id"])
     staging = storage.read_back(spark, tables.staging).select(*STAGING_COLUMNS)
 
     for column, path in (("actor_login", tables.dim_actors), ("repo_name", tables.dim_repos)):
@@ -117,7 +119,7 @@ def incremental_run(spark: SparkSession, source: DataFrame, tables: GoldTables,
     if storage.path_exists(spark, tables.fact):
         partitioned_upsert(spark, tables.fact, fact_batch, "event_id", "event_day")
     else:
-        storage.write_table(fact_batch, tables.fact, ["event_day"])
+        storage.write_table(fact_batch, tables.fact, ["event_day"], sort_by=["event_id"])
     return fact_batch
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from eventlake.config import SILVER_COLUMNS, SILVER_TYPES
 from eventlake.operators import clean, quality
+from eventlake.operators.upsert import key_range_filter
 from eventlake.sources import storage
 
 CANDIDATE_COLUMNS = SILVER_COLUMNS
@@ -75,7 +76,7 @@ def init_silver(spark: SparkSession, bronze: DataFrame, tables: SilverTables,
         quality.check_silver_gate(silver, allowed)
         storage.write_table(_with_day_key(best), tables.candidates_path, [CANDIDATE_PART],
                             sort_by=["id"])
-        storage.write_table(silver, tables.silver_path, ["event_date"])
+        storage.write_table(silver, tables.silver_path, ["event_date"], sort_by=["id"])
     finally:
         best.unpersist()
     return storage.read_back(spark, tables.silver_path).select(*SILVER_COLUMNS)
@@ -105,9 +106,9 @@ def merge_bronze(spark: SparkSession, new_bronze: DataFrame, tables: SilverTable
     batch_ids = new_best.select("id")
     # The batch's id range is pushed into the candidates scan, where Parquet
     # statistics skip row groups (files are sorted by id) before the semi join.
-    lo, hi = new_bronze.agg(F.min("id"), F.max("id")).first()
-    if lo is not None:
-        candidates = candidates.where(F.col("id").between(lo, hi))
+    in_range = key_range_filter(new_bronze, "id")
+    if in_range is not None:
+        candidates = candidates.where(in_range)
     old_best = candidates.join(batch_ids, "id", "left_semi")
     merged_best = (clean.best_per_id(old_best.unionByName(new_best))
                    .select(*CANDIDATE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK))
@@ -119,7 +120,7 @@ def merge_bronze(spark: SparkSession, new_bronze: DataFrame, tables: SilverTable
                      merged_best.select("id"), "id", CANDIDATE_PART, sort_by=["id"])
         silver = storage.read_back(spark, tables.silver_path).select(*SILVER_COLUMNS)
         replace_keys(spark, tables.silver_path, new_silver, merged_best.select("id"), "id",
-                     "event_date", current=silver)
+                     "event_date", current=silver, sort_by=["id"])
         if on_change is not None:
             on_change(merged_best.select("id"), new_silver)
         out = storage.read_back(spark, tables.silver_path).select(*SILVER_COLUMNS)
@@ -139,7 +140,9 @@ def replace_keys(spark: SparkSession, path: str, rows: DataFrame, keys: DataFram
     current = storage.read_back(spark, path) if current is None else current
     rows = rows.select(*current.columns)
     keys = keys.select(key).where(F.col(key).isNotNull()).distinct()
-    holding = current.join(keys, key, "left_semi").select(partition_col)
+    in_range = key_range_filter(keys, key)
+    holding = (current if in_range is None else current.where(in_range))
+    holding = holding.join(keys, key, "left_semi").select(partition_col)
     touched = [r[0] for r in rows.select(partition_col).unionByName(holding).distinct().collect()]
     if not touched:
         return
