@@ -42,7 +42,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
                   .select("node", F.least("label", F.coalesce("parent_label", "label")).alias("label"))
                   .checkpoint())
         changed = (jumped.alias("n").join(labels.alias("o"), "node")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
+                   .agg(F.count_if(F.col("n.label") != F.col("o.label"))).first()[0])
         labels = jumped
         if changed == 0:
             break
