@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from eventlake.session import shared_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) where component is the smallest node label in the node's component.
 
     ``nodes`` has a ``node`` column, ``edges`` has ``src`` and ``dst``;
-    edges are undirected.  Isolated nodes are their own component.
+    edges are undirected.  Isolated nodes are their own component.  Labels
+    only ever decrease, so the rounds always end; there is no round limit.
     """
     spark = nodes.sparkSession
     shared_dir(spark)
@@ -32,7 +33,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
            .distinct().checkpoint())
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offers = (und.join(labels.withColumnRenamed("node", "src"), "src")
                   .select(F.col("dst").alias("node"), "label"))
         proposed = (labels.unionByName(offers).groupBy("node")
@@ -45,8 +46,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
                    .agg(F.count_if(F.col("n.label") != F.col("o.label"))).first()[0])
         labels = jumped
         if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
 
 
 def actor_repo_components(fact: DataFrame) -> DataFrame:
