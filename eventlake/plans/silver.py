@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from eventlake.config import SILVER_COLUMNS, SILVER_TYPES
 from eventlake.operators import clean, quality
 from eventlake.operators.upsert import key_range_filter
+from eventlake.session import shared_dir
 from eventlake.sources import storage
 
 CANDIDATE_COLUMNS = SILVER_COLUMNS
@@ -110,8 +111,12 @@ def merge_bronze(spark: SparkSession, new_bronze: DataFrame, tables: SilverTable
     if in_range is not None:
         candidates = candidates.where(in_range)
     old_best = candidates.join(batch_ids, "id", "left_semi")
+    # The merged picks are checkpointed to the shared folder, not just cached:
+    # their lineage reads candidate files that this merge replaces, so a
+    # recomputation after a lost executor must not go back to those files.
+    shared_dir(spark)
     merged_best = (clean.best_per_id(old_best.unionByName(new_best))
-                   .select(*CANDIDATE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK))
+                   .select(*CANDIDATE_COLUMNS).checkpoint())
     try:
         new_silver = clean.silver_from_best(merged_best, allowed)
         if gate:
@@ -123,10 +128,9 @@ def merge_bronze(spark: SparkSession, new_bronze: DataFrame, tables: SilverTable
                      "event_date", current=silver, sort_by=["id"])
         if on_change is not None:
             on_change(merged_best.select("id"), new_silver)
-        out = storage.read_back(spark, tables.silver_path).select(*SILVER_COLUMNS)
     finally:
         merged_best.unpersist()
-    return out
+    return storage.read_back(spark, tables.silver_path).select(*SILVER_COLUMNS)
 
 
 def replace_keys(spark: SparkSession, path: str, rows: DataFrame, keys: DataFrame, key: str,
