@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventlake.config import SILVER_COLUMNS, SOURCE_COLUMNS
 from eventlake.jobs import sqlparts
 from eventlake.jobs.common import bronze, prepare, workdir
-from eventlake.operators import clean, quality
+from eventlake.operators import audit, clean, quality
 from eventlake.plans import gold as gold_plan
 from eventlake.plans import silver as silver_plan
 
@@ -66,6 +66,16 @@ def silver_incremental_upsert(spark: SparkSession, root: str) -> DataFrame:
     ).select(*SILVER_COLUMNS)
 
 
+def silver_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Per id carried by the newer bronze hours: how merging them changed silver."""
+    prepare(spark)
+    b = bronze(spark, root)
+    old = clean.clean_events(b.where(F.col("file_hour") < INCREMENTAL_SPLIT_HOUR))
+    new = clean.clean_events(b)
+    batch_ids = b.where(F.col("file_hour") >= INCREMENTAL_SPLIT_HOUR).select("id")
+    return audit.silver_changes(old, new, batch_ids)
+
+
 # Reference SQL (DuckDB) stating what the jobs above return.
 FLATTENED_BRONZE_SQL = f"""
 WITH {sqlparts.SILVER_CTES}
@@ -86,3 +96,17 @@ SELECT sum(n)::BIGINT AS total_rows, count(*)::BIGINT AS distinct_ids,
        count(*) FILTER (WHERE n >= 2)::BIGINT AS duplicated_ids,
        (sum(n) - count(*))::BIGINT AS extra_rows, sum(n) = count(*) AS passed
 FROM per_id"""
+
+SILVER_CHANGES_SQL = f"""
+WITH {sqlparts.silver_ctes("(SELECT * FROM bronze_events WHERE file_hour < '2024-06-21-00')", "old_")},
+{sqlparts.SILVER_CTES},
+ids AS (SELECT DISTINCT id FROM bronze_events WHERE file_hour >= '2024-06-21-00' AND id IS NOT NULL),
+o AS (SELECT * FROM old_silver WHERE id IN (SELECT id FROM ids)),
+n AS (SELECT * FROM silver WHERE id IN (SELECT id FROM ids))
+SELECT coalesce(o.id, n.id) AS id,
+       CASE WHEN o.id IS NULL THEN 'inserted' WHEN n.id IS NULL THEN 'removed'
+            WHEN o.type = n.type AND o.actor_login = n.actor_login AND o.repo_name = n.repo_name
+                 AND o.created_at_ts = n.created_at_ts AND o.event_date = n.event_date THEN 'unchanged'
+            ELSE 'replaced' END AS change,
+       o.event_date AS old_event_date, n.event_date AS new_event_date
+FROM o FULL OUTER JOIN n ON o.id = n.id"""

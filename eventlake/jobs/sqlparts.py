@@ -23,31 +23,38 @@ CATEGORY_OF_EVENT_TYPE = """CASE
     WHEN event_type IN ('IssuesEvent', 'IssueCommentEvent') THEN 'Issue'
     ELSE 'Other' END"""
 
-# flat: every bronze row flattened; picked: the per-id pick; silver: the cleaned rows.
-SILVER_CTES = f"""flat AS (
+def silver_ctes(source: str = "bronze_events", prefix: str = "") -> str:
+    """CTEs over bronze rows of ``source``: {prefix}flat (every row flattened),
+    {prefix}ranked / {prefix}picked (the per-id pick) and {prefix}silver (the cleaned rows)."""
+    p = prefix
+    return f"""{p}flat AS (
   SELECT id, type, actor.login AS actor_login, repo.name AS repo_name,
          {PARSED_TIME} AS created_at_ts, file_hour, actor.id AS actor_id
-  FROM bronze_events
-), ranked AS (
+  FROM {source}
+), {p}ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY id
     ORDER BY (id IS NOT NULL AND type IS NOT NULL AND actor_login IS NOT NULL
               AND repo_name IS NOT NULL AND created_at_ts IS NOT NULL) DESC,
              created_at_ts DESC NULLS LAST, type ASC NULLS LAST,
              actor_login ASC NULLS LAST, repo_name ASC NULLS LAST) AS rn
-  FROM flat
-), picked AS (
+  FROM {p}flat
+), {p}picked AS (
   SELECT id, type, actor_login, repo_name, created_at_ts, CAST(created_at_ts AS DATE) AS event_date
-  FROM ranked WHERE rn = 1
-), silver AS (
+  FROM {p}ranked WHERE rn = 1
+), {p}silver AS (
   SELECT id, type, lower(trim(actor_login, ' ')) AS actor_login,
          lower(trim(repo_name, ' ')) AS repo_name, created_at_ts, event_date
-  FROM picked
+  FROM {p}picked
   WHERE id IS NOT NULL AND type IS NOT NULL AND actor_login IS NOT NULL
     AND repo_name IS NOT NULL AND created_at_ts IS NOT NULL
     AND type IN {SILVER_TYPES_SQL}
 )"""
 
+
+# flat: every bronze row flattened; picked: the per-id pick; silver: the cleaned rows.
+SILVER_CTES = silver_ctes()
+
 # The warehouse source and staged_events with naive UTC times.
 SOURCE_CTE = """src AS (
   SELECT id, type, actor_login, repo_name, timezone('UTC', created_at_ts) AS created_at_ts

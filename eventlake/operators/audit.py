@@ -148,3 +148,28 @@ def layer_row_counts(judged_lines: DataFrame, bronze: DataFrame, silver: DataFra
             for c in df.columns])).alias("r")).select("r.*")
 
     return rows(raw).unionByName(rows(b)).unionByName(rows(s))
+
+
+def silver_changes(old_silver: DataFrame, new_silver: DataFrame, batch_ids: DataFrame) -> DataFrame:
+    """How merging a batch changed silver, per id the batch carried.
+
+    ``change`` is 'inserted' (absent before, present after), 'removed'
+    (present before, absent after: a better copy failed the filters),
+    'replaced' (present in both with different values) or 'unchanged'.
+    Ids absent both before and after are left out.
+    """
+    ids = batch_ids.select("id").where(F.col("id").isNotNull()).distinct()
+    value_cols = [c for c in SILVER_COLUMNS if c != "id"]
+    old = old_silver.join(ids, "id", "left_semi").select(
+        "id", F.struct(*value_cols).alias("old"))
+    new = new_silver.join(ids, "id", "left_semi").select(
+        "id", F.struct(*value_cols).alias("new"))
+    both = old.join(new, "id", "full")
+    change = (F.when(F.col("old").isNull(), F.lit("inserted"))
+               .when(F.col("new").isNull(), F.lit("removed"))
+               .when(F.col("old") == F.col("new"), F.lit("unchanged"))
+               .otherwise(F.lit("replaced")))
+    return both.select(
+        "id", change.alias("change"),
+        F.col("old.event_date").alias("old_event_date"),
+        F.col("new.event_date").alias("new_event_date"))

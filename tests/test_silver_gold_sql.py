@@ -14,6 +14,7 @@ CASES = [
     (silver.warehouse_load, silver.WAREHOUSE_SOURCE_ROWS_SQL),
     (silver.check_unique_id, silver.BRONZE_ID_UNIQUENESS_SQL),
     (silver.silver_incremental_upsert, silver.SILVER_ROWS_SQL),
+    (silver.silver_change_log, silver.SILVER_CHANGES_SQL),
     (gold.stg_events, gold.STAGING_AFTER_REFRESH_SQL),
     (gold.partitioned_upsert, gold.STAGING_AFTER_REFRESH_SQL),
     (gold.upsert_delete_insert, gold.STAGING_AFTER_FULL_UPSERT_SQL),
