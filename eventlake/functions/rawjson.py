@@ -52,16 +52,22 @@ def is_blank(line: Column | str) -> Column:
 
 
 def _wrapped(line: Column, marker: int) -> Column:
-    parsed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(f"\n,{marker}]")))
-    return F.try_variant_get(parsed, "$", "array<variant>")
+    """The line parsed as the first item of ``[line, marker]`` (a VARIANT array)."""
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(f"\n,{marker}]")))
 
 
-def _is_marker(arr: Column, marker: int) -> Column:
-    second = F.element_at(arr, 2)
+def _is_marker(parsed: Column, marker: int) -> Column:
+    """True when the parsed array is exactly ``[value, marker]``.
+
+    Items are read by path, which does not re-encode the (possibly large)
+    first item.
+    """
+    second = F.try_variant_get(parsed, "$[1]", "variant")
+    third = F.try_variant_get(parsed, "$[2]", "variant")
     return (
-        (F.size(arr) == 2)
-        & (F.schema_of_variant(second) == "BIGINT")
+        (F.schema_of_variant(second) == "BIGINT")
         & (F.try_variant_get(second, "$", "bigint") == marker)
+        & F.schema_of_variant(third).isNull()
     )
 
 
@@ -72,16 +78,15 @@ def parse_value(line: Column | str) -> Column:
     """
     c = _col(line)
 
-    def check_second(a0: Column) -> Column:
-        second_ok = let(_wrapped(c, 1), lambda a1: F.coalesce(_is_marker(a1, 1), F.lit(False)))
-        return F.when(F.coalesce(_is_marker(a0, 0), F.lit(False)) & second_ok, F.element_at(a0, 1))
+    def check_second(p0: Column) -> Column:
+        second_ok = let(_wrapped(c, 1), lambda p1: F.coalesce(_is_marker(p1, 1), F.lit(False)))
+        ok = F.coalesce(_is_marker(p0, 0), F.lit(False)) & second_ok
+        return F.when(ok, F.try_variant_get(p0, "$[0]", "variant"))
 
     return let(_wrapped(c, 0), check_second)
 
 
-def json_kind(value: Column) -> Column:
-    """'object', 'array', 'string', 'number', 'boolean' or 'null' for a VARIANT value."""
-    s = F.schema_of_variant(value)
+def _kind_of_schema(s: Column) -> Column:
     return (
         F.when(s.startswith("OBJECT"), F.lit("object"))
         .when(s.startswith("ARRAY"), F.lit("array"))
@@ -92,6 +97,11 @@ def json_kind(value: Column) -> Column:
     )
 
 
+def json_kind(value: Column) -> Column:
+    """'object', 'array', 'string', 'number', 'boolean' or 'null' for a VARIANT value."""
+    return let(F.schema_of_variant(value), _kind_of_schema)
+
+
 def field(value: Column, name: str) -> Column:
     """A top-level field of a VARIANT object as a VARIANT (null when absent)."""
     return F.try_variant_get(value, f"$.{name}", "variant")
@@ -102,10 +112,13 @@ def _has_kind(value: Column, name: str, kind: str) -> Column:
 
 
 def matches_event_schema(value: Column) -> Column:
-    """True when a parsed value is an object with the five required typed keys."""
+    """True when a parsed value is an object with the five required typed keys.
+
+    Field lookups on anything but an object give null, so the field checks
+    alone also establish that the value is an object.
+    """
     return (
-        (json_kind(value) == "object")
-        & _has_kind(value, "id", "string")
+        _has_kind(value, "id", "string")
         & _has_kind(value, "type", "string")
         & _has_kind(value, "created_at", "string")
         & _has_kind(value, "actor", "object")
