@@ -101,41 +101,49 @@ def warehouse_test_suite(spark: SparkSession, root: str) -> DataFrame:
 # -- gold analytics --------------------------------------------------------
 
 def hourly_event_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows, distinct actors and repos per UTC hour and category of the gold build."""
     prepare(spark)
     return analytics.hourly_event_counts(_fact(spark, root))
 
 
 def daily_active_actors(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct actors and repos and fact rows per UTC day of the gold build."""
     prepare(spark)
     return analytics.daily_active_actors(_fact(spark, root))
 
 
 def top_repos_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The ten busiest repositories of each day by fact rows, ties broken by name."""
     prepare(spark)
     return analytics.top_repos_daily(_fact(spark, root))
 
 
 def actor_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per actor: fact rows, repositories, active days, first and last event."""
     prepare(spark)
     return analytics.actor_activity_summary(_fact(spark, root))
 
 
 def repo_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per repository: fact rows by category, actors, first and last event."""
     prepare(spark)
     return analytics.repo_activity_summary(_fact(spark, root))
 
 
 def category_share_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, each category's fact rows and share of the day."""
     prepare(spark)
     return analytics.category_share_daily(_fact(spark, root))
 
 
 def actor_repo_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted actor-to-repository edges of the gold fact."""
     prepare(spark)
     return analytics.actor_repo_edges(_fact(spark, root))
 
 
 def actor_repo_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected components of the actor-repository graph of the gold fact."""
     prepare(spark)
     return graph.actor_repo_components(_fact(spark, root))
 
@@ -151,17 +159,20 @@ def fact_dimension_misses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staging_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Staging rows that differ from the warehouse source row of the same id."""
     prepare(spark)
     return analytics.staging_drift(_staged(spark, root), _source(spark, root))
 
 
 def dim_growth_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per staging day: active logins and repos, and those new to the dimensions."""
     prepare(spark)
     return analytics.dim_growth_by_day(_staged(spark, root), table(spark, root, "known_actors"),
                                        table(spark, root, "known_repos"))
 
 
 def lookback_loss_report(spark: SparkSession, root: str) -> DataFrame:
+    """Warehouse rows older than the hourly look-back that staging never received."""
     prepare(spark)
     return analytics.lookback_loss_report(_source(spark, root), _staged(spark, root), DEFAULT_AS_OF)
 
@@ -169,16 +180,19 @@ def lookback_loss_report(spark: SparkSession, root: str) -> DataFrame:
 # -- approximate analytics -------------------------------------------------
 
 def approx_daily_active_actors(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct actors per day (HyperLogLog++, 1% standard error)."""
     prepare(spark)
     return approx.approx_daily_active_actors(_fact(spark, root))
 
 
 def approx_lateness_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing day: rows and estimated 50th, 90th, 99th percentile delay."""
     prepare(spark)
     return approx.approx_lateness_quantiles(bronze(spark, root))
 
 
 def approx_top_repos(spark: SparkSession, root: str) -> DataFrame:
+    """Repositories holding more than 1% of the fact rows, with their counts."""
     prepare(spark)
     return approx.heavy_hitter_repos(_fact(spark, root))
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from eventlake.jobs import gold, raw, reports
 from eventlake.jobs.common import prepare
 from eventlake.operators import models
+from eventlake.operators.volume import hour_volume_anomalies
 from eventlake.sources import storage
 
 
@@ -45,3 +48,24 @@ def test_hourly_run_log_is_consistent(spark, sf001):
     assert log.get(("ingest", "hours_landed"), 0) == landed
     assert log[("bronze_to_silver", "silver_rows")] == log[("warehouse_load", "source_rows")]
     assert log[("gold", "fact_rows")] >= log[("gold", "fact_rows_inserted")] > 0
+
+
+def test_anomalies_flag_a_gap_and_a_spike(spark):
+    # Made-up volumes: a steady feed over a week, one missing hour and one tripled hour.
+    rows = []
+    start = dt.datetime(2024, 6, 15)
+    for h in range(168):
+        t = start + dt.timedelta(hours=h)
+        events = 100 + (h % 24)
+        present = True
+        if h == 50:
+            events, present = 0, False
+        if h == 100:
+            events *= 3
+        rows.append(("feed-x", t.strftime("%Y-%m-%d-%H"), events, events, present, t))
+    volumes = spark.createDataFrame(
+        rows, "feed string, hour_label string, events bigint, distinct_ids bigint, present boolean, "
+              "hour_start timestamp")
+    flagged = {r.hour_label: r.reason for r in hour_volume_anomalies(volumes).where("anomalous").collect()}
+    assert flagged == {(start + dt.timedelta(hours=50)).strftime("%Y-%m-%d-%H"): "missing",
+                       (start + dt.timedelta(hours=100)).strftime("%Y-%m-%d-%H"): "high"}
