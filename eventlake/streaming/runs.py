@@ -17,7 +17,11 @@ from eventlake.plans.silver import SilverTables
 from eventlake.session import use_utc
 from eventlake.sources import storage
 from eventlake.streaming import counts, lakehouse, validation
-from eventlake.streaming.sources import read_bronze_stream, read_lines_stream
+from eventlake.streaming.sources import (
+    read_bronze_stream,
+    read_landed_bronze_stream,
+    read_lines_stream,
+)
 
 
 def _prepare(spark: SparkSession) -> None:
@@ -29,12 +33,22 @@ def silver_tables(out: str) -> SilverTables:
     return SilverTables(f"{out}/silver", f"{out}/candidates")
 
 
+def _bronze_stream(spark: SparkSession, bronze_path: str, fmt: str, max_files: int | None) -> DataFrame:
+    if fmt == "landed":
+        return read_landed_bronze_stream(spark, bronze_path, max_files)
+    return read_bronze_stream(spark, bronze_path, fmt, max_files)
+
+
 def run_silver_stream(spark: SparkSession, bronze_path: str, out: str, fmt: str = "parquet",
                       max_files_per_trigger: int | None = 8) -> DataFrame:
-    """Silver kept current from landed bronze under ``bronze_path``; returns silver."""
+    """Silver kept current from landed bronze under ``bronze_path``; returns silver.
+
+    ``fmt`` is a file format of bronze records, or ``'landed'`` for the gzip
+    JSON hours the ingest job lands.
+    """
     _prepare(spark)
     tables = silver_tables(out)
-    stream = read_bronze_stream(spark, bronze_path, fmt, max_files_per_trigger)
+    stream = _bronze_stream(spark, bronze_path, fmt, max_files_per_trigger)
     lakehouse.start_silver_stream(spark, stream, tables, f"{out}/_checkpoint").awaitTermination()
     return lakehouse.read_silver(spark, tables)
 
@@ -45,7 +59,7 @@ def run_gold_stream(spark: SparkSession, bronze_path: str, out: str, fmt: str =
     _prepare(spark)
     tables = silver_tables(out)
     gold = GoldTables(f"{out}/gold")
-    stream = read_bronze_stream(spark, bronze_path, fmt, max_files_per_trigger)
+    stream = _bronze_stream(spark, bronze_path, fmt, max_files_per_trigger)
     lakehouse.start_gold_stream(spark, stream, tables, gold, f"{out}/_checkpoint").awaitTermination()
     return lakehouse.read_fact(spark, gold)
 
@@ -66,7 +80,7 @@ def run_hourly_counts_stream(spark: SparkSession, bronze_path: str, out: str, fm
     """Distinct events per hour and category from landed bronze; returns the counts."""
     _prepare(spark)
     tables = counts.CountTables(out)
-    stream = read_bronze_stream(spark, bronze_path, fmt, max_files_per_trigger)
+    stream = _bronze_stream(spark, bronze_path, fmt, max_files_per_trigger)
     counts.start_hourly_counts_stream(spark, stream, tables, f"{out}/_checkpoint",
                                       late_after_hours).awaitTermination()
     return counts.read_counts(spark, tables)

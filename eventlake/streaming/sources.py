@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventlake.sources.tables import ARCHIVE_LINES_SCHEMA, BRONZE_SCHEMA
+from eventlake.sources.tables import ARCHIVE_LINES_SCHEMA, BRONZE_SCHEMA, LANDED_TEXT_SCHEMA
 
 
 def read_bronze_stream(spark: SparkSession, path: str, fmt: str = "parquet",
@@ -27,3 +28,18 @@ def read_lines_stream(spark: SparkSession, path: str, fmt: str = "parquet",
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.format(fmt).load(path)
+
+
+def read_landed_bronze_stream(spark: SparkSession, path: str,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Hours landed by ingest (gzip JSON lines under feed=/year=/month=/day=/hour=) as a bronze stream.
+
+    Read with the explicit bronze schema; ``file_hour`` comes from the
+    landing folders.
+    """
+    reader = spark.readStream.schema(LANDED_TEXT_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    raw = reader.json(path)
+    file_hour = F.format_string("%04d-%02d-%02d-%02d", "year", "month", "day", "hour")
+    return raw.withColumn("file_hour", file_hour).select(*BRONZE_SCHEMA.fieldNames())

@@ -6,8 +6,10 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from eventlake.jobs.common import prepare
+from eventlake.jobs.common import prepare, table
 from eventlake.operators import clean, models, raw
+from eventlake.plans import ingest
+from eventlake.sources.tables import read_landed_bronze
 from eventlake.streaming import counts, runs
 from tests.builders import bronze_frame, bronze_row
 
@@ -104,3 +106,17 @@ def test_hourly_counts_stream_equals_direct_count(spark, sf0001, scratch):
     assert rows(out) == rows(direct, ["event_hour", "event_category", "events"])
     late = spark.read.parquet(f"{scratch}/state/late_rows")
     assert late.count() == counts.counted_rows(b).where("is_late").count()
+
+
+def test_ingest_then_stream_landed_hours(spark, sf001, scratch):
+    prepare(spark)
+    files = table(spark, sf001, "archive_files")
+    lines = table(spark, sf001, "archive_lines").select("path", "line_no", "line")
+    status = ingest.ingest_archive_hours(spark, files, lines, f"{scratch}/bronze", f"{scratch}/status")
+    assert status.where("status = 'landed'").count() > 0
+    out = runs.run_silver_stream(spark, f"{scratch}/bronze", f"{scratch}/state", fmt="landed",
+                                 max_files_per_trigger=4)
+    want = clean.clean_events(read_landed_bronze(spark, f"{scratch}/bronze"))
+    cols = list(out.columns)
+    assert rows(out, cols) == rows(want, cols)
+    assert out.count() > 0
