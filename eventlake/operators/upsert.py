@@ -35,39 +35,58 @@ def key_range_filter(batch: DataFrame, key: str):
     return None if lo is None else F.col(key).between(lo, hi)
 
 
-def touched_values(target: DataFrame, batch: DataFrame, key: str, partition_col: str) -> list:
-    """Partition values an upsert rewrites: the batch's own plus those now holding its keys.
+def holding_values(target: DataFrame, keys: DataFrame, key: str, partition_col: str) -> list:
+    """Partition values of the rows of ``target`` whose key is in ``keys`` (a small list: days)."""
+    in_range = key_range_filter(keys, key)
+    candidates = target if in_range is None else target.where(in_range)
+    held = candidates.join(keys, key, "left_semi").select(partition_col).distinct()
+    return [r[0] for r in held.collect()]
+
+
+def _in_values(col: str, values: list):
+    cond = F.col(col).isin([v for v in values if v is not None])
+    if any(v is None for v in values):
+        cond = cond | F.col(col).isNull()
+    return cond
+
 
-    The result has one entry per partition value, so it is small (days, not
-    rows) and is collected.
+def replace_keys(spark: SparkSession, path: str, rows: DataFrame, keys: DataFrame, key: str,
+                 partition_col: str, sort_by: list[str] | None = None,
+                 current: DataFrame | None = None) -> None:
+    """In the partitioned table at ``path``, delete every row whose key is in ``keys``, then insert ``rows``.
+
+    Only partitions that held a deleted key are rewritten: their surviving
+    rows and their new rows are staged elsewhere, then published, and one
+    left without rows is removed.  New rows of every other partition are
+    appended as new files, so a batch of fresh keys costs a write of the
+    batch, not a rewrite of its days.  Replaying the same call is safe: its
+    keys are then held, so their partitions are rewritten to the same rows.
     """
-    batch_keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
-    in_range = key_range_filter(batch, key)
-    candidates = target if in_range is None else target.where(in_range)
-    moved_from = candidates.join(batch_keys, key, "left_semi").select(partition_col)
-    days = batch.select(partition_col).unionByName(moved_from).distinct()
-    return [r[0] for r in days.collect()]
+    current = storage.read_back(spark, path) if current is None else current
+    rows = rows.select(*current.columns)
+    keys = keys.select(key).where(F.col(key).isNotNull()).distinct()
+    held = holding_values(current, keys, key, partition_col)
+    if held:
+        in_held = _in_values(partition_col, held)
+        kept = current.where(in_held).join(keys, key, "left_anti")
+        storage.publish_partitions(spark, kept.unionByName(rows.where(in_held)), path, partition_col,
+                                   held, sort_by=sort_by)
+        rows = rows.where(~F.coalesce(in_held, F.lit(False)))
+    storage.append_rows(rows, path, partition_col, sort_by=sort_by)
 
 
 def partitioned_upsert(spark: SparkSession, target_path: str, batch: DataFrame, key: str,
                        partition_col: str) -> DataFrame:
-    """Delete-then-insert ``batch`` into the table at ``target_path``, rewriting only touched days.
-
-    Touched partitions are the batch's plus those that held a batch key, so a
-    key that moved day leaves no stale copy.  Only touched partitions are
-    read (partition filter), merged, staged elsewhere and then published
-    with files sorted by the key; a touched partition left with no rows is
-    removed.  An empty batch changes nothing.  Returns the table read back
-    from storage.
+    """Delete-then-insert ``batch`` into the table at ``target_path`` by ``key``.
+
+    Days that held a batch key are rewritten (staged elsewhere, then
+    published), so a key that moved day leaves no stale copy and a day left
+    empty is removed; the batch's rows for other days are appended; days the
+    batch does not touch keep their files.  Files are sorted by the key.  An
+    empty batch changes nothing.  Returns the table read back from storage.
     """
     target = storage.read_back(spark, target_path)
     batch = batch.select(*target.columns)
-    touched = touched_values(target, batch, key, partition_col)
-    if not touched:
-        return target
-    in_touched = F.col(partition_col).isin([v for v in touched if v is not None])
-    if any(v is None for v in touched):
-        in_touched = in_touched | F.col(partition_col).isNull()
-    merged = delete_insert(target.where(in_touched), batch, key)
-    storage.publish_partitions(spark, merged, target_path, partition_col, touched, sort_by=[key])
+    replace_keys(spark, target_path, batch, batch.select(key), key, partition_col,
+                 sort_by=[key], current=target)
     return storage.read_back(spark, target_path, target.schema)

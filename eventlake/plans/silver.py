@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from eventlake.config import SILVER_COLUMNS, SILVER_TYPES
 from eventlake.operators import clean, quality
-from eventlake.operators.upsert import key_range_filter
+from eventlake.operators.upsert import key_range_filter, replace_keys
 from eventlake.session import shared_dir
 from eventlake.sources import storage
 
@@ -131,28 +131,3 @@ def merge_bronze(spark: SparkSession, new_bronze: DataFrame, tables: SilverTable
     finally:
         merged_best.unpersist()
     return storage.read_back(spark, tables.silver_path).select(*SILVER_COLUMNS)
-
-
-def replace_keys(spark: SparkSession, path: str, rows: DataFrame, keys: DataFrame, key: str,
-                 partition_col: str, current: DataFrame | None = None,
-                 sort_by: list[str] | None = None) -> None:
-    """In a partitioned table, delete every row whose key is in ``keys``, then insert ``rows``.
-
-    Partitions touched are those of ``rows`` plus those holding a deleted
-    key; only they are rewritten, and one left without rows is removed.
-    """
-    current = storage.read_back(spark, path) if current is None else current
-    rows = rows.select(*current.columns)
-    keys = keys.select(key).where(F.col(key).isNotNull()).distinct()
-    in_range = key_range_filter(keys, key)
-    holding = (current if in_range is None else current.where(in_range))
-    holding = holding.join(keys, key, "left_semi").select(partition_col)
-    touched = [r[0] for r in rows.select(partition_col).unionByName(holding).distinct().collect()]
-    if not touched:
-        return
-    in_touched = F.col(partition_col).isin([v for v in touched if v is not None])
-    if any(v is None for v in touched):
-        in_touched = in_touched | F.col(partition_col).isNull()
-    kept = current.where(in_touched).join(keys, key, "left_anti")
-    storage.publish_partitions(spark, kept.unionByName(rows), path, partition_col, touched,
-                               sort_by=sort_by)

@@ -88,6 +88,17 @@ def _folder_value(spark: SparkSession, value) -> str:
     return utils.escapePathName(text)
 
 
+def append_rows(rows: DataFrame, path: str, partition_col: str,
+                sort_by: Sequence[str] | None = None) -> None:
+    """Append ``rows`` to the partitioned table at ``path`` as new files (nothing for no rows)."""
+    if rows.isEmpty():
+        return
+    out = rows.hint("rebalance", partition_col)
+    if sort_by:
+        out = out.sortWithinPartitions(partition_col, *sort_by)
+    out.write.mode("append").partitionBy(partition_col).parquet(path)
+
+
 def append_new_keys(spark: SparkSession, path: str, values: DataFrame, key: str) -> None:
     """Add the rows of ``values`` whose key the table at ``path`` lacks (creating it if absent).
 

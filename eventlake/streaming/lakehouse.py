@@ -21,7 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlake.config import FACT_COLUMNS, SILVER_COLUMNS
 from eventlake.operators import models
 from eventlake.plans.gold import GoldTables
-from eventlake.plans.silver import SilverTables, merge_bronze, replace_keys
+from eventlake.operators.upsert import replace_keys
+from eventlake.plans.silver import SilverTables, merge_bronze
 from eventlake.sources import storage
 
 

@@ -95,3 +95,24 @@ def test_silver_merge_equals_full_rebuild(spark, scratch):
     assert "2" not in {r.id for r in merged.collect()}
     replay = merge_bronze(spark, bronze_frame(spark, new), tables)
     assert rows(replay) == rows(full)
+
+
+def test_fresh_keys_are_appended_and_held_days_rewritten(spark, scratch):
+    path = f"{scratch}/staging"
+    existing = spark.createDataFrame([
+        staging_row("1", "2024-06-20T10:00:00"),
+        staging_row("2", "2024-06-21T10:00:00"),
+    ], STAGING_DDL)
+    storage.write_table(existing, path, ["event_day"])
+    files_20 = set(os.listdir(f"{path}/event_day=2024-06-20"))
+    files_21 = set(os.listdir(f"{path}/event_day=2024-06-21"))
+    batch = spark.createDataFrame([
+        staging_row("3", "2024-06-20T11:00:00"),
+        staging_row("2", "2024-06-21T12:00:00", repo="org/new"),
+    ], STAGING_DDL)
+    out = partitioned_upsert(spark, path, batch, "event_id", "event_day").select(*existing.columns)
+    got = {r.event_id: r for r in out.collect()}
+    assert sorted(got) == ["1", "2", "3"] and got["2"].repo_name == "org/new"
+    after_20 = set(os.listdir(f"{path}/event_day=2024-06-20"))
+    assert files_20 <= after_20 and len(after_20 - files_20) >= 1
+    assert not (files_21 & set(os.listdir(f"{path}/event_day=2024-06-21")) - {"._SUCCESS.crc", "_SUCCESS"})
