@@ -3,8 +3,9 @@
 Gold tables live under one folder: ``staging`` and ``fact`` are laid out by
 ``event_day``; the three dimensions are small unpartitioned tables.  An
 incremental run shares one ``as_of`` across all models, upserts staging and
-the fact by ``event_id`` rewriting only touched days, grows the actor and
-repo dimensions, and rebuilds the type dimension.
+the fact by ``event_id`` (rewriting only days that held a batch key and
+appending the rest), grows the actor and repo dimensions by their new keys,
+and rebuilds the type dimension.
 """
 
 from __future__ import annotations

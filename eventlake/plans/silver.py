@@ -11,7 +11,8 @@ filtered, normalised view of it.  Keeping the candidates is what lets a
 merge decide exactly as a full rebuild would: a new better copy replaces the
 old pick, a new better copy that fails the filters removes the id from
 silver, and a worse new copy changes nothing.  Both tables are laid out by
-event date and only dates holding changed ids are rewritten.
+event date; only dates that held a changed id are rewritten, and new rows
+for other dates are appended.
 """
 
 from __future__ import annotations

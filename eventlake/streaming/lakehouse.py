@@ -52,8 +52,8 @@ def apply_silver_change(spark: SparkSession, gold: GoldTables, ids: DataFrame, r
     """Carry a silver change (the batch's ids and their new silver rows) into the gold tables.
 
     Staging and the fact delete every changed id and insert its new rows,
-    rewriting only touched days; the actor, repo and type dimensions gain
-    any new values and never shrink.
+    rewriting only days that held a changed id; the actor, repo and type
+    dimensions gain any new values and never shrink.
     """
     source_rows = rows.select(*[c for c in SILVER_COLUMNS if c != "event_date"])
     new_staging = models.staging_projection(source_rows).persist(StorageLevel.MEMORY_AND_DISK)
