@@ -142,6 +142,12 @@ def actor_repo_edges(spark: SparkSession, root: str) -> DataFrame:
     return analytics.actor_repo_edges(_fact(spark, root))
 
 
+def actor_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Per actor, bursts of gold fact activity separated by gaps of more than an hour."""
+    prepare(spark)
+    return analytics.actor_sessions(_fact(spark, root))
+
+
 def actor_repo_components(spark: SparkSession, root: str) -> DataFrame:
     """Connected components of the actor-repository graph of the gold fact."""
     prepare(spark)
@@ -415,3 +421,20 @@ SELECT column_name, true AS present, nulls::BIGINT AS nulls, nulls = 0 AS passed
   UNION ALL SELECT 'actor', count(*) FILTER (WHERE actor IS NULL) FROM bronze_events
   UNION ALL SELECT 'repo', count(*) FILTER (WHERE repo IS NULL) FROM bronze_events
   UNION ALL SELECT 'created_at', count(*) FILTER (WHERE created_at IS NULL) FROM bronze_events)"""
+
+ACTOR_SESSIONS_SQL = f"""
+WITH {sqlparts.GOLD_FACT_CTES},
+e AS (
+  SELECT actor_login, created_at_ts,
+         CASE WHEN lag(created_at_ts) OVER w IS NULL
+                   OR created_at_ts - lag(created_at_ts) OVER w > INTERVAL 1 HOUR THEN 1 ELSE 0 END AS new_session
+  FROM fact WHERE actor_login IS NOT NULL AND created_at_ts IS NOT NULL
+  WINDOW w AS (PARTITION BY actor_login ORDER BY created_at_ts)
+), s AS (
+  SELECT *, sum(new_session) OVER (PARTITION BY actor_login ORDER BY created_at_ts, new_session DESC
+                                   ROWS UNBOUNDED PRECEDING) AS session
+  FROM e
+)
+SELECT actor_login, min(created_at_ts) AS session_start, max(created_at_ts) AS session_end,
+       count(*) AS events
+FROM s GROUP BY actor_login, session"""

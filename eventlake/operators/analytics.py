@@ -168,3 +168,31 @@ def lookback_loss_report(source: DataFrame, staging: DataFrame, as_of: str | dt.
     hours = ((F.unix_seconds(ts_literal(cutoff)) - F.unix_seconds(event_hour("created_at_ts"))) / 3600)
     return (old.join(staged_ids, "id", "left_anti")
             .withColumn("hours_before_cutoff", hours.cast("bigint")))
+
+
+def actor_sessions(fact: DataFrame, gap_hours: int = 1) -> DataFrame:
+    """Per actor, runs of activity whose consecutive events are at most ``gap_hours`` apart.
+
+    One row per session: actor_login, session_start, session_end, events.
+    Events are first aggregated per (actor, hour): no gap longer than an
+    hour fits inside one hour, so session breaks fall only between hour
+    buckets.  The session window then runs over at most one row per hour
+    per actor, so a very active actor is never held whole in one task.
+    """
+    if gap_hours < 1:
+        raise ValueError("gap_hours must be at least 1")
+    rows = fact.where(F.col("actor_login").isNotNull() & F.col("created_at_ts").isNotNull())
+    buckets = (rows.groupBy("actor_login", event_hour("created_at_ts").alias("bucket"))
+               .agg(F.min("created_at_ts").alias("first_ts"), F.max("created_at_ts").alias("last_ts"),
+                    F.count(F.lit(1)).alias("events")))
+    order = Window.partitionBy("actor_login").orderBy("bucket")
+    prev_last = F.lag("last_ts").over(order)
+    gap = F.unix_micros(F.col("first_ts")) - F.unix_micros(prev_last)
+    starts = buckets.withColumn(
+        "new_session", F.when(prev_last.isNull() | (gap > gap_hours * 3_600_000_000), 1).otherwise(0))
+    numbered = starts.withColumn(
+        "session", F.sum("new_session").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return (numbered.groupBy("actor_login", "session")
+            .agg(F.min("first_ts").alias("session_start"), F.max("last_ts").alias("session_end"),
+                 F.sum("events").cast("bigint").alias("events"))
+            .drop("session"))

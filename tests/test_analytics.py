@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+import datetime as dt
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from eventlake.jobs import reports
 from eventlake.jobs.common import bronze, prepare
 from eventlake.jobs.gold import gold_view
-from eventlake.operators import approx, graph
+from eventlake.operators import analytics, approx, graph
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -96,3 +97,43 @@ def test_components_of_a_long_chain_and_isolated_nodes(spark):
     got = {r.node: r.component for r in graph.connected_components(nodes, edges).collect()}
     assert all(got[n] == "n000" for n in names)
     assert got["x1"] == "x1" and got["x2"] == "x2"
+
+
+def python_sessions(rows, gap=dt.timedelta(hours=1)):
+    by_actor = defaultdict(list)
+    for login, ts in rows:
+        by_actor[login].append(ts)
+    out = Counter()
+    for login, times in by_actor.items():
+        times.sort()
+        start = prev = times[0]
+        n = 1
+        for t in times[1:]:
+            if t - prev > gap:
+                out[(login, start, prev, n)] += 1
+                start, n = t, 0
+            prev = t
+            n += 1
+        out[(login, start, prev, n)] += 1
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_actor_sessions_match_python(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    prepare(spark)
+    fact = gold_view(spark, root).where("actor_login IS NOT NULL AND created_at_ts IS NOT NULL")
+    want = python_sessions([(r.actor_login, r.created_at_ts) for r in fact.collect()])
+    got = Counter(tuple(r) for r in reports.actor_sessions(spark, root).collect())
+    assert got == want
+
+
+def test_sessions_break_only_on_gaps_over_an_hour(spark):
+    # Made-up events: 10:00, 10:59:59, 12:00 (gap of 1h00m01s), 12:30, 13:30 (exactly an hour).
+    times = ["2024-06-18 10:00:00", "2024-06-18 10:59:59", "2024-06-18 12:00:00",
+             "2024-06-18 12:30:00", "2024-06-18 13:30:00"]
+    fact = spark.createDataFrame([("a", dt.datetime.fromisoformat(t)) for t in times],
+                                 "actor_login string, created_at_ts timestamp")
+    got = sorted((r.session_start, r.session_end, r.events) for r in analytics.actor_sessions(fact).collect())
+    assert got == [(dt.datetime(2024, 6, 18, 10), dt.datetime(2024, 6, 18, 10, 59, 59), 2),
+                   (dt.datetime(2024, 6, 18, 12), dt.datetime(2024, 6, 18, 13, 30), 3)]

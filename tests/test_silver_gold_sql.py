@@ -58,6 +58,7 @@ REPORT_CASES = [
     (reports.repo_activity_summary, reports.REPO_SUMMARY_SQL),
     (reports.category_share_daily, reports.CATEGORY_SHARES_SQL),
     (reports.actor_repo_edges, reports.ACTOR_REPO_EDGES_SQL),
+    (reports.actor_sessions, reports.ACTOR_SESSIONS_SQL),
     (silver.bronze_gate, reports.BRONZE_GATE_REPORT_SQL),
     (raw.archive_file_consistency, raw.ARCHIVE_FILE_CONSISTENCY_SQL),
     (raw.hour_availability, raw.HOUR_AVAILABILITY_SQL),
