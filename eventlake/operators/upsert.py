@@ -61,11 +61,16 @@ def replace_keys(spark: SparkSession, path: str, rows: DataFrame, keys: DataFram
     appended as new files, so a batch of fresh keys costs a write of the
     batch, not a rewrite of its days.  Replaying the same call is safe: its
     keys are then held, so their partitions are rewritten to the same rows.
+    Rows being replaced must have a non-null partition value.
     """
     current = storage.read_back(spark, path) if current is None else current
     rows = rows.select(*current.columns)
     keys = keys.select(key).where(F.col(key).isNotNull()).distinct()
     held = holding_values(current, keys, key, partition_col)
+    if any(v is None for v in held):
+        # A null partition cannot be emptied by a static overwrite, so a moved
+        # key could leave a stale copy there; layouts use non-null values.
+        raise ValueError(f"keyed upsert needs a non-null {partition_col} for rows it replaces")
     if held:
         in_held = _in_values(partition_col, held)
         kept = current.where(in_held).join(keys, key, "left_anti")
