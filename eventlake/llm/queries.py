@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm import byte_bpe, language_id, packing, quality_rules
+from eventlake.llm import byte_bpe, language_id, packing, quality_model, quality_rules
 from eventlake.session import run_dir
 from eventlake.sources.tables import read_table
 
@@ -55,3 +55,14 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = docs.withColumn("held_out", fold_of("doc_id", 3) == 1)
     model = language_id.train(docs.where(~F.col("held_out")))
     return language_id.identify(docs.drop("lang"), model).drop("text")
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Scores every document's quality; the labels of a fifth of the documents are never learnt from."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    labels = read_table(spark, root, "labels").where(fold_of("doc_id", 5) != 0)
+    vectors = quality_model.word_vectors(docs)
+    network = quality_model.train(docs, labels, vectors)
+    return quality_model.score(docs, vectors, network).select(
+        "doc_id", (fold_of("doc_id", 5) == 0).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
