@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm import byte_bpe, language_id, packing, quality_model, quality_rules
+from eventlake.llm import byte_bpe, language_id, packing, quality_model, quality_rules, simhash_neardup, topk_search
 from eventlake.session import run_dir
 from eventlake.sources.tables import read_table
 
@@ -66,3 +66,14 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     return quality_model.score(docs, vectors, network).select(
         "doc_id", (fold_of("doc_id", 5) == 0).alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups all documents whose fingerprints link at three or fewer differing bits."""
+    groups = simhash_neardup.group_documents(spark, read_table(spark, root, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth vector with all others."""
+    return topk_search.top_matches(read_table(spark, root, "embeddings"), F.col("id") % 20 == 0)
