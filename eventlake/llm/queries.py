@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm import byte_bpe, language_id, packing, quality_model, quality_rules, simhash_neardup, topk_search
+from eventlake.llm import byte_bpe, html_text, language_id, line_templates, packing, quality_model, quality_rules, simhash_neardup, topk_search
 from eventlake.session import run_dir
 from eventlake.sources.tables import read_table
 
@@ -77,3 +77,14 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 highest inner products of every twentieth vector with all others."""
     return topk_search.top_matches(read_table(spark, root, "embeddings"), F.col("id") % 20 == 0)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page and its length."""
+    return html_text.main_texts(read_table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def documents_without_templates(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines whose template recurs across documents."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return line_templates.drop_recurring_lines(spark, docs)
