@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,8 @@ from pyspark.sql import types as T
 from eventlake.llm.batches import texts_of, with_computed
 from eventlake.session import run_dir
 
-SHARD = 2048  # fingerprints in a shard, about
-SAMPLED = 32  # of them in the sample
+SAMPLED = 512  # fingerprints of each shard in the sample, about
+LEAF = 1024  # fingerprints that are compared one by one
 BLOCK = 1 << 16
 
 
@@ -145,17 +146,21 @@ def _routing(tree: Node | int, bits: int) -> Callable[[Iterator[pa.RecordBatch]]
 
 
 def _link_shard(rows: pa.Table, bits: int) -> pa.Table:
-    members, firsts = linked(rows["fingerprint"].to_numpy().view(np.uint64), bits)
+    """Links within a shard, which is split further by a tree of its own."""
+    prints = np.sort(rows["fingerprint"].to_numpy().view(np.uint64))
+    tree, _ = grow(prints, LEAF, bits)
+    found = [linked(part, bits) for _, part in shards_of(prints, tree, bits)]
+    members, firsts = (np.concatenate(side) for side in zip(*found))
     return pa.table({"a": members.view(np.int64), "b": firsts.view(np.int64)})
 
 
 def links(spark: SparkSession, prints: DataFrame, bits: int = 3) -> DataFrame:
     """Links ``a``, ``b`` between distinct fingerprints that connect all groups; not every pair is listed."""
-    total = prints.count()
-    share = SAMPLED / SHARD
+    # Shards grow with the root of their number: each level of the tree sends its bands twice.
+    shard = 30 * isqrt(prints.count()) + 1
+    share = int(min(1, SAMPLED / shard) * (1 << 20))
     sample = np.array([r[0] for r in prints.where(
-        F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 20)) < int(share * (1 << 20))).collect()], np.int64) if total > SHARD \
-        else np.zeros(0, np.int64)
+        F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 20)) < share).collect()], np.int64)
     tree, _ = grow(np.sort(sample).view(np.uint64), SAMPLED, bits)
     return (prints.mapInArrow(_routing(tree, bits), "shard int, fingerprint bigint")
             .groupBy("shard").applyInArrow(lambda rows: _link_shard(rows, bits), "a bigint, b bigint"))
