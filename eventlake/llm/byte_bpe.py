@@ -241,7 +241,7 @@ class Encoder:
     the pattern can span, so memory beside the ids doesn't grow with a text.
     """
 
-    def __init__(self, piece: Callable[[bytes], bytes], block: int = 1 << 20, most: int = 600_000) -> None:
+    def __init__(self, piece: Callable[[bytes], bytes], block: int = 1 << 20, most: int = 400_000) -> None:
         self.block, self.odd = block, _classed_otherwise()
         self.split, self.plain_split = regex.compile(SPLIT), re.compile(PLAIN_SPLIT)
         self.cut = re.compile(r"(?<=\S)[^\S\x1c-\x1f]")
