@@ -62,21 +62,26 @@ class Model:
         return belief.argmax(axis=1), belief.max(axis=1)
 
 
-def fit(held: np.ndarray, labels: list[str], landmarks: int = 256, ridge: float = 1e-2,
+def _unit(packed: np.ndarray) -> np.ndarray:
+    """Packed rows of n-gram presence as vectors of length one."""
+    held = np.unpackbits(packed, axis=1).astype(np.float32)
+    return held / np.sqrt(np.maximum(held.sum(axis=1, keepdims=True), 1))
+
+
+def fit(packed: np.ndarray, labels: list[str], landmarks: int = 256, ridge: float = 1e-2,
         sharpness: float = 6.0) -> Model:
-    """Fits to rows of n-gram presence; the landmarks are taken evenly from all languages."""
+    """Fits to packed rows of n-gram presence; the landmarks are taken evenly from all languages."""
     languages = tuple(sorted(set(labels)))
     if not languages:
-        return Model((UNDETERMINED,), np.zeros((held.shape[1], 1), np.float32), np.zeros(1, np.float32), 1.0)
-    held = held.astype(np.float32)
-    unit = held / np.sqrt(np.maximum(held.sum(axis=1, keepdims=True), 1))
+        return Model((UNDETERMINED,), np.zeros((BUCKETS, 1), np.float32), np.zeros(1, np.float32), 1.0)
     names = np.array(labels)
     each = -(-landmarks // len(languages))
-    marks = unit[np.concatenate([np.flatnonzero(names == lang)[:each] for lang in languages])]
+    marks = _unit(packed[np.concatenate([np.flatnonzero(names == lang)[:each] for lang in languages])])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     strong = values > 1e-6 * values.max(initial=1e-12)
     whiten = vectors[:, strong] / np.sqrt(values[strong])
-    mapped = (unit @ marks.T).astype(np.float64) @ whiten
+    # Unpacked a few rows at a time: a row takes 4 KB packed and 128 KB as numbers.
+    mapped = np.concatenate([_unit(packed[at:at + 256]) @ marks.T for at in range(0, len(packed), 256)]) @ whiten
     targets = np.where(names[:, None] == np.array(languages), 1.0, -1.0)
     # Each language weighs the same, however many texts it has.
     weight = 1.0 / np.array([np.count_nonzero(names == n) for n in names])[:, None]
@@ -104,13 +109,12 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
         "__order", F.xxhash64(F.col(id_col).cast("string"), F.lit("language")))
     last = labelled.select("__order").orderBy("__order").limit(sample).agg(F.max("__order")).first()[0]
     if last is None:
-        return fit(np.zeros((0, BUCKETS), bool), [])
+        return fit(np.zeros((0, BUCKETS // 8), np.uint8), [])
     chosen = labelled.where(F.col("__order") <= last).select(
         F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), "__order").limit(sample)
     bits = with_computed(chosen, "text", T.StructType([T.StructField("held", T.BinaryType())]), _packing)
     rows = sorted(bits.select("__order", "lang", "held").collect())
-    held = np.unpackbits(np.array([np.frombuffer(r.held, np.uint8) for r in rows]), axis=1)
-    return fit(held, [r.lang for r in rows])
+    return fit(np.array([np.frombuffer(r.held, np.uint8) for r in rows]), [r.lang for r in rows])
 
 
 def _predicting(model: Model, batch: int = 128) -> Callable[[pa.Array], list[pa.Array]]:
