@@ -29,7 +29,7 @@ INVALID_JSON = "invalid_json"
 SCHEMA = "schema"
 
 # Blank: empty, or only space, tab, CR, LF, VT or FF (Java's ASCII \s class).
-_BLANK = r"^\s*$"
+_BLANK = r"\A\s*\z"
 _INTEGER_SCHEMA = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 date-time: date, 'T' or space, hh:mm:ss, optional fraction,
-# optional 'Z' or +hh:mm / -hh:mm offset.  No offset means UTC.
-ISO_EVENT_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})$"
+# optional 'Z' or +hh:mm / -hh:mm offset.  No offset means UTC.  ``\z``, unlike
+# ``$``, doesn't let a line end follow.
+ISO_EVENT_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
+_HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def parse_event_time(text: Column | str) -> Column:

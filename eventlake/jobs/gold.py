@@ -121,10 +121,16 @@ def gold_view(spark: SparkSession, root: str) -> DataFrame:
                               models.dim_event_types(staging))
 
 
+FACT_SCHEMA = ("event_id string, actor_login string, event_type string, event_category string, repo_name string, "
+               "created_at_ts timestamp, event_day date, event_hour timestamp")
+
+
 def _seeded(spark: SparkSession, root: str, job: str) -> gold_plan.GoldTables:
     tables = gold_plan.GoldTables(workdir(spark, job))
     gold_plan.seed_gold(spark, tables, _staged(spark, root), table(spark, root, "known_actors"),
-                        table(spark, root, "known_repos"))
+                        table(spark, root, "known_repos"),
+                        # Present but empty, so that a run inserts its own batch and no history.
+                        spark.createDataFrame([], FACT_SCHEMA))
     return tables
 
 

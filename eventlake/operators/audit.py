@@ -36,14 +36,12 @@ def silver_drop_reasons(bronze: DataFrame, allowed=SILVER_TYPES) -> DataFrame:
     """
     flat = clean.flatten_events(bronze)
     copies = flat.groupBy(*SILVER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    pick = clean.dedupe_by_id(flat).select(
-        "id", *[F.col(c).alias(f"p_{c}") for c in SILVER_COLUMNS if c != "id"])
-    marked = copies.join(pick, "id", "left")
+    pick = clean.dedupe_by_id(flat).select(*[F.col(c).alias(f"p_{c}") for c in SILVER_COLUMNS])
+    marked = copies.join(pick, F.col("id").eqNullSafe(F.col("p_id")), "left")
     is_pick = F.lit(True)
     for c in SILVER_COLUMNS:
         if c != "id":
             is_pick = is_pick & F.col(c).eqNullSafe(F.col(f"p_{c}"))
-    is_pick = F.coalesce(is_pick & F.col("id").isNotNull(), F.lit(False))
     verdict = (F.when(F.col("id").isNull() | F.col("type").isNull() | F.col("actor_login").isNull()
                       | F.col("repo_name").isNull(), F.lit("null_field"))
                 .when(F.col("created_at_ts").isNull(), F.lit("bad_time"))

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventlake.sources import storage
 
@@ -81,7 +82,7 @@ def replace_keys(spark: SparkSession, path: str, rows: DataFrame, keys: DataFram
 
 
 def partitioned_upsert(spark: SparkSession, target_path: str, batch: DataFrame, key: str,
-                       partition_col: str) -> DataFrame:
+                       partition_col: str, schema: StructType | None = None) -> DataFrame:
     """Delete-then-insert ``batch`` into the table at ``target_path`` by ``key``.
 
     Days that held a batch key are rewritten (staged elsewhere, then
@@ -89,8 +90,9 @@ def partitioned_upsert(spark: SparkSession, target_path: str, batch: DataFrame,
     empty is removed; the batch's rows for other days are appended; days the
     batch does not touch keep their files.  Files are sorted by the key.  An
     empty batch changes nothing.  Returns the table read back from storage.
+    A table that may have no rows yet needs its ``schema``.
     """
-    target = storage.read_back(spark, target_path)
+    target = storage.read_back(spark, target_path, schema)
     batch = batch.select(*target.columns)
     replace_keys(spark, target_path, batch, batch.select(key), key, partition_col,
                  sort_by=[key], current=target)

@@ -91,11 +91,15 @@ def incremental_run(spark: SparkSession, source: DataFrame, tables: GoldTables,
                     as_of: str | dt.datetime | None, batch_path: str | None = None) -> DataFrame:
     """One hourly gold run at ``as_of``; returns the fact rows it inserted.
 
-    Only warehouse rows from the hour look-back on are read.  With
-    ``batch_path`` the inserted fact rows are also kept there, so the
+    Only warehouse rows from the hour look-back on are read.  A table that
+    doesn't exist yet is loaded in full instead, so a first run on empty
+    storage equals a full build.  With ``batch_path`` the inserted fact rows are also kept there, so the
     returned frame stays fixed when later runs change the tables.
     """
-    batch = models.staging_batch(source, as_of)
+    def since(path: str) -> str | dt.datetime | None:
+        return as_of if storage.path_exists(spark, path) else None
+
+    batch = models.staging_batch(source, since(tables.staging))
     if storage.path_exists(spark, tables.staging):
         partitioned_upsert(spark, tables.staging, batch, "event_id", "event_day")
     else:
@@ -104,12 +108,12 @@ def incremental_run(spark: SparkSession, source: DataFrame, tables: GoldTables,
 
     for column, path in (("actor_login", tables.dim_actors), ("repo_name", tables.dim_repos)):
         # The upsert of a key dimension only ever adds keys, so only new keys are written.
-        batch_keys = models.key_dimension(staging, None, column, as_of)
+        batch_keys = models.key_dimension(staging, None, column, since(path))
         storage.append_new_keys(spark, path, batch_keys, column)
     storage.replace_via_staging(spark, models.dim_event_types(staging), tables.dim_event_types)
 
     fact_batch = models.fact_events(
-        models.hour_lookback(staging, as_of, day_col="event_day"),
+        models.hour_lookback(staging, since(tables.fact), day_col="event_day"),
         storage.read_back(spark, tables.dim_actors),
         storage.read_back(spark, tables.dim_repos),
         storage.read_back(spark, tables.dim_event_types),
@@ -118,7 +122,7 @@ def incremental_run(spark: SparkSession, source: DataFrame, tables: GoldTables,
         storage.write_table(fact_batch, batch_path)
         fact_batch = storage.read_back(spark, batch_path).select(*FACT_COLUMNS)
     if storage.path_exists(spark, tables.fact):
-        partitioned_upsert(spark, tables.fact, fact_batch, "event_id", "event_day")
+        partitioned_upsert(spark, tables.fact, fact_batch, "event_id", "event_day", fact_batch.schema)
     else:
         storage.write_table(fact_batch, tables.fact, ["event_day"], sort_by=["event_id"])
     return fact_batch

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 def _relative(path_col, root: str):
     """Path below ``root``: the text after the last occurrence of the root's final folder."""
     base = root.rstrip("/").rsplit("/", 1)[-1]
-    return F.regexp_extract(path_col, rf".*/{base}/(.*)$", 1)
+    return F.regexp_extract(path_col, rf".*/\Q{base}\E/(.*)$", 1)
 
 
 def list_archive_files(spark: SparkSession, root: str) -> DataFrame:
@@ -41,7 +41,7 @@ def list_archive_files(spark: SparkSession, root: str) -> DataFrame:
 def read_archive_lines(spark: SparkSession, root: str, paths: list[str] | None = None) -> DataFrame:
     """(path, line_no, line) for every line of the archive files under ``root``."""
     reader = spark.read.option("pathGlobFilter", "*.json.gz").option("recursiveFileLookup", "true")
-    raw = (reader.text(paths or root)
+    raw = (reader.option("lineSep", "\n").text(paths or root)  # a bare CR is part of a line
            .select(F.col("_metadata.file_path").alias("file"),
                    F.col("_metadata.file_block_start").alias("block"),
                    F.monotonically_increasing_id().alias("mid"),

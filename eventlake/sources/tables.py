@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlake.functions.rawjson import is_blank
+
 ACTOR_TYPE = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("login", T.StringType()),
@@ -66,7 +68,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-LANDED_TEXT_SCHEMA = T.StructType(BRONZE_RECORD.fields + [
+LANDED_TEXT_SCHEMA = T.StructType([
+    T.StructField("value", T.StringType()),
     T.StructField("feed", T.StringType()),
     T.StructField("year", T.IntegerType()),
     T.StructField("month", T.IntegerType()),
@@ -78,22 +81,19 @@ LANDED_TEXT_SCHEMA = T.StructType(BRONZE_RECORD.fields + [
 def read_landed_bronze(spark: SparkSession, path: str) -> DataFrame:
     """Landed archive hours (gzip JSON lines under feed=/year=/month=/day=/hour= folders) as bronze.
 
-    Read with the explicit bronze schema (blank lines are skipped by the
-    JSON source); ``file_hour`` comes from the landing folders.
+    Read with the explicit bronze schema; ``file_hour`` comes from the landing folders.
     """
-    raw = spark.read.schema(LANDED_TEXT_SCHEMA).option("mode", "PERMISSIVE").json(path)
-    file_hour = F.format_string("%04d-%02d-%02d-%02d", "year", "month", "day", "hour")
-    return raw.withColumn("file_hour", file_hour).select(*BRONZE_SCHEMA.fieldNames())
+    return parse_landed_lines(spark.read.schema(LANDED_TEXT_SCHEMA).option("lineSep", "\n").text(path))
 
 
-def read_bronze(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Bronze records with the explicit bronze schema (no inference pass).
+def parse_landed_lines(lines: DataFrame) -> DataFrame:
+    """Landed text lines as bronze records, without the blank ones.
 
-    ``fmt='json'`` reads landed JSON lines (gzip or plain) under ``path``;
-    absent keys read as null, so the bronze gate reports them as nulls.
-    Landing columns that the storage does not carry are left null.
+    Lines end at LF alone and are blank by the rule of the line checks, so what
+    was accepted as one event reads as one record.
     """
-    reader = spark.read.schema(BRONZE_SCHEMA)
-    if fmt == "json":
-        return reader.option("mode", "PERMISSIVE").json(path)
-    return reader.format(fmt).load(path)
+    file_hour = F.format_string("%04d-%02d-%02d-%02d", "year", "month", "day", "hour")
+    return (lines.where(~is_blank("value"))
+            .select(F.from_json("value", BRONZE_RECORD).alias("r"), "year", "month", "day",
+                    file_hour.alias("file_hour"))
+            .select("r.*", "year", "month", "day", "file_hour").select(*BRONZE_SCHEMA.fieldNames()))

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from eventlake.sources.tables import ARCHIVE_LINES_SCHEMA, BRONZE_SCHEMA, LANDED_TEXT_SCHEMA
+from eventlake.sources.tables import (ARCHIVE_LINES_SCHEMA, BRONZE_SCHEMA, LANDED_TEXT_SCHEMA,
+                                      parse_landed_lines)
 
 
 def read_bronze_stream(spark: SparkSession, path: str, fmt: str = "parquet",
@@ -40,6 +40,4 @@ def read_landed_bronze_stream(spark: SparkSession, path: str,
     reader = spark.readStream.schema(LANDED_TEXT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.json(path)
-    file_hour = F.format_string("%04d-%02d-%02d-%02d", "year", "month", "day", "hour")
-    return raw.withColumn("file_hour", file_hour).select(*BRONZE_SCHEMA.fieldNames())
+    return parse_landed_lines(reader.option("lineSep", "\n").text(path))
