@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+MOST_ROWS = 1000  # of a batch; texts can be long, and a task holds several batches at a time
+
 Compute = Callable[[pa.Array], Sequence[pa.Array]]
 
 
@@ -21,8 +24,12 @@ def with_computed(df: DataFrame, column: str, added: StructType, setup: Callable
     """``df`` plus the ``added`` columns that ``setup()(batch of column)`` returns.
 
     ``setup`` runs once in each task.  Columns of ``df`` that carry an added
-    name (in any case) are replaced; all others pass through unchanged.
+    name (in any case) are replaced; all others pass through unchanged.  The
+    session's Arrow batches are made smaller if they could hold many long texts.
     """
+    conf = df.sparkSession.conf
+    if not 0 < int(conf.get(BATCH_ROWS)) <= MOST_ROWS:
+        conf.set(BATCH_ROWS, str(MOST_ROWS))
     taken = {f.name.lower() for f in added.fields}
     if column.lower() in taken:
         raise ValueError(f"the input column {column!r} would be replaced")
