@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlake.llm.batches import texts_of, with_computed
+from eventlake.session import run_dir
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
+SENT_HOSTS = 100_000  # a few MB of names
 MEASURED = T.StructType([T.StructField(name, T.LongType()) for name in MEASURES])
 
 
@@ -106,17 +108,22 @@ def host_verdicts(measured: DataFrame, host_col: str = "source", reject_over: fl
                / F.nullif(docs - F.col("sizes") / docs, F.lit(0)))
     weight = F.when(between > 0, F.greatest(F.lit(1.0), chance / between - 1)).otherwise(F.lit(1e6))
     prior = overall.select(mean, F.least(weight, F.lit(1e6)).alias("weight"))
-    return hosts.crossJoin(F.broadcast(prior)).select(  # one row
+    stored = run_dir(measured.sparkSession, "hosts")
+    hosts.crossJoin(F.broadcast(prior)).select(  # one row
         "host", "n_docs", "n_failed", ((k + mean * F.col("weight")) / (n + F.col("weight"))).alias("failure_rate")
-    ).withColumn("rejected", F.col("failure_rate") > reject_over)
+    ).withColumn("rejected", F.col("failure_rate") > reject_over).write.parquet(stored)
+    return measured.sparkSession.read.parquet(stored)
 
 
 def judge(measured: DataFrame, hosts: DataFrame, host_col: str = "source") -> DataFrame:
     """``measured`` plus ``base_failed`` and ``kept``: neither the document nor its host fails.
 
-    Only rejected hosts are joined.  Documents without a host form one host.
+    Only rejected hosts are joined, and up to ``SENT_HOSTS`` of them are sent to
+    the documents, so texts aren't dealt out by host.  Documents without a host form one host.
     """
     rejected = hosts.where("rejected").select(F.col("host").alias("__host"), F.lit(True).alias("__rejected"))
+    if rejected.count() <= SENT_HOSTS:
+        rejected = F.broadcast(rejected)
     joined = measured.join(rejected, measured[host_col].eqNullSafe(F.col("__host")), "left")
     return joined.withColumn("base_failed", base_failed()).withColumn(
         "kept", ~rule_failed() & F.col("__rejected").isNull()).drop("__host", "__rejected")
