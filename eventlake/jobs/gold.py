@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlake.config import DEFAULT_AS_OF, FACT_COLUMNS, SOURCE_COLUMNS, STAGING_COLUMNS
 from eventlake.jobs import sqlparts
 from eventlake.jobs.common import bronze, prepare, table, workdir
-from eventlake.operators import models, upsert
+from eventlake.operators import models, raw, upsert
 from eventlake.operators.upsert import delete_insert
 from eventlake.plans import gold as gold_plan
 from eventlake.plans.hourly import hourly_run
+from eventlake.plans import ingest
 from eventlake.plans import silver as silver_plan
 from eventlake.sources import storage
+from eventlake.sources.tables import read_landed_text
 
 # The archive hour the scheduled end-to-end run processes.
 HOURLY_RUN_HOUR = "2024-06-21T19:00:00Z"
@@ -116,9 +118,7 @@ def silver_to_gold(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_view(spark: SparkSession, root: str) -> DataFrame:
     """The fact a full gold build gives from the warehouse source (lazy, not written)."""
-    staging = models.staging_projection(_source(spark, root))
-    return models.fact_events(staging, models.dim_actors(staging), models.dim_repos(staging),
-                              models.dim_event_types(staging))
+    return models.full_fact(models.staging_projection(_source(spark, root)))
 
 
 FACT_SCHEMA = ("event_id string, actor_login string, event_type string, event_category string, repo_name string, "
@@ -158,6 +158,17 @@ def lakehouse_build(spark: SparkSession, root: str) -> DataFrame:
     return gold_plan.build_gold(spark, source, gold_plan.GoldTables(f"{out}/gold"))
 
 
+def archive_to_gold(spark: SparkSession, root: str) -> DataFrame:
+    """First run on empty storage: accepted archive hours landed, cleaned, and all of gold built from them."""
+    prepare(spark)
+    out = workdir(spark, "archive-to-gold")
+    ingest.ingest_archive_hours(spark, table(spark, root, "archive_files"), table(spark, root, "archive_lines"),
+                                f"{out}/bronze", f"{out}/ingest_status")
+    silver = silver_plan.build_silver(spark, raw.landed_events(read_landed_text(spark, f"{out}/bronze")), f"{out}/silver")
+    source = gold_plan.load_warehouse(spark, silver, f"{out}/warehouse_events")
+    return gold_plan.build_gold(spark, source, gold_plan.GoldTables(f"{out}/gold"))
+
+
 def table_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Warehouse rows written to a fresh path (twice, replacing) and read back from storage."""
     prepare(spark)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.jobs.common import bronze, prepare, silver_view, table, workdir
-from eventlake.operators import audit, raw, volume
+from eventlake.operators import audit, feeds, raw, volume
 from eventlake.plans import ingest
 from eventlake.sources import storage
 
@@ -90,6 +90,24 @@ def ingest_archive_hours(spark: SparkSession, root: str) -> DataFrame:
                                        f"{out}/bronze", f"{out}/ingest_status")
 
 
+def _all_lines(spark: SparkSession, root: str) -> DataFrame:
+    return _lines(spark, root).unionByName(table(spark, root, "mirror_lines").select("path", "line_no", "line"))
+
+
+def feed_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Events that one collector's hour lacks and another's holds, to spot partial downloads."""
+    prepare(spark)
+    return feeds.feed_agreement(table(spark, root, "file_manifests"), _all_lines(spark, root))
+
+
+def merge_mirrored_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """All collectors' accepted files merged to complete hours without repeated events, and landed."""
+    prepare(spark)
+    merged = feeds.merge_feeds(table(spark, root, "file_manifests"), _all_lines(spark, root))
+    landed = feeds.land_merged(spark, merged, f"{workdir(spark, 'merged-feeds')}/bronze")
+    return landed.select("source", "hour_label", "id", "feeds", "path", "line_no", "line")
+
+
 def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts from raw lines through bronze to silver."""
     prepare(spark)

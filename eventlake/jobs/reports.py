@@ -8,7 +8,7 @@ from eventlake.config import DEFAULT_AS_OF, FACT_COLUMNS, SOURCE_COLUMNS, STAGIN
 from eventlake.jobs import sqlparts
 from eventlake.jobs.common import bronze, prepare, silver_view, table
 from eventlake.jobs.gold import fact_view, gold_view
-from eventlake.operators import analytics, approx, audit, graph, models, quality
+from eventlake.operators import analytics, approx, audit, graph, models, quality, raw
 
 
 def _source(spark: SparkSession, root: str) -> DataFrame:
@@ -438,3 +438,30 @@ e AS (
 SELECT actor_login, min(created_at_ts) AS session_start, max(created_at_ts) AS session_end,
        count(*) AS events
 FROM s GROUP BY actor_login, session"""
+
+
+def actor_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each day's new actors that come back on each later day."""
+    prepare(spark)
+    return analytics.actor_retention(_fact(spark, root))
+
+
+def commit_log(spark: SparkSession, root: str) -> DataFrame:
+    """Commits carried in push events, by repository."""
+    prepare(spark)
+    return raw.commit_log(bronze(spark, root))
+
+
+ACTOR_RETENTION_SQL = f"""
+WITH {sqlparts.SOURCE_CTE}, seen AS (
+  SELECT DISTINCT actor_login, CAST(created_at_ts AS DATE) AS event_day FROM src
+  WHERE actor_login IS NOT NULL AND created_at_ts IS NOT NULL
+), first_seen AS (
+  SELECT actor_login, min(event_day) AS cohort_day FROM seen GROUP BY 1
+), sizes AS (
+  SELECT cohort_day, count(*) AS cohort_size FROM first_seen GROUP BY 1
+)
+SELECT cohort_day, CAST(event_day - cohort_day AS INTEGER) AS days_since, count(*) AS active_actors,
+       cohort_size, count(*) / cohort_size AS retention
+FROM seen JOIN first_seen USING (actor_login) JOIN sizes USING (cohort_day)
+GROUP BY cohort_day, event_day, cohort_size"""

@@ -196,3 +196,19 @@ def actor_sessions(fact: DataFrame, gap_hours: int = 1) -> DataFrame:
             .agg(F.min("first_ts").alias("session_start"), F.max("last_ts").alias("session_end"),
                  F.sum("events").cast("bigint").alias("events"))
             .drop("session"))
+
+
+def actor_retention(fact: DataFrame) -> DataFrame:
+    """Of the actors first seen on each day, how many are active on each later day.
+
+    An actor's days, at most one entry for each calendar day, are gathered
+    after repeats were dropped, so a busy actor weighs no more than others.
+    """
+    seen = fact.where(F.col("actor_login").isNotNull() & F.col("event_day").isNotNull())
+    days = seen.groupBy("actor_login").agg(F.collect_set("event_day").alias("days"))
+    active = (days.select(F.array_min("days").alias("cohort_day"), F.explode("days").alias("day"))
+              .groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("days_since"))
+              .agg(F.count(F.lit(1)).alias("active_actors")))
+    # All of a cohort are active on its first day.
+    size = F.max("active_actors").over(Window.partitionBy("cohort_day"))
+    return active.withColumn("cohort_size", size).withColumn("retention", F.col("active_actors") / F.col("cohort_size"))

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.config import STAGING_COLUMNS
+from eventlake.config import FACT_COLUMNS, STAGING_COLUMNS
 from eventlake.functions.categories import categorise_event
 from eventlake.functions.timeparse import (
     day_cutoff,
@@ -105,6 +105,16 @@ def dim_event_types(staging: DataFrame) -> DataFrame:
             .withColumn("event_category", categorise_event("event_type")))
 
 
+def full_fact(staging: DataFrame) -> DataFrame:
+    """The fact of a full build, without joins.
+
+    Dimensions built from all of ``staging`` hold each of its values, so every
+    lookup gives back the row's own login and repo name.
+    """
+    category = F.when(F.col("event_type").isNotNull(), categorise_event("event_type"))
+    return staging.withColumn("event_category", category).select(*FACT_COLUMNS)
+
+
 def fact_events(staging: DataFrame, actors: DataFrame, repos: DataFrame,
                 types: DataFrame, keep_staged: bool = False) -> DataFrame:
     """Staging rows joined to the three dimensions; one fact row per staging row.

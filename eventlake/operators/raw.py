@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from eventlake.functions import rawjson
 from eventlake.functions.text import feed_of_path
+from eventlake.functions.timeparse import parse_event_time
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Adds ``blank``, ``value`` (the parsed VARIANT), ``reason`` and ``valid`` to each line."""
-    judged = lines.withColumn("_j", rawjson.judge_line("line"))
+    # Exploding a one-item array keeps the check from being copied into later filters and columns.
+    judged = lines.select("*", F.explode(F.array(rawjson.judge_line("line"))).alias("_j"))
     return (judged.select(*lines.columns, "_j.blank", "_j.value", "_j.reason")
                   .withColumn("valid", ~F.col("blank") & F.col("reason").isNull()))
 
@@ -65,6 +67,29 @@ def parse_event_json(lines: DataFrame) -> DataFrame:
     )
 
 
+def landed_events(landed: DataFrame) -> DataFrame:
+    """Landed text as bronze records with the fields that the cleaning uses, read by the rules of the line checks."""
+    lines = landed.select(F.lit("").alias("path"), F.lit(0).alias("line_no"), F.col("value").alias("line"))
+    return parse_event_json(lines).where("valid").select(
+        "id", "type", F.struct(F.col("actor_id").alias("id"), F.col("actor_login").alias("login")).alias("actor"),
+        F.struct(F.col("repo_id").alias("id"), F.col("repo_name").alias("name")).alias("repo"), "created_at")
+
+
+def commit_log(bronze: DataFrame) -> DataFrame:
+    """One row per repository and commit carried in push events: pushes, first push, author and message."""
+    pushes = bronze.where(F.col("type") == "PushEvent").select(
+        "id", F.col("repo.id").alias("repo_id"), parse_event_time("created_at").alias("pushed_at"),
+        F.explode(F.try_variant_get(rawjson.parse_value("payload"), "$.commits", "array<variant>")).alias("commit"))
+    commit = F.col("commit")
+    commits = pushes.select(
+        "id", "repo_id", "pushed_at", rawjson.string_at(commit, "$.sha").alias("sha"),
+        rawjson.string_at(commit, "$.author.name").alias("author_name"),
+        rawjson.string_at(commit, "$.message").alias("message"))
+    return commits.where(F.col("sha").isNotNull()).groupBy("repo_id", "sha").agg(
+        F.count_distinct("id").alias("pushes"), F.min("pushed_at").alias("first_pushed_at"),
+        F.min("author_name").alias("author_name"), F.min("message").alias("message"))
+
+
 def bad_lines(lines: DataFrame) -> DataFrame:
     """Every bad non-blank line with its reason and original text (the quarantine listing)."""
     return (judge_lines(lines).where(F.col("reason").isNotNull())
@@ -80,23 +105,22 @@ def raw_key_profile(lines: DataFrame) -> DataFrame:
 
 
 def valid_event_ids(lines: DataFrame) -> DataFrame:
-    """Valid lines with the string value of their id."""
+    """Place, text digest and id of every valid line."""
     j = judge_lines(lines).where(F.col("valid"))
-    return j.select("path", "line_no", "line", rawjson.string_at(F.col("value"), "$.id").alias("id"))
+    return j.select("path", "line_no", F.sha2("line", 256).alias("digest"), rawjson.string_at(F.col("value"), "$.id").alias("id"))
 
 
 def cross_file_duplicates(lines: DataFrame) -> DataFrame:
     """Ids carried by two or more valid lines, within one file or across files and feeds.
 
-    ``identical`` compares line texts through min = max, which needs no
-    distinct aggregate.
+    ``identical`` compares digests of the lines, so no text is shuffled.
     """
     ids = valid_event_ids(lines)
     grouped = ids.groupBy("id").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.count_distinct("path").alias("files"),
         F.min(F.struct("path", "line_no")).alias("_first"),
-        (F.min("line") == F.max("line")).alias("identical"))
+        (F.min("digest") == F.max("digest")).alias("identical"))
     return (grouped.where(F.col("line_count") >= 2)
             .select("id", "line_count", "files", F.col("_first.path").alias("first_path"),
                     F.col("_first.line_no").alias("first_line_no"), "identical"))
@@ -106,18 +130,17 @@ def sample_lines(lines: DataFrame, fraction: float, full_below: int, seed: int)
     """Non-blank lines of each feed, sampled independently with probability ``fraction``.
 
     A feed with fewer than ``full_below`` non-blank lines keeps all of them.
-    Sampling uses a hash of (path, line_no, seed), so it is uniform,
-    repeatable and needs no shuffle of the lines; the per-feed sizes are one
-    small aggregate joined back.
+    Sampling uses a hash of (path, line_no, seed), so it is uniform and
+    repeatable.  Only the names of the small feeds, one for each collector,
+    are fetched; the lines are then filtered as they are read.
     """
     nb = (lines.where(~rawjson.is_blank("line"))
                .withColumn("feed", feed_of_path("path")))
-    sizes = nb.groupBy("feed").agg(F.count(F.lit(1)).alias("feed_lines"))
+    small = nb.groupBy("feed").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") < full_below)
+    names = [row.feed for row in small.select("feed").collect()]
     u = (F.xxhash64("path", "line_no", F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1))
          / F.lit(float(1 << 53)))
-    return (nb.join(sizes, "feed")
-              .where((F.col("feed_lines") < full_below) | (u < fraction))
-              .drop("feed_lines"))
+    return nb.where(F.col("feed").isin(names) | (u < fraction))
 
 
 def sampled_line_audit(lines: DataFrame, fraction: float = 0.01, full_below: int = 100_000,

@@ -1,7 +1,7 @@
 """One scheduled hour end to end, in the order the hourly schedule runs it.
 
 1. ingest: check the hour's archive file of every feed and land accepted ones;
-2. bronze to silver: gate, clean and rewrite silver from bronze;
+2. bronze to silver: gate, clean and rewrite silver from bronze and the hour just landed;
 3. warehouse load: publish silver as the five-column source table;
 4. gold: the incremental run at ``as_of`` (half an hour after the hour ends)
    over the existing staging and dimensions.
@@ -21,6 +21,7 @@ from eventlake.plans import gold as gold_plan
 from eventlake.plans import ingest
 from eventlake.plans import silver as silver_plan
 from eventlake.sources import storage
+from eventlake.sources.tables import read_landed_bronze
 
 RUN_LOG_SCHEMA = "step string, measure string, row_count bigint"
 
@@ -37,7 +38,9 @@ def hourly_run(spark: SparkSession, hour_start: str | dt.datetime, files: DataFr
     as_of = as_of_for_hour(start)
     status = ingest.ingest_archive_hours(spark, files, lines, f"{out}/bronze_landing",
                                          f"{out}/ingest_status", start, start)
-    silver = silver_plan.build_silver(spark, bronze, f"{out}/silver")
+    # Events that bronze holds already are merged by id.
+    landed = read_landed_bronze(spark, f"{out}/bronze_landing")
+    silver = silver_plan.build_silver(spark, bronze.unionByName(landed), f"{out}/silver")
     source = gold_plan.load_warehouse(spark, silver, f"{out}/warehouse_events")
     inserted = gold_plan.incremental_run(spark, source, gold, as_of, batch_path=f"{out}/fact_inserted")
 

@@ -44,14 +44,20 @@ def hour_status(files: DataFrame, lines: DataFrame, start: str | dt.datetime = S
         F.when(landed, events).alias("events"),
         F.when(status == "rejected", F.col("first_bad_line")).alias("first_bad_line"),
         F.when(landed, F.col("bronze_path")).alias("bronze_path"),
+        F.coalesce("lines", F.lit(0)).alias("lines"),
     )
 
 
 def land_hours(spark: SparkSession, status: DataFrame, lines: DataFrame, bronze_root: str) -> None:
-    """Write the lines of landed hours, unchanged and in order, under their landing folders."""
-    landed = status.where(F.col("status") == "landed").select("path", "feed", "hour_start")
+    """Write the lines of landed hours, unchanged and in order, under their landing folders.
+
+    An hour without any line gets a blank one, so that it replaces what an
+    earlier run landed: an overwrite leaves folders alone that get no row.
+    """
+    landed = status.where(F.col("status") == "landed").select("path", "feed", "hour_start", "lines")
+    blanks = landed.where(F.col("lines") == 0).withColumns({"line_no": F.lit(1).cast("bigint"), "line": F.lit("")})
     ts = F.col("hour_start")
-    to_land = (lines.join(landed, "path")
+    to_land = (lines.select("path", "line_no", "line").join(landed, "path").unionByName(blanks)
                .select("line", "path", "line_no", "feed",
                        F.year(ts).alias("year"), F.month(ts).alias("month"),
                        F.dayofmonth(ts).alias("day"), F.hour(ts).alias("hour")))

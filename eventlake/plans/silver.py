@@ -12,7 +12,9 @@ merge decide exactly as a full rebuild would: a new better copy replaces the
 old pick, a new better copy that fails the filters removes the id from
 silver, and a worse new copy changes nothing.  Both tables are laid out by
 event date; only dates that held a changed id are rewritten, and new rows
-for other dates are appended.
+for other dates are appended.  Candidates are written last, after silver and all
+that follows from it: a merge that was stopped half-way finds the old ones when
+it is run again, and so repeats the whole change.
 """
 
 from __future__ import annotations
@@ -69,16 +71,18 @@ class SilverTables:
 
 
 def init_silver(spark: SparkSession, bronze: DataFrame, tables: SilverTables,
-                allowed: Iterable[str] = SILVER_TYPES) -> DataFrame:
-    """Full build of silver and its candidates table from ``bronze``."""
+                allowed: Iterable[str] = SILVER_TYPES, on_change=None) -> DataFrame:
+    """Full build of silver and its candidates table from ``bronze``; ``on_change`` as in a merge."""
     quality.check_bronze_gate(bronze)
     best = clean.best_per_id(clean.flatten_events(bronze)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         silver = clean.silver_from_best(best, allowed)
         quality.check_silver_gate(silver, allowed)
+        storage.write_table(silver, tables.silver_path, ["event_date"], sort_by=["id"])
+        if on_change is not None:
+            on_change(best.select("id"), silver.select(*SILVER_COLUMNS))
         storage.write_table(_with_day_key(best), tables.candidates_path, [CANDIDATE_PART],
                             sort_by=["id"])
-        storage.write_table(silver, tables.silver_path, ["event_date"], sort_by=["id"])
     finally:
         best.unpersist()
     return storage.read_back(spark, tables.silver_path).select(*SILVER_COLUMNS)
@@ -90,18 +94,15 @@ def merge_bronze(spark: SparkSession, new_bronze: DataFrame, tables: SilverTable
     """Merge newly landed bronze rows into silver by id; returns silver read back.
 
     ``on_change(ids, rows)``, when given, is called after silver is published
-    with the batch's distinct ids and the silver rows those ids now have
+    with the ids whose pick the batch changed and the silver rows those ids now have
     (ids that left silver have none), so later layers can apply the same
     change.  Replaying the same batch gives the same tables.
     """
     allowed = list(allowed)
     if gate:
         quality.check_bronze_gate(new_bronze)
-    if not storage.path_exists(spark, tables.candidates_path):
-        out = init_silver(spark, new_bronze, tables, allowed)
-        if on_change is not None:
-            on_change(out.select("id"), out)
-        return out
+    if not storage.is_complete(spark, tables.candidates_path):
+        return init_silver(spark, new_bronze, tables, allowed, on_change)
 
     candidates = storage.read_back(spark, tables.candidates_path).select(*CANDIDATE_COLUMNS)
     new_best = clean.best_per_id(clean.flatten_events(new_bronze)).select(*CANDIDATE_COLUMNS)
@@ -116,19 +117,26 @@ def merge_bronze(spark: SparkSession, new_bronze: DataFrame, tables: SilverTable
     # their lineage reads candidate files that this merge replaces, so a
     # recomputation after a lost executor must not go back to those files.
     shared_dir(spark)
-    merged_best = (clean.best_per_id(old_best.unionByName(new_best))
+    # Ids whose pick stays the same are left alone, so re-sent copies rewrite nothing.
+    pick = F.struct(*CANDIDATE_COLUMNS)
+    before = old_best.select(F.col("id").alias("old_id"), pick.alias("old_pick"))
+    merged = clean.best_per_id(old_best.unionByName(new_best)).select(*CANDIDATE_COLUMNS)
+    merged_best = (merged.join(before, F.col("id").eqNullSafe(F.col("old_id")), "left")
+                   .where(~pick.eqNullSafe(F.col("old_pick")))
                    .select(*CANDIDATE_COLUMNS).checkpoint())
     try:
+        if merged_best.isEmpty():
+            return storage.read_back(spark, tables.silver_path).select(*SILVER_COLUMNS)
         new_silver = clean.silver_from_best(merged_best, allowed)
         if gate:
             quality.check_silver_gate(new_silver, allowed)
-        replace_keys(spark, tables.candidates_path, _with_day_key(merged_best),
-                     merged_best.select("id"), "id", CANDIDATE_PART, sort_by=["id"])
         silver = storage.read_back(spark, tables.silver_path).select(*SILVER_COLUMNS)
         replace_keys(spark, tables.silver_path, new_silver, merged_best.select("id"), "id",
                      "event_date", current=silver, sort_by=["id"])
         if on_change is not None:
             on_change(merged_best.select("id"), new_silver)
+        replace_keys(spark, tables.candidates_path, _with_day_key(merged_best),
+                     merged_best.select("id"), "id", CANDIDATE_PART, sort_by=["id"])
     finally:
         merged_best.unpersist()
     return storage.read_back(spark, tables.silver_path).select(*SILVER_COLUMNS)

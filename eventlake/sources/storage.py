@@ -54,6 +54,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a first write of the table at ``path`` was finished, not just begun."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder that the current run created itself."""
     jvm = spark.sparkContext._jvm

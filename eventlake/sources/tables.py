@@ -78,12 +78,17 @@ LANDED_TEXT_SCHEMA = T.StructType([
 ])
 
 
+def read_landed_text(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of landed archive hours as they are, with the parts of their folder."""
+    return spark.read.schema(LANDED_TEXT_SCHEMA).option("lineSep", "\n").text(path)
+
+
 def read_landed_bronze(spark: SparkSession, path: str) -> DataFrame:
     """Landed archive hours (gzip JSON lines under feed=/year=/month=/day=/hour= folders) as bronze.
 
     Read with the explicit bronze schema; ``file_hour`` comes from the landing folders.
     """
-    return parse_landed_lines(spark.read.schema(LANDED_TEXT_SCHEMA).option("lineSep", "\n").text(path))
+    return parse_landed_lines(read_landed_text(spark, path))
 
 
 def parse_landed_lines(lines: DataFrame) -> DataFrame:

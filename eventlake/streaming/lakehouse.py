@@ -76,7 +76,7 @@ def apply_silver_change(spark: SparkSession, gold: GoldTables, ids: DataFrame, r
 
 def _replace_or_create(spark: SparkSession, path: str, rows: DataFrame, keys: DataFrame, key: str,
                        partition_col: str) -> None:
-    if storage.path_exists(spark, path):
+    if storage.is_complete(spark, path):
         replace_keys(spark, path, rows, keys, key, partition_col, sort_by=[key])
     else:
         storage.write_table(rows, path, [partition_col], sort_by=[key])

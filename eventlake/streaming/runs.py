@@ -71,7 +71,7 @@ def run_validation_stream(spark: SparkSession, lines_path: str, out: str, fmt: s
     verdicts = f"{out}/verdicts"
     stream = read_lines_stream(spark, lines_path, fmt, max_files_per_trigger)
     validation.start_validation_stream(spark, stream, verdicts, f"{out}/_checkpoint").awaitTermination()
-    return storage.read_back(spark, verdicts).select(*validation.VERDICT_COLUMNS)
+    return validation.read_verdicts(spark, verdicts)
 
 
 def run_hourly_counts_stream(spark: SparkSession, bronze_path: str, out: str, fmt: str = "parquet",

@@ -3,10 +3,10 @@
 Lines of a file may arrive over several micro-batches.  A streaming
 aggregation keyed by path keeps each file's running counts and its first
 bad line in the state store (checkpointed), and emits, in update mode, the
-files whose verdict changed in the batch; ``foreachBatch`` upserts those
-rows into the verdict table by path.  After all lines are in, the table
-holds exactly one verdict per file, equal to the batch check; a restart
-resumes from the checkpoint, so no line is counted twice or lost.
+files whose verdict changed in the batch; ``foreachBatch`` writes those rows
+to a folder of their own batch.  A batch that is run again replaces only its
+own folder, so a stop at any point loses and repeats no verdict.  Readers take
+each file's latest verdict, and can wait for files to be whole.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.operators.raw import judge_lines
-from eventlake.operators.upsert import delete_insert
 from eventlake.sources import storage
 
 VERDICT_COLUMNS = ("path", "lines", "blank_lines", "valid_lines", "first_bad_line",
@@ -40,17 +39,26 @@ def running_verdicts(lines_stream: DataFrame) -> DataFrame:
 
 def start_validation_stream(spark: SparkSession, lines_stream: DataFrame, verdicts_path: str,
                             checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Judge archive files as their lines arrive; keep one verdict row per path at ``verdicts_path``."""
+    """Judge archive files as their lines arrive; read the results with :func:`read_verdicts`."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        changed = batch.select(*VERDICT_COLUMNS)
-        if storage.path_exists(spark, verdicts_path):
-            current = storage.read_back(spark, verdicts_path)
-            storage.replace_via_staging(spark, delete_insert(current, changed, "path"), verdicts_path)
-        else:
-            storage.write_table(changed, verdicts_path)
+        storage.write_table(batch.select(*VERDICT_COLUMNS), f"{verdicts_path}/batch={epoch_id}")
 
     writer = (running_verdicts(lines_stream).writeStream.outputMode("update")
               .foreachBatch(handle).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def read_verdicts(spark: SparkSession, verdicts_path: str, manifests: DataFrame | None = None) -> DataFrame:
+    """The latest verdict of each file.
+
+    While the stream goes on, ``manifests`` (``path`` and ``line_count``) holds
+    back files of which lines are still to come, so each is judged once.
+    """
+    latest = (storage.read_back(spark, verdicts_path).groupBy("path")
+              .agg(F.max_by(F.struct(*VERDICT_COLUMNS), "batch").alias("last")).select("last.*"))
+    if manifests is None:
+        return latest
+    counts = manifests.select("path", "line_count")
+    return latest.join(counts, "path").where(F.col("lines") >= F.col("line_count")).select(*VERDICT_COLUMNS)

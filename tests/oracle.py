@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("archive_files", "archive_lines", "bronze_events", "warehouse_events",
+TABLES = ("archive_files", "archive_lines", "mirror_lines", "file_manifests", "bronze_events", "warehouse_events",
           "staged_events", "known_actors", "known_repos")
 
 
