@@ -79,7 +79,9 @@ LANDED_TEXT_SCHEMA = T.StructType([
 
 
 def read_landed_text(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of landed archive hours as they are, with the parts of their folder."""
+    """The lines of landed archive hours as they are, with the parts of their folder; none if no hour landed."""
+    if spark.read.text(path).columns == ["value"]:  # no hour folders
+        return spark.createDataFrame([], LANDED_TEXT_SCHEMA)
     return spark.read.schema(LANDED_TEXT_SCHEMA).option("lineSep", "\n").text(path)
 
 
