@@ -7,8 +7,10 @@ one that differs is a variable field.  Words with digits are always variable.  A
 line goes if most of its segments are fixed parts.
 
 Copies of a document share all of their lines, which makes none of them a
-template.  So documents are counted by a signature, their greatest word, which
-copies and slightly changed copies share.  All steps are DataFrame expressions.
+template.  So near copies are grouped first, and a group counts as one document.
+Each line gives at most a few hashes of its word pairs to a text's sketch, however
+long it is, so a long notice below short texts doesn't make them copies.  All
+steps are DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -16,10 +18,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake.llm.simhash_neardup import connect
 from eventlake.session import run_dir
 
 LEADING = 2
 SEGMENTS = 4
+LINE_HASHES = 12  # of a line in the sketch of its text
+TEXT_HASHES = 32
+RUN = 4  # neighbours in two sketches that make their texts near copies
 
 
 def line_words(line: Column) -> Column:
@@ -29,27 +35,53 @@ def line_words(line: Column) -> Column:
 
 
 def segment_keys(words: Column) -> Column:
-    """Hashes that each name a leaf and what stands in one segment of it; lines of few words have one."""
+    """A hash of the whole line, and for lines of enough words one for what stands in each segment of their leaf."""
     n = F.size(words)
     bounds = [LEADING + 1 + F.floor((n - LEADING) * i / SEGMENTS).cast("int") for i in range(SEGMENTS + 1)]
     segments = [F.xxhash64(n, words[0], words[1], F.lit(i), F.slice(words, bounds[i], bounds[i + 1] - bounds[i]))
                 for i in range(SEGMENTS)]
-    return F.when(n >= LEADING + SEGMENTS, F.array(*segments)).otherwise(F.array(F.xxhash64(n, words)))
+    whole = F.xxhash64(n, words)
+    return F.when(n >= LEADING + SEGMENTS, F.array(whole, *segments)).otherwise(F.array(whole))
 
 
 def _text_key(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("a"), F.hash(text).alias("b"), F.length(text).alias("c"))
 
 
-def recurring(keys: DataFrame, least: int) -> DataFrame:
-    """The ``key``s that at least ``least`` different documents hold, by their ``signature``.
+def _line_sketch(line: Column) -> Column:
+    """The smallest hashes of a line's word pairs."""
+    # The words are bound to a lambda variable, or they would be split again for each pair.
+    pairs = F.transform(F.array(F.split(F.trim(line), " ")), lambda words: F.transform(
+        words, lambda word, i: F.xxhash64(word, F.get(words, i + 1))))[0]
+    return F.slice(F.array_sort(F.array_distinct(pairs)), 1, LINE_HASHES)
+
 
-    Large groups of changed copies have some signatures too, but few for their
-    size; those of different documents are many, though not as many as documents.
+def sketch_runs(lines: Column) -> Column:
+    """Hashes of neighbours in the sorted sketch of a text; near copies share some of them.
+
+    A text of one line has none: beside that line, nothing tells it from others.
     """
-    return keys.groupBy("key", "signature").agg(F.count("*").alias("n")).groupBy("key").agg(
-        F.count("*").alias("signatures"), F.sum("n").alias("lines")).where(
-        F.col("signatures") >= F.greatest(F.lit(least), F.least(F.col("lines") / 10, 3 * F.sqrt("lines")))).select("key")
+    full = F.filter(lines, lambda line: F.trim(line) != "")
+    sketch = F.slice(F.array_sort(F.array_distinct(F.flatten(F.transform(full, _line_sketch)))), 1, TEXT_HASHES)
+    runs = F.transform(F.array(F.struct(F.size(full).alias("lines"), sketch.alias("sketch"))), lambda text: F.when(
+        text["lines"] > 1, F.transform(F.sequence(F.lit(1), F.greatest(F.size(text["sketch"]) - RUN + 1, F.lit(1))),
+                                       lambda i: F.xxhash64(F.slice(text["sketch"], i, RUN)))))[0]
+    return F.coalesce(runs, F.array().cast("array<bigint>"))
+
+
+def copy_groups(spark: SparkSession, texts: DataFrame) -> DataFrame:
+    """``text`` and ``document`` for each text that has near copies, from ``text`` and its ``runs``."""
+    held = texts.select("text", F.explode("runs").alias("run"))
+    first = held.groupBy("run").agg(F.min("text").alias("b"), F.max("text").alias("last")).where("b < last")
+    edges = held.join(first, "run").where("text != b").select(F.col("text").alias("a"), "b")
+    return connect(spark, edges).select(F.col("node").alias("text"), F.col("root").alias("document"))
+
+
+def recurring(keys: DataFrame, least: int) -> DataFrame:
+    """The ``key``s that enough different ``document``s hold for the ``words`` they have in common."""
+    return keys.groupBy("key", "document").agg(F.min("words").alias("words")).groupBy("key").agg(
+        F.count("*").alias("documents"), F.min("words").alias("words")).where(
+        F.col("documents") >= least).select("key")
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, text_col: str = "text", least: int = 5) -> DataFrame:
@@ -59,20 +91,29 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, text_col: str = "
     of nothing but templates becomes empty, and a null text stays null.
     """
     text = F.col(text_col)
-    # What is the same for a whole text is computed before its lines become rows.
-    whole = docs.where(text.isNotNull()).select(
-        _text_key(text).alias("text_key"), F.xxhash64(F.array_max(F.split(text, " "))).alias("signature"),
-        F.split(text, "\n").alias("lines"))
-    words = whole.select("text_key", "signature", F.posexplode("lines").alias("place", "line")).where(
-        F.trim("line") != "").select("text_key", "signature", "place", line_words(F.col("line")).alias("words"))
     stored = run_dir(spark, "line-templates")
-    words.select("text_key", "signature", "place", segment_keys(F.col("words")).alias("keys")).write.parquet(stored)
-    parts = spark.read.parquet(stored).select(
-        "text_key", "signature", "place", F.size("keys").alias("of"), F.explode("keys").alias("key"))
-    fixed = recurring(parts.select("key", "signature"), least)
+    whole = docs.where(text.isNotNull()).select(_text_key(text).alias("text_key"), F.split(text, "\n").alias("lines"))
+    whole.select(F.col("text_key.a").alias("text"), sketch_runs(F.col("lines")).alias("runs")).write.parquet(f"{stored}/texts")
+    # Texts of a single line are told apart by nothing else, so they count as one document.
+    alone = F.size(F.filter("lines", lambda line: F.trim(line) != "")) < 2
+    words = whole.select("text_key", F.when(alone, 0).otherwise(F.col("text_key.a")).alias("document"),
+                         F.posexplode("lines").alias("place", "line")).where(
+        F.trim("line") != "").select("text_key", "document", "place", line_words(F.col("line")).alias("words"))
+    words.select("text_key", "document", "place", F.size(F.array_remove("words", "*")).alias("words"),
+                 segment_keys(F.col("words")).alias("keys")).write.parquet(f"{stored}/lines")
+    lines = spark.read.parquet(f"{stored}/lines")
+    groups = copy_groups(spark, spark.read.parquet(f"{stored}/texts")).withColumnRenamed("document", "group")
+    # A segment has the leading words and its share of the others in common.
+    common = F.when(F.col("part") == 0, F.col("words")).otherwise(
+        LEADING + F.floor((F.col("words") - LEADING) / SEGMENTS)).cast("int")
+    held = lines.join(groups, F.col("document") == F.col("text"), "left").select(
+        F.coalesce("group", "document").alias("document"), "words", F.posexplode("keys").alias("part", "key")).select(
+        "key", "document", common.alias("words"))
     # Rows with the same text have the same lines, so a line is counted once for all of them.
-    dropped = parts.join(fixed, "key", "left_semi").groupBy("text_key", "place", "of").agg(
-        F.count_distinct("key").alias("fixed")).where(4 * F.col("fixed") >= 3 * F.col("of")).groupBy("text_key").agg(
+    parts = lines.select("text_key", "place", F.posexplode("keys").alias("part", "key"))
+    found = parts.join(recurring(held, least), "key", "left_semi").groupBy("text_key", "place").agg(
+        F.bit_or(F.expr("shiftleft(1, part)")).alias("parts"))
+    dropped = found.where((F.col("parts") % 2 == 1) | (F.bit_count("parts") >= 3)).groupBy("text_key").agg(
         F.collect_list("place").alias("__places"))
     keep = F.filter(F.split(text, "\n"), lambda line, place: ~F.array_contains("__places", place))
     joined = docs.withColumn("__text_key", _text_key(text)).join(

@@ -199,6 +199,15 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert [rows[i].text for i in (60, 61, 62)] == [None, "", ""] and rows[0].more == 1.5
 
 
+def test_recurring_line_with_the_greatest_word_goes(spark):
+    own = ["\n".join(" ".join(f"{w}{i}x{j}" for w in "abcdefgh") for j in range(2)) for i in range(40)]
+    own = [text.translate(str.maketrans("0123456789", "klmnopqrst")) for text in own]
+    footer = "Copyright © by the Example company"
+    found = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(
+        spark, texts_frame(spark, [f"{text}\n{footer}" for text in own])).collect()}
+    assert found == dict(enumerate(own))
+
+
 def test_page_texts(spark):
     # Made-up pages: one with an article among named surroundings, others whose site shows by repetition only.
     article = ("<body><nav>Menu</nav><div class='cookie-notice'>We use cookies</div><article><h1>Title</h1><p>One &amp; two"
