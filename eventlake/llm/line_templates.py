@@ -77,11 +77,16 @@ def copy_groups(spark: SparkSession, texts: DataFrame) -> DataFrame:
     return connect(spark, edges).select(F.col("node").alias("text"), F.col("root").alias("document"))
 
 
+def documents_needed(words: Column, least: int) -> Column:
+    """How many documents must hold so many words in common: ``least`` for up to three words, two for many."""
+    return F.greatest(F.lit(2), least - F.floor(words / 4))
+
+
 def recurring(keys: DataFrame, least: int) -> DataFrame:
     """The ``key``s that enough different ``document``s hold for the ``words`` they have in common."""
     return keys.groupBy("key", "document").agg(F.min("words").alias("words")).groupBy("key").agg(
         F.count("*").alias("documents"), F.min("words").alias("words")).where(
-        F.col("documents") >= least).select("key")
+        F.col("documents") >= documents_needed(F.col("words"), least)).select("key")
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, text_col: str = "text", least: int = 5) -> DataFrame:

@@ -208,6 +208,17 @@ def test_recurring_line_with_the_greatest_word_goes(spark):
     assert found == dict(enumerate(own))
 
 
+def test_long_lines_recur_from_two_documents(spark):
+    draw = random.Random(11)
+    own = ["\n".join(" ".join("".join(draw.choice("abcdefghij") for _ in range(7)) for _ in range(12)) for _ in range(4))
+           for _ in range(8)]
+    notice = "You may copy and share this text as long as you name the people who wrote it"
+    copies = [own[7], own[7].replace(own[7].split()[20], "changed"), own[7] + " more"]
+    texts = [f"{own[0]}\n{notice}", f"{own[1]}\n{notice}", f"{own[2]}\nThe end", f"{own[3]}\nThe end", *copies]
+    found = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(spark, texts_frame(spark, texts)).collect()}
+    assert found == dict(enumerate([own[0], own[1], *texts[2:]]))
+
+
 def test_page_texts(spark):
     # Made-up pages: one with an article among named surroundings, others whose site shows by repetition only.
     article = ("<body><nav>Menu</nav><div class='cookie-notice'>We use cookies</div><article><h1>Title</h1><p>One &amp; two"
