@@ -166,8 +166,8 @@ class Page:
         return "\n".join(block[0] for block in self.blocks)
 
     def signature(self) -> str:
-        """The longest block: pages that share it are copies."""
-        return max((block[0] for block in self.blocks), key=len, default="")
+        """All blocks: pages are copies if none differs."""
+        return "\n".join(block[0] for block in self.blocks)
 
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -234,6 +234,14 @@ def test_page_texts(spark):
     assert all(found[10 + i] == f"Own text {i} here" and found[40 + i] == "Copied all over" for i in range(12))
 
 
+def test_site_notice_longer_than_the_texts(spark):
+    # Made-up pages.
+    notice = "<div>All rights in these pages belong to their owners, who may change them at any time</div>"
+    pages = [(i, f"https://c.example/{i}", f"{notice}<div><p>Own text {i}</p></div>") for i in range(12)]
+    found = html_text.main_texts(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Own text {i}" for i in range(12)}
+
+
 def test_chats_of_all_layouts_read_back(spark):
     # Made-up chats; some hold the template's own control strings.
     records = ['{"messages": [{"role": "human", "content": "a<turn>\\\\</turn>"}, {"role": "gpt", "content": "<\\\\turn>"}]}',
