@@ -26,6 +26,8 @@ MARKS = frozenset("ad ads advert adverts advertisement advertising banner breadc
                   "consent cookie cookies disqus footer gdpr menu modal nav navbar navigation newsletter notice "
                   "pagination popup promo related respond share sharing sidebar signup social sponsor sponsored "
                   "subscribe toolbar widget".split())
+# Before such a part, these tell of an element's surroundings or settings, as in "has-sidebar".
+ABOUT = frozenset("has no with without hide show layout".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th tr ul ol dl table tbody figcaption".split())
 BLOCKS = PROSE | NO_TEXT | frozenset("html body div section article main header address center details figure fieldset "
@@ -39,9 +41,18 @@ ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def _marked(attributes: str) -> tuple[bool, str]:
-    """Whether an element names itself as no part of an article, and its class and id."""
-    names, marked = [], False
+def _names_mark(value: str) -> bool:
+    """Whether one of the names in a class or id is that of a menu, notice or the like."""
+    for name in value.split():
+        parts = [part.lower() for part in NAME_PART.findall(name)]
+        if any(part in MARKS and not ABOUT.intersection(parts[:i]) for i, part in enumerate(parts)):
+            return True
+    return False
+
+
+def _marked(attributes: str) -> tuple[bool, bool, str]:
+    """Whether an element's role or state, and whether its names, set it apart from an article; its class and id."""
+    names, marked, named = [], False, False
     for key, *values in ATTRIBUTE.findall(attributes):
         value, key = "".join(values), key.lower()
         if key == "role":
@@ -50,19 +61,37 @@ def _marked(attributes: str) -> tuple[bool, str]:
             marked = True
         else:
             names.append(value)
-            marked |= any(part.lower() in MARKS for part in NAME_PART.findall(value))
-    return marked, " ".join(names)
+            named |= _names_mark(value)
+    return marked, named, " ".join(names)
 
 
 class Page:
-    """A page's text blocks, read in one pass, and the hashes of subtrees that may be the site's."""
+    """A page's text blocks, and the hashes of subtrees that may be the site's.
+
+    Elements named like menus or notices are left out.  If that takes away the
+    page's article or main part, the page is read again without dropping what
+    holds it for its names.
+    """
 
     def __init__(self, html: str, templates: frozenset[int] = frozenset()) -> None:
         self.templates = templates
+        self._read(html, 0)
+        if self.hidden:
+            depth = min(self.hidden)
+            if not self.in_article and self.hidden[depth] > self.seen:
+                self._read(html, depth)
+
+    def _read(self, html: str, spared: int) -> None:
+        """Reads the page; of nested elements with marked names, the outer ``spared`` ones are kept."""
+        self.spared = spared
+        self.seen = self.in_article = 0  # characters of text that is kept, and of that in articles
+        self.hidden: dict[int, int] = {}  # characters of articles and main parts in so many elements with marked names
+        self.named = self.barred = 0  # open elements with marked names, and those dropped for other reasons
+        self.holders: list[int] = []  # for each open article or main part, how many of the former are around it
         self.blocks: list[tuple[str, bool, bool]] = []  # text, in an article, in the main part
         self.subtrees: dict[int, int] = {}
         self.words: list[str] = []
-        self.open: list[list] = []  # tag, dropped, first block, hashed parts
+        self.open: list[list] = []  # tag, dropped, first block, hashed parts, marked name
         self.dropped = self.articles = self.mains = 0
         at = 0
         while found := TAG.search(html, at):
@@ -85,8 +114,15 @@ class Page:
         self._flush()
 
     def _text(self, raw: str) -> None:
-        if raw and not self.dropped:
+        if not raw:
+            return
+        if not self.dropped:
             self.words.append(unescape(raw) if "&" in raw else raw)
+            size = len(raw.strip())
+            self.seen += size
+            self.in_article += size if self.articles else 0
+        elif self.holders and not self.barred and self.holders[-1] == self.named and (size := len(raw.strip())):
+            self.hidden[self.named] = self.hidden.get(self.named, 0) + size
 
     def _flush(self) -> None:
         if self.words:
@@ -117,11 +153,18 @@ class Page:
                 if self.open[i][0] in ended:
                     self._pop_to(i)
                     break
-        marked, names = _marked(attributes) if attributes else (False, "")
-        drop = name not in ("html", "body", "main") and (
-            marked or name in NO_TEXT or (name == "header" and not self.articles))
-        self.open.append([name, drop, len(self.blocks), [names]])
+        marked, named, names = _marked(attributes) if attributes else (False, False, "")
+        whole = name in ("html", "body", "main")
+        barred = not whole and (marked or name in NO_TEXT or (name == "header" and not self.articles))
+        # An article within another is a comment or the like if its names say so.
+        named = named and not barred and not whole and (name != "article" or self.articles > 0)
+        self.named += named
+        self.barred += barred
+        drop = barred or (named and self.named > self.spared)
+        self.open.append([name, drop, len(self.blocks), [names], named])
         self.dropped += drop
+        if name in ("article", "main"):
+            self.holders.append(self.named)
         self.articles += name == "article"
         self.mains += name == "main"
 
@@ -141,8 +184,12 @@ class Page:
         import xxhash
 
         self._flush()
-        name, drop, first, parts = self.open.pop()
+        name, drop, first, parts, named = self.open.pop()
         self.dropped -= drop
+        self.named -= named
+        self.barred -= drop and not named
+        if name in ("article", "main"):
+            self.holders.pop()
         self.articles -= name == "article"
         self.mains -= name == "main"
         if len(self.blocks) == first:

@@ -242,6 +242,15 @@ def test_site_notice_longer_than_the_texts(spark):
     assert {r.page_id: r.text for r in found} == {i: f"Own text {i}" for i in range(12)}
 
 
+def test_names_do_not_hide_an_article():
+    # Made-up pages.
+    text, more = "<p>The text itself</p>", "<div class=comments><article class=comment>Nice!</article></div>"
+    for page in (f"<article class='post no-comments'>{text}</article>", f"<div class='content has-sidebar'>{text}</div>",
+                 f"<div class='sidebar wrap'>Top<article>{text}{more}</article>{more}</div>",
+                 f"<div id=banner><main>{text}{more}</main></div>", f"<main>{text}</main><div class=related><article>Other</article></div>"):
+        assert html_text.Page(page).text() == "The text itself", page
+
+
 def test_chats_of_all_layouts_read_back(spark):
     # Made-up chats; some hold the template's own control strings.
     records = ['{"messages": [{"role": "human", "content": "a<turn>\\\\</turn>"}, {"role": "gpt", "content": "<\\\\turn>"}]}',
