@@ -53,7 +53,7 @@ def _line_sketch(line: Column) -> Column:
     # The words are bound to a lambda variable, or they would be split again for each pair.
     pairs = F.transform(F.array(F.split(F.trim(line), " ")), lambda words: F.transform(
         words, lambda word, i: F.xxhash64(word, F.get(words, i + 1))))[0]
-    return F.slice(F.array_sort(F.array_distinct(pairs)), 1, LINE_HASHES)
+    return F.slice(F.sort_array(F.array_distinct(pairs)), 1, LINE_HASHES)
 
 
 def sketch_runs(lines: Column) -> Column:
@@ -62,7 +62,7 @@ def sketch_runs(lines: Column) -> Column:
     A text of one line has none: beside that line, nothing tells it from others.
     """
     full = F.filter(lines, lambda line: F.trim(line) != "")
-    sketch = F.slice(F.array_sort(F.array_distinct(F.flatten(F.transform(full, _line_sketch)))), 1, TEXT_HASHES)
+    sketch = F.slice(F.sort_array(F.array_distinct(F.flatten(F.transform(full, _line_sketch)))), 1, TEXT_HASHES)
     runs = F.transform(F.array(F.struct(F.size(full).alias("lines"), sketch.alias("sketch"))), lambda text: F.when(
         text["lines"] > 1, F.transform(F.sequence(F.lit(1), F.greatest(F.size(text["sketch"]) - RUN + 1, F.lit(1))),
                                        lambda i: F.xxhash64(F.slice(text["sketch"], i, RUN)))))[0]
