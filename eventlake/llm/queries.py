@@ -12,7 +12,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm import byte_bpe, html_text, language_id, line_templates, packing, quality_model, quality_rules, simhash_neardup, topk_search
+from eventlake.llm import (byte_bpe, html_text, language_id, line_templates, packing, quality_model, quality_rules, sharding,
+                           simhash_neardup, token_alignment, topk_search)
 from eventlake.session import run_dir
 from eventlake.sources.tables import read_table
 
@@ -88,3 +89,23 @@ def documents_without_templates(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines whose template recurs across documents."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return line_templates.drop_recurring_lines(spark, docs)
+
+
+def document_shards(spark: SparkSession, root: str, shards: int = 24) -> DataFrame:
+    """Deals all documents into shards whose numbers of rows differ by one at most."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, root, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    return sharding.deal_rows(spark, docs, shards, "doc_id").select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def token_links(spark: SparkSession, root: str) -> DataFrame:
+    """Aligns every document's tokens of two tokenizers and weighs their links by the whole corpus."""
+    first, second = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    aligned = token_alignment.align_documents(
+        read_table(spark, root, "documents").select("doc_id", "text"),
+        lambda: token_alignment.byte_level_side(first), lambda: token_alignment.sentence_piece_side(second))
+    groups = F.when(F.col("token_groups") == "", "").otherwise(F.sha2("token_groups", 256))
+    return token_alignment.weigh_links(spark, aligned.withColumn("groups_sha256", groups).drop("text", "token_groups"))
