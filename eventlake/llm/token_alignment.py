@@ -245,7 +245,7 @@ def align_texts(words: Words, texts: list[str]) -> list[pa.Array]:
             held[at] = words.numbers_of([f" {texts[at]}"])
     words.align_new()
     held = [part if words.known[part].all() else [] for part in held]
-    counts = np.array([len(part) for part in held])
+    counts = np.array([len(part) for part in held], np.int64)
     flat = np.fromiter(chain.from_iterable(held), np.int64, counts.sum())
     last = np.cumsum(counts)
     totals = np.diff(np.append(np.zeros((1, 4), np.int64), np.cumsum(words.totals[flat], 0), 0)[last], axis=0,

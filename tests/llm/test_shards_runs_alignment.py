@@ -160,7 +160,8 @@ def plain_groups(folder: Path, texts: list[str | None]) -> list[list[tuple[list[
 
 
 @pytest.mark.parametrize("common", [1_000_000, 40, 0])
-def test_alignment_equals_a_walk_over_the_bytes(spark, folder, common):
+def test_alignment_equals_a_walk_over_the_bytes(spark, folder, monkeypatch, common):
+    monkeypatch.setattr(token_alignment, "BLOCK", 1)  # the last text ends a block
     texts = ODD_TEXTS + random_texts(200)
     first, second = (folder / "byte_bpe_50k.json").read_bytes(), (folder / "piece_bpe_32k.model").read_bytes()
     docs = spark.createDataFrame([(i, t, "mine") for i, t in enumerate(texts)], "doc_id int, text string, N_Links string")
