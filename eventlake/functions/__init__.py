@@ -1,35 +1 @@
 """Column expressions used across the cleaning, model and report code."""
-
-from eventlake.functions.categories import (
-    categorise_event,
-    in_accepted_types,
-    in_list,
-    in_silver_types,
-)
-from eventlake.functions.text import digit_shape, feed_of_path, normalise_name
-from eventlake.functions.timeparse import (
-    day_cutoff,
-    event_day,
-    event_hour,
-    file_hour_start,
-    hour_cutoff,
-    parse_event_time,
-    ts_literal,
-)
-
-__all__ = [
-    "categorise_event",
-    "day_cutoff",
-    "digit_shape",
-    "event_day",
-    "event_hour",
-    "feed_of_path",
-    "file_hour_start",
-    "hour_cutoff",
-    "in_accepted_types",
-    "in_list",
-    "in_silver_types",
-    "normalise_name",
-    "parse_event_time",
-    "ts_literal",
-]

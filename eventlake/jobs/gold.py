@@ -142,6 +142,15 @@ def gold_incremental_run(spark: SparkSession, root: str) -> DataFrame:
                                      batch_path=f"{tables.root}/inserted")
 
 
+def gold_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Gold as the hourly runs left it, put right from the whole warehouse source; returns the fact."""
+    prepare(spark)
+    tables = gold_plan.GoldTables(workdir(spark, "gold-repair"))
+    gold_plan.seed_gold(spark, tables, _staged(spark, root), table(spark, root, "known_actors"),
+                        table(spark, root, "known_repos"), fact_view(spark, root))
+    return gold_plan.repair(spark, _source(spark, root), tables)
+
+
 def hourly_catchup_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Six hourly gold runs replayed in order; returns the final fact."""
     prepare(spark)
@@ -224,6 +233,17 @@ WITH {sqlparts.STAGED_FACT_CTES}
 SELECT event_id, actor_login, event_type, event_category, repo_name, created_at_ts, event_day, event_hour
 FROM fact"""
 
+REPAIRED_FACT_SQL = f"""
+WITH {sqlparts.SOURCE_CTE}, {sqlparts.STAGED_CTE}, repaired AS (
+  SELECT * FROM staged WHERE event_id NOT IN (SELECT id FROM src)
+  UNION ALL
+  SELECT id, type, actor_login, repo_name, created_at_ts, CAST(created_at_ts AS DATE), date_trunc('hour', created_at_ts)
+  FROM src
+)
+SELECT event_id, actor_login, event_type, {sqlparts.CATEGORY_OF_EVENT_TYPE} AS event_category, repo_name, created_at_ts,
+       event_day, event_hour
+FROM repaired"""
+
 GOLD_FACT_SQL = f"WITH {sqlparts.GOLD_FACT_CTES} SELECT * FROM fact"
 
 INSERTED_FACT_ROWS_SQL = f"""

@@ -60,20 +60,9 @@ def day_lookback(df: DataFrame, as_of: str | dt.datetime | None, day_col: str =
 
 
 def staging_batch(source: DataFrame, as_of: str | dt.datetime | None) -> DataFrame:
-    """The staging rows a run at ``as_of`` upserts."""
-    return staging_projection(hour_lookback(source, as_of))
-
-
-def stg_events(staging: DataFrame | None, source: DataFrame,
-               as_of: str | dt.datetime | None) -> DataFrame:
-    """Staging refresh: delete-then-insert the look-back batch by event_id.
-
-    With no staging yet the whole source loads.
-    """
-    if staging is None:
-        return staging_projection(source)
-    batch = staging_batch(source, as_of)
-    return delete_insert(staging.select(*STAGING_COLUMNS), batch, "event_id")
+    """The staging rows a run at ``as_of`` upserts; of a source laid out by event day only recent days are read."""
+    day_col = "event_day" if "event_day" in source.columns else None
+    return staging_projection(hour_lookback(source, as_of, day_col=day_col))
 
 
 def key_dimension(staging: DataFrame, existing: DataFrame | None, column: str,

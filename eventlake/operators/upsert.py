@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -44,6 +45,14 @@ def holding_values(target: DataFrame, keys: DataFrame, key: str, partition_col:
     return [r[0] for r in held.collect()]
 
 
+def changed_keys(current: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The distinct keys whose rows differ between two frames of the same columns, repeats counted."""
+    columns = wanted.columns
+    both = (wanted.withColumn("surplus", F.lit(1))
+            .unionByName(current.select(*columns).withColumn("surplus", F.lit(-1))))
+    return both.groupBy(*columns).agg(F.sum("surplus").alias("surplus")).where("surplus <> 0").select(key).distinct()
+
+
 def _in_values(col: str, values: list):
     cond = F.col(col).isin([v for v in values if v is not None])
     if any(v is None for v in values):
@@ -53,18 +62,21 @@ def _in_values(col: str, values: list):
 
 def replace_keys(spark: SparkSession, path: str, rows: DataFrame, keys: DataFrame, key: str,
                  partition_col: str, sort_by: list[str] | None = None,
-                 current: DataFrame | None = None) -> None:
+                 schema: StructType | None = None) -> None:
     """In the partitioned table at ``path``, delete every row whose key is in ``keys``, then insert ``rows``.
 
     Only partitions that held a deleted key are rewritten: their surviving
     rows and their new rows are staged elsewhere, then published, and one
     left without rows is removed.  New rows of every other partition are
     appended as new files, so a batch of fresh keys costs a write of the
-    batch, not a rewrite of its days.  Replaying the same call is safe: its
-    keys are then held, so their partitions are rewritten to the same rows.
-    Rows being replaced must have a non-null partition value.
+    batch, not a rewrite of its days.  Replaying the same call is safe, also
+    after a stop half-way: what an earlier call had staged is published first,
+    and keys that it inserted are then held, so their partitions are rewritten
+    to the same rows.  Rows being replaced must have a non-null partition value.
+    A table that may have no rows yet needs its ``schema``.
     """
-    current = storage.read_back(spark, path) if current is None else current
+    storage.finish_publishing(spark, path)
+    current = storage.read_back(spark, path, schema)
     rows = rows.select(*current.columns)
     keys = keys.select(key).where(F.col(key).isNotNull()).distinct()
     held = holding_values(current, keys, key, partition_col)
@@ -92,8 +104,11 @@ def partitioned_upsert(spark: SparkSession, target_path: str, batch: DataFrame,
     empty batch changes nothing.  Returns the table read back from storage.
     A table that may have no rows yet needs its ``schema``.
     """
-    target = storage.read_back(spark, target_path, schema)
-    batch = batch.select(*target.columns)
-    replace_keys(spark, target_path, batch, batch.select(key), key, partition_col,
-                 sort_by=[key], current=target)
-    return storage.read_back(spark, target_path, target.schema)
+    storage.finish_publishing(spark, target_path)
+    schema = storage.read_back(spark, target_path, schema).schema
+    batch = batch.select(*schema.names).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        replace_keys(spark, target_path, batch, batch.select(key), key, partition_col, sort_by=[key], schema=schema)
+    finally:
+        batch.unpersist()
+    return storage.read_back(spark, target_path, schema)

@@ -104,6 +104,7 @@ def merge_bronze(spark: SparkSession, new_bronze: DataFrame, tables: SilverTable
     if not storage.is_complete(spark, tables.candidates_path):
         return init_silver(spark, new_bronze, tables, allowed, on_change)
 
+    storage.finish_publishing(spark, tables.candidates_path)
     candidates = storage.read_back(spark, tables.candidates_path).select(*CANDIDATE_COLUMNS)
     new_best = clean.best_per_id(clean.flatten_events(new_bronze)).select(*CANDIDATE_COLUMNS)
     batch_ids = new_best.select("id")
@@ -130,9 +131,8 @@ def merge_bronze(spark: SparkSession, new_bronze: DataFrame, tables: SilverTable
         new_silver = clean.silver_from_best(merged_best, allowed)
         if gate:
             quality.check_silver_gate(new_silver, allowed)
-        silver = storage.read_back(spark, tables.silver_path).select(*SILVER_COLUMNS)
         replace_keys(spark, tables.silver_path, new_silver, merged_best.select("id"), "id",
-                     "event_date", current=silver, sort_by=["id"])
+                     "event_date", sort_by=["id"])
         if on_change is not None:
             on_change(merged_best.select("id"), new_silver)
         replace_keys(spark, tables.candidates_path, _with_day_key(merged_best),

@@ -9,16 +9,22 @@ written to a staging folder made by this run, then published from there:
   partitions that receive rows are rewritten, and partitions that must end
   empty are overwritten with no rows through a static ``INSERT OVERWRITE``.
 
-One writer per table is assumed; publishing is not atomic.
+A run can be stopped at any point.  A table whose first write was not finished
+counts as absent (:func:`is_complete`).  Publishing partitions is not atomic, so
+the staged copy ends with the list of the partitions it replaces; once that
+list is whole, the next writer publishes the copy again before it reads the
+table (:func:`finish_publishing`).  One writer per table is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
@@ -60,16 +66,19 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder that the current run created itself."""
+    """Delete a folder that the current run created itself."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.delete(hpath, True)
 
 
+_STAGED = ".__staged-"
+
+
 def staging_path(target: str) -> str:
     """A fresh sibling folder of ``target`` for this run's staged rows."""
-    return f"{target.rstrip('/')}.__staged-{uuid.uuid4().hex[:12]}"
+    return f"{target.rstrip('/')}{_STAGED}{uuid.uuid4().hex[:12]}"
 
 
 def replace_via_staging(spark: SparkSession, df: DataFrame, target: str,
@@ -110,7 +119,7 @@ def append_new_keys(spark: SparkSession, path: str, values: DataFrame, key: str)
     Only new keys are written, as new files; replaying the same values adds
     nothing, because the keys are then already present.
     """
-    if not path_exists(spark, path):
+    if not is_complete(spark, path):
         write_table(values, path)
         return
     current = read_back(spark, path)
@@ -118,18 +127,6 @@ def append_new_keys(spark: SparkSession, path: str, values: DataFrame, key: str)
     new.write.mode("append").parquet(path)
 
 
-def _sql_literal(value) -> str:
-    if value is None:
-        raise ValueError("a partition value cannot be null")
-    if isinstance(value, dt.datetime):
-        return f"TIMESTAMP'{value.isoformat(sep=' ')}'"
-    if isinstance(value, dt.date):
-        return f"DATE'{value.isoformat()}'"
-    if isinstance(value, (int, float)):
-        return repr(value)
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def publish_partitions(spark: SparkSession, merged: DataFrame, target: str, partition_col: str,
                        touched: Iterable, sort_by: Sequence[str] | None = None) -> None:
     """Replace the ``touched`` partitions of ``target`` with ``merged``.
@@ -137,34 +134,64 @@ def publish_partitions(spark: SparkSession, merged: DataFrame, target: str, part
     ``merged`` must hold every row the touched partitions should keep and
     nothing else.  It is written to a staging folder first.  Touched
     partitions that receive no rows are emptied and removed; all other
-    partitions keep their files.
+    partitions keep their files.  No touched partition value may be null.
     """
-    touched = set(touched)
-    schema = merged.schema
+    finish_publishing(spark, target)
     staged = staging_path(target)
     write_table(merged, staged, [partition_col], sort_by=sort_by)
-    staged_df = read_back(spark, staged, schema)
-    filled = {v for v in touched if v is not None
-              and path_exists(spark, f"{staged}/{partition_col}={_folder_value(spark, v)}")}
-    if any(v is None for v in touched):
-        filled.add(None)
+    table = (merged.schema.json(), partition_col, list(sort_by or []))
+    replaced = [(_folder_value(spark, value), *table) for value in set(touched)]
+    if replaced:
+        spark.createDataFrame(replaced, _REPLACED_DDL).coalesce(1).write.parquet(f"{staged}/{_REPLACED}")
+        _publish(spark, staged, target)
+        # Without its list a half-removed copy can't be taken for a whole one.
+        remove_own_folder(spark, f"{staged}/{_REPLACED}/_SUCCESS")
+    remove_own_folder(spark, staged)
+
+
+# The partitions that a staged copy replaces; hidden from readers of the copy.
+_REPLACED = "_replaced"
+_REPLACED_DDL = "folder string, schema string, partition_col string, sort_by array<string>"
+
+
+def finish_publishing(spark: SparkSession, target: str) -> None:
+    """Publish again what a stopped run had staged whole for ``target``, before the table is read.
+
+    The stopped run's folder is marked as done and left for the storage's owner to delete.
+    """
+    jvm = spark.sparkContext._jvm
+    table = jvm.org.apache.hadoop.fs.Path(target)
+    fs = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    beside = fs.listStatus(table.getParent()) if fs.exists(table.getParent()) else []
+    for staged in (found.getPath().toString() for found in beside
+                   if found.getPath().getName().startswith(f"{table.getName()}{_STAGED}")):
+        if is_complete(spark, f"{staged}/{_REPLACED}") and not path_exists(spark, f"{staged}/_published"):
+            _publish(spark, staged, target)
+            fs.create(jvm.org.apache.hadoop.fs.Path(f"{staged}/_published")).close()
+
+
+def _publish(spark: SparkSession, staged: str, target: str) -> None:
+    """Put the staged partitions in place of the target's; doing it again gives the same table."""
+    replaced = spark.read.parquet(f"{staged}/{_REPLACED}").collect()
+    schema, partition_col = StructType.fromJson(json.loads(replaced[0].schema)), replaced[0].partition_col
+    filled = {row.folder for row in replaced if path_exists(spark, f"{staged}/{partition_col}={row.folder}")}
     if filled:
         # The staged files are already grouped by partition, so they are copied
         # into place without another shuffle (a local sort keeps file order).
-        if sort_by:
-            staged_df = staged_df.sortWithinPartitions(partition_col, *sort_by)
-        (staged_df.write.mode("overwrite")
+        rows = read_back(spark, staged, schema)
+        if replaced[0].sort_by:
+            rows = rows.sortWithinPartitions(partition_col, *replaced[0].sort_by)
+        (rows.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(target))
-    emptied = sorted(v for v in touched - filled if v is not None)
+    emptied = sorted(row.folder for row in replaced if row.folder not in filled)
     if emptied and path_exists(spark, target):
         _empty_partitions(spark, target, schema, partition_col, emptied)
-    remove_own_folder(spark, staged)
 
 
 def _empty_partitions(spark: SparkSession, target: str, schema, partition_col: str,
                       values: Sequence) -> None:
-    """Overwrite partitions with no rows, which removes them, via a temporary external table."""
+    """Overwrite partitions, given by folder name, with no rows, which removes them, via a temporary external table."""
     name = f"eventlake_publish_{uuid.uuid4().hex[:12]}"
     data_cols = [f for f in schema.fields if f.name != partition_col]
     part = schema[partition_col]
@@ -175,8 +202,10 @@ def _empty_partitions(spark: SparkSession, target: str, schema, partition_col: s
     try:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
+        utils = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
         for value in values:
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_col}` = "
-                      f"{_sql_literal(value)}) SELECT {nulls} WHERE false")
+            text = utils.unescapePathName(value).replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_col}` = '{text}') "
+                      f"SELECT {nulls} WHERE false")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")

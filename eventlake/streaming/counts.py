@@ -75,16 +75,16 @@ def add_keys(spark: SparkSession, tables: CountTables, keys: DataFrame) -> None:
     days = [r[0] for r in keys.select("event_day").distinct().collect()]
     if not days:
         return
-    if storage.path_exists(spark, tables.keys):
+    if storage.is_complete(spark, tables.keys):
         existing = storage.read_back(spark, tables.keys).where(F.col("event_day").isin(days))
         new = keys.join(existing.select(*KEY_COLUMNS), list(KEY_COLUMNS), "left_anti")
         new.select(*KEY_COLUMNS).write.mode("append").partitionBy("event_day").parquet(tables.keys)
     else:
-        keys.select(*KEY_COLUMNS).write.partitionBy("event_day").parquet(tables.keys)
+        storage.write_table(keys.select(*KEY_COLUMNS), tables.keys, ["event_day"])
     touched = storage.read_back(spark, tables.keys).where(F.col("event_day").isin(days))
     counts = (touched.groupBy("event_day", "event_hour", "event_category")
               .agg(F.count(F.lit(1)).alias("events")))
-    if storage.path_exists(spark, tables.counts):
+    if storage.is_complete(spark, tables.counts):
         storage.publish_partitions(spark, counts, tables.counts, "event_day", days)
     else:
         storage.write_table(counts, tables.counts, ["event_day"])
