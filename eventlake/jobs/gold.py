@@ -244,6 +244,16 @@ SELECT event_id, actor_login, event_type, {sqlparts.CATEGORY_OF_EVENT_TYPE} AS e
        event_day, event_hour
 FROM repaired"""
 
+SILVER_FACT_SQL = f"""
+WITH {sqlparts.SILVER_CTES}, staged AS (
+  SELECT id AS event_id, actor_login, type AS event_type, repo_name, created_at_ts, event_date AS event_day,
+         date_trunc('hour', created_at_ts) AS event_hour
+  FROM silver
+)
+SELECT event_id, actor_login, event_type, {sqlparts.CATEGORY_OF_EVENT_TYPE} AS event_category, repo_name, created_at_ts,
+       event_day, event_hour
+FROM staged"""
+
 GOLD_FACT_SQL = f"WITH {sqlparts.GOLD_FACT_CTES} SELECT * FROM fact"
 
 INSERTED_FACT_ROWS_SQL = f"""
@@ -259,11 +269,7 @@ new_staging AS (
   UNION SELECT repo_name FROM new_staging WHERE event_day >= {AS_OF_DAY_CUTOFF} AND repo_name IS NOT NULL
 )
 SELECT s.event_id, a.actor_login, s.event_type,
-       CASE WHEN s.event_type IS NULL THEN NULL ELSE
-         CASE WHEN s.event_type IN ('PushEvent', 'CreateEvent', 'ReleaseEvent') THEN 'Code'
-              WHEN s.event_type IN ('PullRequestEvent', 'PullRequestReviewCommentEvent') THEN 'PR'
-              WHEN s.event_type IN ('IssuesEvent', 'IssueCommentEvent') THEN 'Issue'
-              ELSE 'Other' END END AS event_category,
+       CASE WHEN s.event_type IS NOT NULL THEN {sqlparts.CATEGORY_OF_EVENT_TYPE} END AS event_category,
        r.repo_name, s.created_at_ts, s.event_day, s.event_hour
 FROM new_staging s
 LEFT JOIN actors a ON s.actor_login = a.actor_login

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlake.jobs.common import bronze, prepare, silver_view, table, workdir
-from eventlake.operators import audit, feeds, raw, volume
+from eventlake.operators import audit, feeds, raw, rawschema, volume
 from eventlake.plans import ingest
+from eventlake.session import case_sensitive
 from eventlake.sources import storage
 
 
@@ -115,6 +117,29 @@ def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
                                   silver_view(spark, root))
 
 
+def archive_line_trace(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw line's fate on its way to silver, with the line whose copy of the event was kept."""
+    prepare(spark)
+    path = f"{workdir(spark, 'line-trace')}/events"
+    events = raw.event_fields(raw.judge_lines(_lines(spark, root)), "path", "line_no", "blank", "valid", "reason")
+    storage.write_table(events, path)  # without the lines' texts
+    events = storage.read_back(spark, path)
+    landed = ingest.judged_hour_status(_files(spark, root), events).where("status = 'landed'")
+    return audit.line_trace(events, landed)
+
+
+def infer_bronze_schema(spark: SparkSession, root: str) -> DataFrame:
+    """The fields of valid lines with their types; bronze is also read and written under this schema."""
+    prepare(spark)
+    lines = raw.judge_lines(_lines(spark, root)).where("valid")
+    fields = rawschema.infer_fields(lines.select("value"))
+    if schema := rawschema.struct_of(fields):
+        typed = lines.select("path", "line_no", F.from_json("line", schema).alias("event"))
+        with case_sensitive(spark):
+            storage.write_table(typed, f"{workdir(spark, 'typed-bronze')}/events")
+    return fields.select("field_path", "json_type", "line_count")
+
+
 # Reference SQL (DuckDB) stating what the jobs above return where JSON parsing is not involved.
 ARCHIVE_FILE_CONSISTENCY_SQL = """
 WITH per_path AS (

@@ -82,11 +82,7 @@ GOLD_FACT_CTES = f"""{SOURCE_CTE}, stg AS (
 # The fact over staged_events and the known dimensions.
 STAGED_FACT_CTES = f"""{STAGED_CTE}, fact AS (
   SELECT s.event_id, a.actor_login, s.event_type,
-         CASE WHEN s.event_type IS NULL THEN NULL ELSE
-           CASE WHEN s.event_type IN ('PushEvent', 'CreateEvent', 'ReleaseEvent') THEN 'Code'
-                WHEN s.event_type IN ('PullRequestEvent', 'PullRequestReviewCommentEvent') THEN 'PR'
-                WHEN s.event_type IN ('IssuesEvent', 'IssueCommentEvent') THEN 'Issue'
-                ELSE 'Other' END END AS event_category,
+         CASE WHEN s.event_type IS NOT NULL THEN {CATEGORY_OF_EVENT_TYPE} END AS event_category,
          r.repo_name, s.created_at_ts, s.event_day, s.event_hour,
          s.actor_login AS staged_login, s.repo_name AS staged_repo
   FROM staged s

@@ -6,7 +6,7 @@ shuffle) over columns the report needs; none collects rows to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.config import ACCEPTED_TYPES, SILVER_COLUMNS, SILVER_TYPES
@@ -27,6 +27,37 @@ def time_text_audit(bronze: DataFrame) -> DataFrame:
                  F.min("created_at").alias("example")))
 
 
+def fate_of_pick(allowed=SILVER_TYPES) -> Column:
+    """'kept', or the first reason why the cleaning drops an id's picked row."""
+    return (F.when(F.col("id").isNull() | F.col("type").isNull() | F.col("actor_login").isNull()
+                   | F.col("repo_name").isNull(), F.lit("null_field"))
+             .when(F.col("created_at_ts").isNull(), F.lit("bad_time"))
+             .when(~F.col("type").isin(list(allowed)), F.lit("type_filtered"))
+             .otherwise(F.lit("kept")))
+
+
+def line_trace(events: DataFrame, landed: DataFrame) -> DataFrame:
+    """The fate of every archive line, and the line whose copy of its event was picked.
+
+    ``events`` holds each line's place, ``blank``, ``valid`` and event fields;
+    ``landed`` the paths of landed files.  The pick is that of the cleaning; it
+    carries the line's place along, which also decides between equal copies.
+    """
+    lines = events.join(landed.select("path", F.lit(True).alias("landed")), "path", "left")
+    used = F.col("valid") & F.col("landed")
+    flat = lines.where(used).select(
+        "id", "type", "actor_login", "repo_name", parse_event_time("created_at").alias("created_at_ts"),
+        "path", "line_no").withColumn("event_date", event_day("created_at_ts"))
+    picked = clean.best_per_id(flat, carry=["path", "line_no"]).select(
+        F.col("id").alias("picked_id"), F.col("path").alias("kept_path"), F.col("line_no").alias("kept_line_no"),
+        fate_of_pick().alias("picked_fate"))
+    is_pick = (F.col("path") == F.col("kept_path")) & (F.col("line_no") == F.col("kept_line_no"))
+    fate = (F.when(F.col("blank"), "blank").when(~F.col("valid"), "bad").when(F.col("landed").isNull(), "not_landed")
+             .when(is_pick, F.col("picked_fate")).otherwise("duplicate"))
+    return (lines.join(picked, used & (F.col("id") == F.col("picked_id")), "left")
+            .select("path", "line_no", "id", fate.alias("fate"), "kept_path", "kept_line_no"))
+
+
 def silver_drop_reasons(bronze: DataFrame, allowed=SILVER_TYPES) -> DataFrame:
     """Every bronze row accounted for: kept in silver, or the first reason it was dropped.
 
@@ -42,11 +73,7 @@ def silver_drop_reasons(bronze: DataFrame, allowed=SILVER_TYPES) -> DataFrame:
     for c in SILVER_COLUMNS:
         if c != "id":
             is_pick = is_pick & F.col(c).eqNullSafe(F.col(f"p_{c}"))
-    verdict = (F.when(F.col("id").isNull() | F.col("type").isNull() | F.col("actor_login").isNull()
-                      | F.col("repo_name").isNull(), F.lit("null_field"))
-                .when(F.col("created_at_ts").isNull(), F.lit("bad_time"))
-                .when(~F.col("type").isin(list(allowed)), F.lit("type_filtered"))
-                .otherwise(F.lit("kept")))
+    verdict = fate_of_pick(allowed)
     parts = F.array(
         F.struct(F.lit("duplicate").alias("reason"),
                  (F.col("copies") - F.when(is_pick, 1).otherwise(0)).alias("n")),

@@ -53,10 +53,14 @@ def parse_event_json(lines: DataFrame) -> DataFrame:
     Fields are null for bad lines; ids are taken only when they are JSON
     integers, strings only when they are JSON strings.
     """
-    j = judge_lines(lines).where(~F.col("blank"))
+    return event_fields(judge_lines(lines).where(~F.col("blank")), "path", "line_no", "valid", "reason")
+
+
+def event_fields(judged: DataFrame, *kept: str) -> DataFrame:
+    """The ``kept`` columns of judged lines and the raw event fields, which are null for all but valid lines."""
     v = F.when(F.col("valid"), F.col("value"))
-    return j.select(
-        "path", "line_no", "valid", "reason",
+    return judged.select(
+        *kept,
         rawjson.string_at(v, "$.id").alias("id"),
         rawjson.string_at(v, "$.type").alias("type"),
         rawjson.integer_at(v, "$.actor.id").alias("actor_id"),

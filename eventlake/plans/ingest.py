@@ -26,9 +26,14 @@ LANDING_PARTITIONS = ("feed", "year", "month", "day", "hour")
 def hour_status(files: DataFrame, lines: DataFrame, start: str | dt.datetime = SPAN_START,
                 end: str | dt.datetime = SPAN_END) -> DataFrame:
     """Status, event count, first bad line and bronze path of every expected feed hour."""
-    grid = hour_manifest(files, start, end)
-    expected = lines.join(grid.select("path"), "path", "left_semi")
-    verdicts = file_verdicts(judge_lines(expected))
+    expected = lines.join(hour_manifest(files, start, end).select("path"), "path", "left_semi")
+    return judged_hour_status(files, judge_lines(expected), start, end)
+
+
+def judged_hour_status(files: DataFrame, judged: DataFrame, start: str | dt.datetime = SPAN_START,
+                       end: str | dt.datetime = SPAN_END) -> DataFrame:
+    """As :func:`hour_status`, from lines that have been judged already."""
+    grid, verdicts = hour_manifest(files, start, end), file_verdicts(judged)
     listing = files.select("path", F.lit(True).alias("listed"))
     joined = (grid
               .join(listing, "path", "left")

@@ -139,19 +139,27 @@ def publish_partitions(spark: SparkSession, merged: DataFrame, target: str, part
     finish_publishing(spark, target)
     staged = staging_path(target)
     write_table(merged, staged, [partition_col], sort_by=sort_by)
-    table = (merged.schema.json(), partition_col, list(sort_by or []))
-    replaced = [(_folder_value(spark, value), *table) for value in set(touched)]
-    if replaced:
-        spark.createDataFrame(replaced, _REPLACED_DDL).coalesce(1).write.parquet(f"{staged}/{_REPLACED}")
-        _publish(spark, staged, target)
-        # Without its list a half-removed copy can't be taken for a whole one.
-        remove_own_folder(spark, f"{staged}/{_REPLACED}/_SUCCESS")
+    replaced = {"schema": merged.schema.jsonValue(), "partition_col": partition_col, "sort_by": list(sort_by or []),
+                "folders": sorted(_folder_value(spark, value) for value in set(touched))}
+    _write_file(spark, f"{staged}/{_REPLACED}", json.dumps(replaced))
+    _publish(spark, staged, target, replaced)
+    # Without its list a half-removed copy can't be taken for a whole one.
+    remove_own_folder(spark, f"{staged}/{_REPLACED}")
     remove_own_folder(spark, staged)
 
 
-# The partitions that a staged copy replaces; hidden from readers of the copy.
-_REPLACED = "_replaced"
-_REPLACED_DDL = "folder string, schema string, partition_col string, sort_by array<string>"
+_REPLACED = "_replaced.json"  # in a staged copy, hidden from its readers: what it replaces
+
+
+def _write_file(spark: SparkSession, path: str, text: str) -> None:
+    """A small file that is either whole or not there."""
+    jvm = spark.sparkContext._jvm
+    part, whole = jvm.org.apache.hadoop.fs.Path(f"{path}.part"), jvm.org.apache.hadoop.fs.Path(path)
+    fs = whole.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(part)
+    out.write(bytearray(text.encode()))
+    out.close()
+    fs.rename(part, whole)
 
 
 def finish_publishing(spark: SparkSession, target: str) -> None:
@@ -165,26 +173,27 @@ def finish_publishing(spark: SparkSession, target: str) -> None:
     beside = fs.listStatus(table.getParent()) if fs.exists(table.getParent()) else []
     for staged in (found.getPath().toString() for found in beside
                    if found.getPath().getName().startswith(f"{table.getName()}{_STAGED}")):
-        if is_complete(spark, f"{staged}/{_REPLACED}") and not path_exists(spark, f"{staged}/_published"):
-            _publish(spark, staged, target)
-            fs.create(jvm.org.apache.hadoop.fs.Path(f"{staged}/_published")).close()
+        if path_exists(spark, f"{staged}/{_REPLACED}") and not path_exists(spark, f"{staged}/_published"):
+            content = fs.open(jvm.org.apache.hadoop.fs.Path(f"{staged}/{_REPLACED}"))
+            _publish(spark, staged, target, json.loads(jvm.org.apache.commons.io.IOUtils.toString(content, "UTF-8")))
+            content.close()
+            _write_file(spark, f"{staged}/_published", "")
 
 
-def _publish(spark: SparkSession, staged: str, target: str) -> None:
+def _publish(spark: SparkSession, staged: str, target: str, replaced: dict) -> None:
     """Put the staged partitions in place of the target's; doing it again gives the same table."""
-    replaced = spark.read.parquet(f"{staged}/{_REPLACED}").collect()
-    schema, partition_col = StructType.fromJson(json.loads(replaced[0].schema)), replaced[0].partition_col
-    filled = {row.folder for row in replaced if path_exists(spark, f"{staged}/{partition_col}={row.folder}")}
+    schema, partition_col = StructType.fromJson(replaced["schema"]), replaced["partition_col"]
+    filled = {folder for folder in replaced["folders"] if path_exists(spark, f"{staged}/{partition_col}={folder}")}
     if filled:
         # The staged files are already grouped by partition, so they are copied
         # into place without another shuffle (a local sort keeps file order).
         rows = read_back(spark, staged, schema)
-        if replaced[0].sort_by:
-            rows = rows.sortWithinPartitions(partition_col, *replaced[0].sort_by)
+        if replaced["sort_by"]:
+            rows = rows.sortWithinPartitions(partition_col, *replaced["sort_by"])
         (rows.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(target))
-    emptied = sorted(row.folder for row in replaced if row.folder not in filled)
+    emptied = [folder for folder in replaced["folders"] if folder not in filled]
     if emptied and path_exists(spark, target):
         _empty_partitions(spark, target, schema, partition_col, emptied)
 

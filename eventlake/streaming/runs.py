@@ -64,14 +64,14 @@ def run_gold_stream(spark: SparkSession, bronze_path: str, out: str, fmt: str =
     return lakehouse.read_fact(spark, gold)
 
 
-def run_validation_stream(spark: SparkSession, lines_path: str, out: str, fmt: str = "parquet",
+def run_validation_stream(spark: SparkSession, lines_path: str, manifests: DataFrame, out: str, fmt: str = "parquet",
                           max_files_per_trigger: int | None = 4) -> DataFrame:
-    """One verdict per archive file from raw lines arriving under ``lines_path``."""
+    """One verdict per archive file from raw lines arriving under ``lines_path``, all of which are judged at the end."""
     _prepare(spark)
     verdicts = f"{out}/verdicts"
     stream = read_lines_stream(spark, lines_path, fmt, max_files_per_trigger)
-    validation.start_validation_stream(spark, stream, verdicts, f"{out}/_checkpoint").awaitTermination()
-    return validation.read_verdicts(spark, verdicts)
+    validation.start_validation_stream(spark, stream, manifests, verdicts, f"{out}/_checkpoint").awaitTermination()
+    return validation.read_verdicts(spark, verdicts, ended=True)
 
 
 def run_hourly_counts_stream(spark: SparkSession, bronze_path: str, out: str, fmt: str = "parquet",

@@ -3,10 +3,12 @@
 Lines of a file may arrive over several micro-batches.  A streaming
 aggregation keyed by path keeps each file's running counts and its first
 bad line in the state store (checkpointed), and emits, in update mode, the
-files whose verdict changed in the batch; ``foreachBatch`` writes those rows
-to a folder of their own batch.  A batch that is run again replaces only its
-own folder, so a stop at any point loses and repeats no verdict.  Readers take
-each file's latest verdict, and can wait for files to be whole.
+files that got lines in the batch.  A file is judged in the batch that brings
+its line count to what the collector's manifest reports; lines beyond that
+count replace the verdict.  ``foreachBatch`` writes a batch's rows to a folder of
+their own, so a batch that is run again replaces only that folder and a stop at
+any point loses and repeats no verdict.  Files whose count is missing or never
+reached are judged when the stream has ended.
 """
 
 from __future__ import annotations
@@ -21,6 +23,9 @@ from eventlake.sources import storage
 VERDICT_COLUMNS = ("path", "lines", "blank_lines", "valid_lines", "first_bad_line",
                    "first_bad_reason", "accepted")
 
+VERDICT_SCHEMA = ("path string, lines bigint, blank_lines bigint, valid_lines bigint, first_bad_line bigint, "
+                  "first_bad_reason string, accepted boolean, judged boolean, batch bigint")
+
 
 def running_verdicts(lines_stream: DataFrame) -> DataFrame:
     """Per-path running verdicts of a stream of raw lines (a stateful streaming aggregate)."""
@@ -37,12 +42,18 @@ def running_verdicts(lines_stream: DataFrame) -> DataFrame:
                       F.col("_fb").isNull().alias("accepted"))
 
 
-def start_validation_stream(spark: SparkSession, lines_stream: DataFrame, verdicts_path: str,
+def start_validation_stream(spark: SparkSession, lines_stream: DataFrame, manifests: DataFrame, verdicts_path: str,
                             checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Judge archive files as their lines arrive; read the results with :func:`read_verdicts`."""
+    """Judge archive files as their lines arrive; read the results with :func:`read_verdicts`.
+
+    ``manifests`` holds each file's ``path`` and ``line_count``, and is read anew for each batch.
+    """
+    expected = manifests.groupBy("path").agg(F.max("line_count").alias("line_count"))
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        storage.write_table(batch.select(*VERDICT_COLUMNS), f"{verdicts_path}/batch={epoch_id}")
+        judged = batch.join(expected, "path", "left").withColumn(
+            "judged", F.coalesce(F.col("lines") >= F.col("line_count"), F.lit(False)))
+        storage.write_table(judged.select(*VERDICT_COLUMNS, "judged"), f"{verdicts_path}/batch={epoch_id}")
 
     writer = (running_verdicts(lines_stream).writeStream.outputMode("update")
               .foreachBatch(handle).option("checkpointLocation", checkpoint))
@@ -50,15 +61,8 @@ def start_validation_stream(spark: SparkSession, lines_stream: DataFrame, verdic
     return writer.start()
 
 
-def read_verdicts(spark: SparkSession, verdicts_path: str, manifests: DataFrame | None = None) -> DataFrame:
-    """The latest verdict of each file.
-
-    While the stream goes on, ``manifests`` (``path`` and ``line_count``) holds
-    back files of which lines are still to come, so each is judged once.
-    """
-    latest = (storage.read_back(spark, verdicts_path).groupBy("path")
-              .agg(F.max_by(F.struct(*VERDICT_COLUMNS), "batch").alias("last")).select("last.*"))
-    if manifests is None:
-        return latest
-    counts = manifests.select("path", "line_count")
-    return latest.join(counts, "path").where(F.col("lines") >= F.col("line_count")).select(*VERDICT_COLUMNS)
+def read_verdicts(spark: SparkSession, verdicts_path: str, ended: bool = False) -> DataFrame:
+    """The verdict of each file whose lines have all arrived; once the stream has ``ended``, of every file."""
+    verdicts = spark.read.schema(VERDICT_SCHEMA).parquet(verdicts_path)
+    return (verdicts.where(F.lit(True) if ended else F.col("judged")).groupBy("path")
+            .agg(F.max_by(F.struct(*VERDICT_COLUMNS), "batch").alias("last")).select("last.*"))

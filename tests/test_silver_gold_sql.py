@@ -24,6 +24,7 @@ CASES = [
     (gold.fact_events, gold.STAGED_FACT_SQL),
     (gold.silver_to_gold, gold.GOLD_FACT_SQL),
     (gold.gold_incremental_run, gold.INSERTED_FACT_ROWS_SQL),
+    (gold.lakehouse_build, gold.SILVER_FACT_SQL),
     (gold.gold_repair, gold.REPAIRED_FACT_SQL),
     (gold.table_roundtrip, gold.WAREHOUSE_ROWS_SQL),
 ]

@@ -68,12 +68,11 @@ def publishing_stops(monkeypatch, spark, after: str):
     """The ``after`` step of publishing staged days is the last: 'staging', 'removal' or 'half'."""
     publish = storage._publish
 
-    def stop(spark_, staged, target):
+    def stop(spark_, staged, target, replaced):
         if after != "staging":
             # What an overwrite leaves when it is stopped: the old days are gone, some new ones not yet there.
-            days = sorted(r.folder for r in spark.read.parquet(f"{staged}/_replaced").collect())
-            publish(spark_, staged, target)
-            for day in days if after == "removal" else days[1:]:
+            publish(spark_, staged, target, replaced)
+            for day in replaced["folders"][after == "half":]:
                 storage.remove_own_folder(spark, f"{target}/event_day={day}")
         raise Stopped(target)
 

@@ -10,7 +10,7 @@ from eventlake.jobs.common import prepare, table
 from eventlake.operators import clean, models, raw
 from eventlake.plans import ingest
 from eventlake.sources.tables import read_landed_bronze
-from eventlake.streaming import counts, runs
+from eventlake.streaming import counts, runs, validation
 from tests.builders import bronze_frame, bronze_row
 
 
@@ -90,11 +90,31 @@ def test_validation_stream_equals_batch_check(spark, sf0001, scratch):
     lines = spark.read.parquet(f"{sf0001}/archive_lines.parquet").select("path", "line_no", "line")
     landed = f"{scratch}/lines"
     lines.repartition(6, "line_no").write.parquet(landed)
-    out = runs.run_validation_stream(spark, landed, f"{scratch}/state", max_files_per_trigger=2)
+    manifests = table(spark, sf0001, "file_manifests")
+    out = runs.run_validation_stream(spark, landed, manifests, f"{scratch}/state", max_files_per_trigger=2)
     cols = list(out.columns)
     assert rows(out, cols) == rows(raw.check_raw_events(lines), cols)
 
 
+def test_files_are_judged_once_their_lines_are_in(spark, scratch):
+    prepare(spark)
+    valid = '{"id":"1","type":"T","actor":{},"repo":{},"created_at":"x"}'
+    # Made-up files: one whole, one that never is, one without a count, one that gets more lines than reported.
+    manifests = spark.createDataFrame([("whole", 3), ("short", 9), ("more", 1), ("more", 1), ("absent", 5)], "path string, line_count bigint")
+    batches = [[("whole", 1, valid), ("whole", 3, ""), ("more", 1, valid), ("short", 1, valid), ("unlisted", 1, valid)],
+               [("whole", 2, "junk")], [("more", 2, "junk"), ("short", 2, "[1]")]]
+    seen = []
+    for number, lines in enumerate(batches):
+        spark.createDataFrame(lines, "path string, line_no bigint, line string").coalesce(1).write.parquet(f"{scratch}/lines/{number}")
+        out = runs.run_validation_stream(spark, f"{scratch}/lines/*", manifests, f"{scratch}/state")
+        judged = validation.read_verdicts(spark, f"{scratch}/state/verdicts")
+        seen.append({r.path: (r.lines, r.first_bad_line) for r in judged.collect()})
+    assert seen == [{"more": (1, None)}, {"more": (1, None), "whole": (3, 2)}, {"more": (2, 2), "whole": (3, 2)}]
+    assert {r.path: (r.lines, r.accepted) for r in out.collect()} == {
+        "whole": (3, False), "more": (2, False), "short": (2, False), "unlisted": (1, True)}
+    assert spark.read.parquet(f"{scratch}/state/verdicts").where("judged AND path = 'whole'").count() == 1
+
+
 def test_hourly_counts_stream_equals_direct_count(spark, sf0001, scratch):
     prepare(spark)
     b = bronze_table(spark, sf0001)
