@@ -1,16 +1,17 @@
 """Dropping lines whose template recurs across documents.
 
 As in log parsing with a fixed-depth tree, a line is led by its number of words
-and its leading words to a leaf.  In the leaf, the other words are compared in a
-few segments: a segment that many documents share is a fixed part of a template,
-one that differs is a variable field.  Words with digits are always variable.  A
-line goes if most of its segments are fixed parts.
+and its leading words to a leaf; words with digits count as variable.  Most
+leaves hold lines of one text only, and those are done with.  In the others, the
+words after the leading ones are compared in a few segments, of one word each in
+short lines: a segment that many documents share is a fixed part of a template,
+one that differs is a variable field.  A line goes if the whole of it recurs, or
+at least half of its segments.
 
 Copies of a document share all of their lines, which makes none of them a
-template.  So near copies are grouped first, and a group counts as one document.
-Each line gives at most a few hashes of its word pairs to a text's sketch, however
-long it is, so a long notice below short texts doesn't make them copies.  All
-steps are DataFrame expressions.
+template.  So a document only speaks for a recurring line if at least half of
+its other text is its own, with lines that no other text has.  All documents
+that don't count as one together.  All steps are DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -18,14 +19,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm.simhash_neardup import connect
 from eventlake.session import run_dir
 
 LEADING = 2
-SEGMENTS = 4
-LINE_HASHES = 12  # of a line in the sketch of its text
-TEXT_HASHES = 32
-RUN = 4  # neighbours in two sketches that make their texts near copies
+SEGMENTS = 8
+DROPPED = "n_dropped_lines"
 
 
 def line_words(line: Column) -> Column:
@@ -34,95 +32,106 @@ def line_words(line: Column) -> Column:
     return F.split(F.trim(masked), " ")
 
 
-def segment_keys(words: Column) -> Column:
-    """A hash of the whole line, and for lines of enough words one for what stands in each segment of their leaf."""
-    n = F.size(words)
-    bounds = [LEADING + 1 + F.floor((n - LEADING) * i / SEGMENTS).cast("int") for i in range(SEGMENTS + 1)]
-    segments = [F.xxhash64(n, words[0], words[1], F.lit(i), F.slice(words, bounds[i], bounds[i + 1] - bounds[i]))
-                for i in range(SEGMENTS)]
-    whole = F.xxhash64(n, words)
-    return F.when(n >= LEADING + SEGMENTS, F.array(whole, *segments)).otherwise(F.array(whole))
+def _pattern(words: Column) -> Column:
+    """A line's leaf, a hash of the whole line, and one for what stands in each segment."""
+    size = F.size(words)
+    rest = F.greatest(size - LEADING, F.lit(0))
+    count = F.least(rest, F.lit(SEGMENTS))
+
+    def segment(i: Column) -> Column:
+        start, end = (F.floor(rest * place / count).cast("int") for place in (i, i + 1))
+        return F.hash(F.slice(words, LEADING + 1 + start, end - start))
+
+    places = F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
+    return F.struct(F.xxhash64(size, F.slice(words, 1, LEADING)).alias("leaf"), F.xxhash64(words).alias("whole"),
+                    F.transform(places, segment).alias("segments"), size.alias("size"),
+                    F.size(F.array_remove(words, "*")).alias("known"))
 
 
 def _text_key(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("a"), F.hash(text).alias("b"), F.length(text).alias("c"))
 
 
-def _line_sketch(line: Column) -> Column:
-    """The smallest hashes of a line's word pairs."""
-    # The words are bound to a lambda variable, or they would be split again for each pair.
-    pairs = F.transform(F.array(F.split(F.trim(line), " ")), lambda words: F.transform(
-        words, lambda word, i: F.xxhash64(word, F.get(words, i + 1))))[0]
-    return F.slice(F.sort_array(F.array_distinct(pairs)), 1, LINE_HASHES)
+def _in_other_texts(rows: DataFrame, key: str) -> DataFrame:
+    """The ``key``s that more than one text has."""
+    return rows.groupBy(key).agg(F.min("text_key.a").alias("first"), F.max("text_key.a").alias("last")).where(
+        "first < last").select(key)
 
 
-def sketch_runs(lines: Column) -> Column:
-    """Hashes of neighbours in the sorted sketch of a text; near copies share some of them.
+def _templates(parts: DataFrame, keys: DataFrame) -> DataFrame:
+    """The lines of which the whole or half of the segments are among ``keys``, with these parts."""
+    line = ("text_key", "place", "size", "known", "segments")
+    found = parts.join(keys, "key", "left_semi").groupBy(*line).agg(F.collect_set(F.struct("part", "key")).alias("parts"))
+    whole = F.exists("parts", lambda part: part["part"] == 0)
+    return found.where(whole | (2 * F.size("parts") >= F.col("segments")))
 
-    A text of one line has none: beside that line, nothing tells it from others.
-    """
-    full = F.filter(lines, lambda line: F.trim(line) != "")
-    sketch = F.slice(F.sort_array(F.array_distinct(F.flatten(F.transform(full, _line_sketch)))), 1, TEXT_HASHES)
-    runs = F.transform(F.array(F.struct(F.size(full).alias("lines"), sketch.alias("sketch"))), lambda text: F.when(
-        text["lines"] > 1, F.transform(F.sequence(F.lit(1), F.greatest(F.size(text["sketch"]) - RUN + 1, F.lit(1))),
-                                       lambda i: F.xxhash64(F.slice(text["sketch"], i, RUN)))))[0]
-    return F.coalesce(runs, F.array().cast("array<bigint>"))
 
+def documents_needed(part: Column, size: Column, known: Column, segments: Column, least: int) -> Column:
+    """How many documents must hold a part of a line: ``least`` for up to three words in common, two for many.
+
+    A segment has the leading words and its own in common.  Since what it stands
+    for is less than the whole line, it takes twice as many.
+    """
+    def needed(words: Column) -> Column:
+        return F.greatest(F.lit(2), least - F.floor(words / 4))
 
-def copy_groups(spark: SparkSession, texts: DataFrame) -> DataFrame:
-    """``text`` and ``document`` for each text that has near copies, from ``text`` and its ``runs``."""
-    held = texts.select("text", F.explode("runs").alias("run"))
-    first = held.groupBy("run").agg(F.min("text").alias("b"), F.max("text").alias("last")).where("b < last")
-    edges = held.join(first, "run").where("text != b").select(F.col("text").alias("a"), "b")
-    return connect(spark, edges).select(F.col("node").alias("text"), F.col("root").alias("document"))
+    return F.when(part == 0, needed(known)).otherwise(2 * needed(LEADING + (size - LEADING) / segments))
 
 
-def documents_needed(words: Column, least: int) -> Column:
-    """How many documents must hold so many words in common: ``least`` for up to three words, two for many."""
-    return F.greatest(F.lit(2), least - F.floor(words / 4))
+def _parts_of(lines: DataFrame) -> DataFrame:
+    segments = F.transform("segments", lambda s, i: F.xxhash64("leaf", i, s))
+    return lines.select("text_key", "place", "size", "known", F.size("segments").alias("segments"),
+                        F.posexplode(F.concat(F.array("whole"), segments)).alias("part", "key"))
 
 
-def recurring(keys: DataFrame, least: int) -> DataFrame:
-    """The ``key``s that enough different ``document``s hold for the ``words`` they have in common."""
-    return keys.groupBy("key", "document").agg(F.min("words").alias("words")).groupBy("key").agg(
-        F.count("*").alias("documents"), F.min("words").alias("words")).where(
-        F.col("documents") >= documents_needed(F.col("words"), least)).select("key")
+def recurring(templates: DataFrame, texts: DataFrame, least: int) -> DataFrame:
+    """The ``key``s of parts that enough documents speak for; ``texts`` has each text's size and the size of its own lines."""
+    others = F.col("text_size") - F.col("size")
+    speaks = (F.col("own") > 0) & (2 * F.col("own") >= others)
+    parts = templates.join(texts, "text_key").select(
+        F.col("text_key.a").alias("text"), speaks.alias("speaks"), "size", "known", "segments", F.inline("parts"))
+    needed = documents_needed(F.col("part"), F.col("size"), F.col("known"), F.col("segments"), least)
+    held = parts.groupBy("key", F.when(F.col("speaks"), F.col("text")).alias("document")).agg(F.min(needed).alias("needed"))
+    return held.groupBy("key").agg(F.count("*").alias("documents"), F.min("needed").alias("needed")).where(
+        "documents >= needed").select("key")
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, text_col: str = "text", least: int = 5) -> DataFrame:
-    """``docs`` without the lines whose template recurs, plus ``n_dropped_lines``.
+    """``docs`` without the lines whose template recurs, plus ``n_dropped_lines``, which replaces a column of that name.
 
     All other lines stay as they are and in their order, blank ones too; a text
-    of nothing but templates becomes empty, and a null text stays null.
+    of nothing but templates becomes empty, and a null text stays null.  Rows
+    with the same text count as one document.
     """
     text = F.col(text_col)
     stored = run_dir(spark, "line-templates")
-    whole = docs.where(text.isNotNull()).select(_text_key(text).alias("text_key"), F.split(text, "\n").alias("lines"))
-    whole.select(F.col("text_key.a").alias("text"), sketch_runs(F.col("lines")).alias("runs")).write.parquet(f"{stored}/texts")
-    # Texts of a single line are told apart by nothing else, so they count as one document.
-    alone = F.size(F.filter("lines", lambda line: F.trim(line) != "")) < 2
-    words = whole.select("text_key", F.when(alone, 0).otherwise(F.col("text_key.a")).alias("document"),
-                         F.posexplode("lines").alias("place", "line")).where(
-        F.trim("line") != "").select("text_key", "document", "place", line_words(F.col("line")).alias("words"))
-    words.select("text_key", "document", "place", F.size(F.array_remove("words", "*")).alias("words"),
-                 segment_keys(F.col("words")).alias("keys")).write.parquet(f"{stored}/lines")
-    lines = spark.read.parquet(f"{stored}/lines")
-    groups = copy_groups(spark, spark.read.parquet(f"{stored}/texts")).withColumnRenamed("document", "group")
-    # A segment has the leading words and its share of the others in common.
-    common = F.when(F.col("part") == 0, F.col("words")).otherwise(
-        LEADING + F.floor((F.col("words") - LEADING) / SEGMENTS)).cast("int")
-    held = lines.join(groups, F.col("document") == F.col("text"), "left").select(
-        F.coalesce("group", "document").alias("document"), "words", F.posexplode("keys").alias("part", "key")).select(
-        "key", "document", common.alias("words"))
+
+    def kept(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{stored}/{name}")
+        return spark.read.parquet(f"{stored}/{name}")
+
+    words = docs.where(text.isNotNull()).select(_text_key(text).alias("text_key"), F.posexplode(F.split(text, "\n")).alias(
+        "place", "line")).where(F.trim("line") != "").select("text_key", "place", line_words(F.col("line")).alias("words"))
+    # The words are bound to a lambda variable, or they would be split again for each hash.
+    lines = kept(words.select("text_key", "place", F.inline(F.transform(F.array("words"), _pattern))), "lines")
+
+    parts = _parts_of(kept(lines.join(_in_other_texts(lines, "leaf"), "leaf", "left_semi"), "shared-leaves"))
+    templates = kept(_templates(parts, _in_other_texts(parts, "key")), "templates")
     # Rows with the same text have the same lines, so a line is counted once for all of them.
-    parts = lines.select("text_key", "place", F.posexplode("keys").alias("part", "key"))
-    found = parts.join(recurring(held, least), "key", "left_semi").groupBy("text_key", "place").agg(
-        F.bit_or(F.expr("shiftleft(1, part)")).alias("parts"))
-    dropped = found.where((F.col("parts") % 2 == 1) | (F.bit_count("parts") >= 3)).groupBy("text_key").agg(
-        F.collect_list("place").alias("__places"))
+    shared = templates.groupBy("text_key").agg(F.collect_set(F.struct("place", "size")).alias("shared")).select(
+        "text_key", F.aggregate("shared", F.lit(0).cast("bigint"), lambda total, line: total + line["size"]).alias("shared"))
+    sizes = lines.groupBy("text_key", "place").agg(F.min("size").alias("size")).groupBy("text_key").agg(
+        F.sum("size").alias("text_size"))
+    texts = shared.join(sizes, "text_key").select("text_key", "text_size", (F.col("text_size") - F.col("shared")).alias("own"))
+
+    found = templates.select("text_key", "place", "size", "known", "segments", F.inline("parts"))
+    dropped = _templates(found, recurring(templates, texts, least)).groupBy("text_key").agg(
+        F.collect_set("place").alias("__places"))
     keep = F.filter(F.split(text, "\n"), lambda line, place: ~F.array_contains("__places", place))
     joined = docs.withColumn("__text_key", _text_key(text)).join(
         dropped.withColumnRenamed("text_key", "__text_key"), "__text_key", "left")
     some = F.col("__places").isNotNull()
-    return joined.withColumn("n_dropped_lines", F.when(some, F.size("__places")).otherwise(0)).withColumn(
-        text_col, F.when(some, F.array_join(keep, "\n")).otherwise(text)).select(*docs.columns, "n_dropped_lines")
+    others = [c for c in docs.columns if c.lower() != DROPPED]
+    return joined.select(*[
+        F.when(some, F.array_join(keep, "\n")).otherwise(text).alias(c) if c.lower() == text_col.lower() else F.col(f"`{c}`")
+        for c in others], F.when(some, F.size("__places")).otherwise(0).alias(DROPPED))
