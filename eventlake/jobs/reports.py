@@ -8,7 +8,7 @@ from eventlake.config import DEFAULT_AS_OF, FACT_COLUMNS, SOURCE_COLUMNS, STAGIN
 from eventlake.jobs import sqlparts
 from eventlake.jobs.common import bronze, prepare, silver_view, table
 from eventlake.jobs.gold import fact_view, gold_view
-from eventlake.operators import analytics, approx, audit, graph, models, quality, raw
+from eventlake.operators import activity, analytics, approx, audit, graph, models, quality, raw
 
 
 def _source(spark: SparkSession, root: str) -> DataFrame:
@@ -452,6 +452,18 @@ def commit_log(spark: SparkSession, root: str) -> DataFrame:
     return raw.commit_log(bronze(spark, root))
 
 
+def release_contents(spark: SparkSession, root: str) -> DataFrame:
+    """The commits that went into each release, as material for release notes."""
+    prepare(spark)
+    return activity.release_contents(bronze(spark, root))
+
+
+def time_to_close(spark: SparkSession, root: str) -> DataFrame:
+    """How long each issue and pull request stayed open."""
+    prepare(spark)
+    return activity.time_to_close(bronze(spark, root))
+
+
 ACTOR_RETENTION_SQL = f"""
 WITH {sqlparts.SOURCE_CTE}, seen AS (
   SELECT DISTINCT actor_login, CAST(created_at_ts AS DATE) AS event_day FROM src
