@@ -17,6 +17,8 @@ from eventlake.session import run_dir
 from eventlake.sources.tables import read_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+# Held-out documents score higher, whatever their length; long texts of random letters mostly lower.
+LEAST_LANGUAGE_SCORE = 0.45
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -26,9 +28,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents without a letter, whose language can't be told."""
+    """Drops documents that are in none of the languages learnt, by their score; without a letter it is 0."""
     model = language_id.train(docs)
-    return language_id.identify(docs, model).where(F.col("lang_pred") != language_id.UNDETERMINED).select(*COLUMNS)
+    return language_id.identify(docs, model).where(F.col("score") >= LEAST_LANGUAGE_SCORE).select(*COLUMNS)
 
 
 def drop_template_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -38,10 +40,15 @@ def drop_template_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates, and those without an id."""
-    groups = simhash_neardup.group_documents(spark, docs)
-    others = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*COLUMNS)
+    """Keeps one document of each group of near duplicates: the smallest id, before those without; of equal ids the first.
+
+    ``docs`` must be stored, so that its rows are numbered alike each time they are read.
+    """
+    numbered = docs.withColumn("row", F.monotonically_increasing_id())
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    groups = simhash_neardup.group_documents(spark, numbered.select(place.alias("place"), "text"), id_col="place")
+    kept = groups.where(F.col("place.row") == F.col("component_id.row")).select("place.row")
+    return numbered.join(kept, "row", "left_semi").select(*COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
