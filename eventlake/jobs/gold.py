@@ -11,10 +11,10 @@ from eventlake.operators import models, raw, upsert
 from eventlake.operators.upsert import delete_insert
 from eventlake.plans import gold as gold_plan
 from eventlake.plans.hourly import hourly_run
-from eventlake.plans import ingest
+from eventlake.plans import erasure, ingest
 from eventlake.plans import silver as silver_plan
 from eventlake.sources import storage
-from eventlake.sources.tables import read_landed_text
+from eventlake.sources.tables import BRONZE_SCHEMA, read_landed_text
 
 # The archive hour the scheduled end-to-end run processes.
 HOURLY_RUN_HOUR = "2024-06-21T19:00:00Z"
@@ -151,6 +151,27 @@ def gold_repair(spark: SparkSession, root: str) -> DataFrame:
     return gold_plan.repair(spark, _source(spark, root), tables)
 
 
+def erase_account(spark: SparkSession, root: str, account: str = "relaybot-ci[bot]") -> DataFrame:
+    """Every layer stored in its folders, then one account's events erased from all; returns the receipt."""
+    prepare(spark)
+    out = workdir(spark, "erasure")
+    tables = gold_plan.GoldTables(f"{out}/gold")
+    storage.write_table(bronze(spark, root), f"{out}/bronze", ["file_hour"], sort_by=["id"])
+    silver_plan.build_silver(spark, bronze(spark, root), f"{out}/silver")
+    gold_plan.load_warehouse(spark, _source(spark, root), f"{out}/warehouse_events")
+    gold_plan.seed_gold(spark, tables, _staged(spark, root), table(spark, root, "known_actors"),
+                        fact=fact_view(spark, root))
+    login = ["actor_login"]
+    return erasure.erase_account(spark, [
+        erasure.Layer("bronze", f"{out}/bronze", ["actor.login", "actor.display_login"], "id", "file_hour", BRONZE_SCHEMA),
+        erasure.Layer("silver", f"{out}/silver", login, "id", "event_date"),
+        erasure.Layer("source", f"{out}/warehouse_events", login, "id", "event_day"),
+        erasure.Layer("staging", tables.staging, login, "event_id", "event_day"),
+        erasure.Layer("actors", tables.dim_actors, login),
+        erasure.Layer("fact", tables.fact, login, "event_id", "event_day"),
+    ], account, f"{out}/erased_ids")
+
+
 def hourly_catchup_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Six hourly gold runs replayed in order; returns the final fact."""
     prepare(spark)
@@ -244,6 +265,23 @@ SELECT event_id, actor_login, event_type, {sqlparts.CATEGORY_OF_EVENT_TYPE} AS e
        event_day, event_hour
 FROM repaired"""
 
+ERASURE_RECEIPT_SQL = f"""
+WITH {sqlparts.SILVER_CTES}, {sqlparts.STAGED_FACT_CTES}, copies AS (
+  SELECT 'bronze' AS layer, id, actor.login AS login, actor.display_login AS display_login FROM bronze_events
+  UNION ALL SELECT 'silver', id, actor_login, NULL FROM silver
+  UNION ALL SELECT 'source', id, actor_login, NULL FROM warehouse_events
+  UNION ALL SELECT 'staging', event_id, actor_login, NULL FROM staged_events
+  UNION ALL SELECT 'actors', NULL, actor_login, NULL FROM known_actors
+  UNION ALL SELECT 'fact', event_id, actor_login, NULL FROM fact
+), judged AS (
+  SELECT layer, id, coalesce(lower(trim(login, e' \\t\\r\\n\\x0b\\f')) = 'relaybot-ci[bot]', false)
+         OR coalesce(lower(trim(display_login, e' \\t\\r\\n\\x0b\\f')) = 'relaybot-ci[bot]', false) AS named
+  FROM copies
+), erased AS (
+  SELECT layer, named OR coalesce(id IN (SELECT id FROM judged WHERE named AND id IS NOT NULL), false) AS gone FROM judged
+)
+SELECT layer, count_if(gone) AS erased_rows, count_if(NOT gone) AS kept_rows FROM erased GROUP BY layer"""
+
 SILVER_FACT_SQL = f"""
 WITH {sqlparts.SILVER_CTES}, staged AS (
   SELECT id AS event_id, actor_login, type AS event_type, repo_name, created_at_ts, event_date AS event_day,

@@ -154,6 +154,12 @@ def actor_repo_components(spark: SparkSession, root: str) -> DataFrame:
     return graph.actor_repo_components(_fact(spark, root))
 
 
+def influence_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Actors and repositories of the gold fact with their standing in the network of who works where."""
+    prepare(spark)
+    return graph.influence(_fact(spark, root))
+
+
 def fact_dimension_misses(spark: SparkSession, root: str) -> DataFrame:
     """Per day and kind, fact rows whose dimension lookup came back null."""
     prepare(spark)

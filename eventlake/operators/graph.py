@@ -1,4 +1,4 @@
-"""Connected components of the actor-repository graph.
+"""Connected components of the actor-repository graph, and the influence of its nodes.
 
 Label propagation with shortcutting, entirely as DataFrame joins and
 grouped minimums.  Each node starts with its own label; every round each
@@ -70,3 +70,56 @@ def actor_repo_components(fact: DataFrame) -> DataFrame:
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return (nodes.join(comp, "node").join(sizes, "component")
             .select("node_kind", "node_name", "component", "component_size"))
+
+
+def influence(fact: DataFrame, follow: float = 0.85, tolerance: float = 0.001) -> DataFrame:
+    """Standing of actors and repositories in the graph of who works where, by a random walk.
+
+    The walk follows an edge with probability ``follow`` and else goes on at any
+    node.  An edge counts once, however many rows it has, so volume alone earns
+    nothing.  One row per node: ``node_kind``, ``node_name``, ``degree`` and ``score``,
+    its share of the walk's time.
+
+    Edges only link actors with repositories, so the two sides are solved in
+    turns, each step carried further than its own correction (over-relaxation);
+    the number of rounds depends on ``tolerance`` and hardly on the graph's size.
+    They end once every score is proven to lie within ``tolerance`` times the
+    true one.  A round joins all edges twice with one number per node.
+    """
+    shared_dir(fact.sparkSession)
+    links = fact.select("actor_login", "repo_name").distinct().checkpoint()
+    edges = links.dropna()
+
+    def side(kind: str, name: str, other: str) -> DataFrame:
+        return links.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("node_name")).agg(
+            F.count(other).alias("degree")).select(F.lit(kind).alias("node_kind"), "node_name", "degree")
+
+    nodes = side("actor", "actor_login", "repo_name").unionByName(side("repo", "repo_name", "actor_login")).checkpoint()
+    n, alone, ends = nodes.agg(F.count("*"), F.count_if(F.col("degree") == 0), F.sum("degree")).first()
+    # What every node gets from jumps, and from nodes without edges, which always jump.
+    jump = (1 - follow) / (n - follow * alone) if n else 0.0
+    step = 2 / (1 + (1 - follow ** 2) ** 0.5)
+
+    def settle(receivers: DataFrame, name: str, givers: DataFrame, giver: str) -> DataFrame:
+        """``share``, a node's score per edge, moved towards what the other side's shares make of it."""
+        given = edges.join(givers.select(F.col("node_name").alias(giver), "share"), giver).groupBy(
+            F.col(name).alias("node_name")).agg(F.avg("share").alias("given"))
+        off = F.lit(jump) / F.col("degree") + follow * F.col("given") - F.col("share")
+        return receivers.join(given, "node_name").select(
+            "node_kind", "node_name", "degree", (F.col("share") + step * off).alias("share"), F.abs(off).alias("off")).checkpoint()
+
+    linked = nodes.where("degree > 0").withColumn("share", F.lit(1 / ends if ends else 0.0))
+    actors, repos = linked.where("node_kind = 'actor'"), linked.where("node_kind = 'repo'")
+    while ends:
+        actors = settle(actors, "actor_login", repos, "repo_name")
+        repos = settle(repos, "repo_name", actors, "actor_login")
+        least, actors_off, repos_off = actors.unionByName(repos).agg(
+            F.min("share"), F.max(F.when(F.col("node_kind") == "actor", F.col("off"))),
+            F.max(F.when(F.col("node_kind") == "repo", F.col("off")))).first()
+        # How far any share can still be from its equation, and so from the solution.
+        left = max((step - 1) * actors_off + follow * step * repos_off, (step - 1) * repos_off)
+        if left / (1 - follow) <= tolerance * least:
+            break
+    scored = actors.unionByName(repos, allowMissingColumns=True).withColumn("score", F.col("share") * F.col("degree"))
+    columns = ["node_kind", "node_name", "degree", "score"]
+    return scored.select(*columns).unionByName(nodes.where("degree = 0").withColumn("score", F.lit(jump)).select(*columns))

@@ -136,11 +136,25 @@ def publish_partitions(spark: SparkSession, merged: DataFrame, target: str, part
     partitions that receive no rows are emptied and removed; all other
     partitions keep their files.  No touched partition value may be null.
     """
+    _stage_and_publish(spark, merged, target, partition_col, sort_by,
+                       sorted(_folder_value(spark, value) for value in set(touched)))
+
+
+def publish_table(spark: SparkSession, rows: DataFrame, target: str) -> None:
+    """Replace the unpartitioned table at ``target`` with ``rows``, which may read it.
+
+    A run stopped meanwhile is made good as for partitions.
+    """
+    _stage_and_publish(spark, rows, target, None, None, [])
+
+
+def _stage_and_publish(spark: SparkSession, rows: DataFrame, target: str, partition_col: str | None,
+                       sort_by: Sequence[str] | None, folders: list[str]) -> None:
     finish_publishing(spark, target)
     staged = staging_path(target)
-    write_table(merged, staged, [partition_col], sort_by=sort_by)
-    replaced = {"schema": merged.schema.jsonValue(), "partition_col": partition_col, "sort_by": list(sort_by or []),
-                "folders": sorted(_folder_value(spark, value) for value in set(touched))}
+    write_table(rows, staged, [partition_col] if partition_col else [], sort_by=sort_by)
+    replaced = {"schema": rows.schema.jsonValue(), "partition_col": partition_col, "sort_by": list(sort_by or []),
+                "folders": folders}
     _write_file(spark, f"{staged}/{_REPLACED}", json.dumps(replaced))
     _publish(spark, staged, target, replaced)
     # Without its list a half-removed copy can't be taken for a whole one.
@@ -183,6 +197,9 @@ def finish_publishing(spark: SparkSession, target: str) -> None:
 def _publish(spark: SparkSession, staged: str, target: str, replaced: dict) -> None:
     """Put the staged partitions in place of the target's; doing it again gives the same table."""
     schema, partition_col = StructType.fromJson(replaced["schema"]), replaced["partition_col"]
+    if partition_col is None:
+        write_table(read_back(spark, staged, schema), target)
+        return
     filled = {folder for folder in replaced["folders"] if path_exists(spark, f"{staged}/{partition_col}={folder}")}
     if filled:
         # The staged files are already grouped by partition, so they are copied

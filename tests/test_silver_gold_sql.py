@@ -26,6 +26,7 @@ CASES = [
     (gold.gold_incremental_run, gold.INSERTED_FACT_ROWS_SQL),
     (gold.lakehouse_build, gold.SILVER_FACT_SQL),
     (gold.gold_repair, gold.REPAIRED_FACT_SQL),
+    (gold.erase_account, gold.ERASURE_RECEIPT_SQL),
     (gold.table_roundtrip, gold.WAREHOUSE_ROWS_SQL),
 ]
 
