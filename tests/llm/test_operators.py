@@ -149,21 +149,39 @@ def test_quality_scores_of_held_out_documents(spark):
     assert all((scored[i] > 0.5) == (made[i][2] == 1) for i in range(200, 300))
 
 
-def test_top_matches_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [topk_search.QUERY_BLOCK, 4])
+def test_top_matches_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(topk_search, "QUERY_BLOCK", block)
+    monkeypatch.setattr(topk_search, "LONGEST", 50)
     draw = np.random.default_rng(6)
     vectors = [(i, (draw.normal(size=8) * draw.choice([0.2, 1, 5])).tolist()) for i in range(400)]
     vectors += [(400 + i, vectors[20][1]) for i in range(30)]  # ties
+    vectors += [(600 + i, draw.normal(size=3).tolist()) for i in range(41)] + [(700, [1.0]), (720, [0.0, 0.0]), (721, [-1.0, 0.0])]
     odd = [(500, None), (501, [None] * 8), (502, [float("nan")] * 8), (503, []), (504, [float("inf")] * 8)]
     frame = spark.createDataFrame(vectors + odd, "vec_id bigint, embedding array<double>")
     found = {tuple(r) for r in topk_search.top_matches(frame, F.col("id") % 20 == 0, k=5).collect()}
     whole = {i: np.floor(64 * np.array(v)) for i, v in vectors}
     want = set()
     for q in (i for i in whole if i % 20 == 0):
-        best = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:5]
+        best = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q and len(v) == len(whole[q]))[:5]
         want |= {(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)}
     assert found == want
 
 
+def test_short_vectors_are_sent_to_few_queries(spark, monkeypatch):
+    monkeypatch.setattr(topk_search, "QUERY_BLOCK", 10)
+    draw = np.random.default_rng(7)
+    rows = [(i, [int(x) for x in draw.normal(size=4) * (10_000 if i < 200 else 10)]) for i in range(2000)]
+    whole = spark.createDataFrame(rows, "id bigint, vector array<bigint>")
+    longest = topk_search.Candidates(np.arange(200), np.array([v for _, v in rows[:200]]), np.eye(4))
+    queries = topk_search._with_needs(whole.where("id % 20 = 0"), longest, 5).persist()
+    block, sent_to = topk_search._blocks(queries, 100)
+    assert queries.select(block).distinct().count() >= 10
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, v: total + v.cast("double") * v))
+    copies = [r[0] for r in whole.withColumn("length", length).select(sent_to).where("id >= 200").collect()]
+    assert sum(copies) == 0
+
+
 def test_near_duplicates_equal_all_comparisons(spark):
     draw = random.Random(7)
     base = [" ".join(f"w{draw.randint(0, 300)}" for _ in range(200)) for _ in range(60)]
