@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -101,17 +101,19 @@ def _packing() -> Callable[[pa.Array], list[pa.Array]]:
 
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
           sample: int = 4000) -> Model:
-    """Fits to at most ``sample`` of the texts that have a language, chosen by a hash of their ids.
+    """Fits to at most ``sample`` of the texts that have a language, as many of each language, but at least one.
 
-    The sample reaches the driver as presence bits, 4 KB for each text.
+    Texts are chosen by a hash; rows that repeat an id, text and language count
+    once.  The sample reaches the driver as presence bits, 4 KB for each text.
     """
-    labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).withColumn(
-        "__order", F.xxhash64(F.col(id_col).cast("string"), F.lit("language")))
-    last = labelled.select("__order").orderBy("__order").limit(sample).agg(F.max("__order")).first()[0]
-    if last is None:
-        return fit(np.zeros((0, BUCKETS // 8), np.uint8), [])
-    chosen = labelled.where(F.col("__order") <= last).select(
-        F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), "__order").limit(sample)
+    labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
+        F.col(text_col).alias("text"), F.col(lang_col).alias("lang"),
+        F.xxhash64(F.col(id_col).cast("string"), text_col, lang_col).alias("__order"))
+    each = max(1, sample // max(1, labelled.select("lang").distinct().count()))
+    place = F.dense_rank().over(Window.partitionBy("lang").orderBy("__order"))
+    last = labelled.select("lang", "__order", place.alias("place")).where(F.col("place") <= each).groupBy("lang").agg(
+        F.max("__order").alias("last"))  # a row for each language, fewer than the sample has
+    chosen = labelled.join(F.broadcast(last), "lang").where("__order <= last").drop("last").dropDuplicates(["lang", "__order"])
     bits = with_computed(chosen, "text", T.StructType([T.StructField("held", T.BinaryType())]), _packing)
     rows = sorted(bits.select("__order", "lang", "held").collect())
     return fit(np.array([np.frombuffer(r.held, np.uint8) for r in rows]), [r.lang for r in rows])

@@ -3,8 +3,10 @@
 Each document is measured over its whole text and judged by a few rules.  Rule
 failures are then counted for each host, and a host's failure rate is shrunk
 towards that of all hosts with a beta prior fitted to them, so a host with few
-documents isn't condemned by one of them.  Documents of hosts that mostly fail
-go too, however they look themselves.
+documents isn't condemned by one of them.  The rate decides over borderline
+documents: the limits are tighter on hosts that fail more than others, and a bit
+wider on those that fail less.  Documents of hosts that mostly fail go too,
+however they look themselves.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
 SENT_HOSTS = 100_000  # a few MB of names
+TIGHTEST, WIDEST = 0.5, 1.25  # limits of a host, by those of an average one
 MEASURED = T.StructType([T.StructField(name, T.LongType()) for name in MEASURES])
 
 
@@ -84,17 +87,23 @@ def base_failed() -> Column:
     return (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
 
 
+def strain() -> Column:
+    """How close to its limits a text is, over 1 beyond them: a symbol for every fifth word, 30 % of the lines repeated."""
+    return F.greatest(F.coalesce(F.try_divide(5 * F.col("n_symbols"), "n_words"), F.lit(0.0)),
+                      F.coalesce(F.try_divide(10 * F.col("n_dup_lines"), 3 * F.col("n_lines")), F.lit(0.0)))
+
+
 def rule_failed() -> Column:
-    """The base rules; besides, a symbol for every fifth word, or over 30 % of the lines repeated."""
-    return (base_failed() | (5 * F.col("n_symbols") > F.col("n_words"))
-            | (10 * F.col("n_dup_lines") > 3 * F.col("n_lines")))
+    """The base rules, or more symbols or repeated lines than an average host is allowed."""
+    return base_failed() | (strain() > 1)
 
 
 def host_verdicts(measured: DataFrame, host_col: str = "source", reject_over: float = 0.6) -> DataFrame:
-    """For each host: documents, failures, the shrunk failure rate, and whether it is rejected.
+    """For each host: documents, failures, the shrunk failure rate, its ``allowance``, and whether it is rejected.
 
     The prior's mean and weight come from the hosts' own rates by the method
-    of moments: the less the rates differ beyond chance, the more it weighs.
+    of moments: the less the rates differ beyond chance, the more it weighs.  The
+    allowance is the host's shrunk rate of good documents over that of all hosts.
     """
     hosts = measured.groupBy(F.col(host_col).alias("host")).agg(
         F.count("*").alias("n_docs"), F.count_if(rule_failed()).alias("n_failed"))
@@ -110,20 +119,27 @@ def host_verdicts(measured: DataFrame, host_col: str = "source", reject_over: fl
     prior = overall.select(mean, F.least(weight, F.lit(1e6)).alias("weight"))
     stored = run_dir(measured.sparkSession, "hosts")
     hosts.crossJoin(F.broadcast(prior)).select(  # one row
-        "host", "n_docs", "n_failed", ((k + mean * F.col("weight")) / (n + F.col("weight"))).alias("failure_rate")
-    ).withColumn("rejected", F.col("failure_rate") > reject_over).write.parquet(stored)
+        "host", "n_docs", "n_failed", mean, ((k + mean * F.col("weight")) / (n + F.col("weight"))).alias("failure_rate")
+    ).withColumn("allowance", F.coalesce(F.try_divide(1 - F.col("failure_rate"), 1 - mean), F.lit(1.0))
+                 ).withColumn("rejected", F.col("failure_rate") > reject_over).drop("mean").write.parquet(stored)
     return measured.sparkSession.read.parquet(stored)
 
 
 def judge(measured: DataFrame, hosts: DataFrame, host_col: str = "source") -> DataFrame:
     """``measured`` plus ``base_failed`` and ``kept``: neither the document nor its host fails.
 
-    Only rejected hosts are joined, and up to ``SENT_HOSTS`` of them are sent to
-    the documents, so texts aren't dealt out by host.  Documents without a host form one host.
+    Only borderline documents are joined with all hosts.  The others need no more
+    than the rejected ones, of which up to ``SENT_HOSTS`` are sent to the documents,
+    so their texts aren't dealt out by host.  Documents without a host form one host.
     """
-    rejected = hosts.where("rejected").select(F.col("host").alias("__host"), F.lit(True).alias("__rejected"))
+    hosts = hosts.select(F.col("host").alias("__host"), F.col("rejected").alias("__rejected"),
+                         F.least(F.greatest("allowance", F.lit(TIGHTEST)), F.lit(WIDEST)).alias("__allowance"))
+    rejected = hosts.where("__rejected")
     if rejected.count() <= SENT_HOSTS:
         rejected = F.broadcast(rejected)
-    joined = measured.join(rejected, measured[host_col].eqNullSafe(F.col("__host")), "left")
-    return joined.withColumn("base_failed", base_failed()).withColumn(
-        "kept", ~rule_failed() & F.col("__rejected").isNull()).drop("__host", "__rejected")
+    borderline = ~base_failed() & (strain() > TIGHTEST) & (strain() <= WIDEST)
+    judged = [measured.where(part).join(found, measured[host_col].eqNullSafe(F.col("__host")), "left")
+              for part, found in ((~borderline, rejected), (borderline, hosts))]
+    within = ~base_failed() & (strain() <= F.coalesce("__allowance", F.lit(1.0)))
+    return judged[0].unionByName(judged[1]).withColumn("base_failed", base_failed()).withColumn(
+        "kept", within & ~F.coalesce("__rejected", F.lit(False))).drop("__host", "__rejected", "__allowance")

@@ -119,6 +119,29 @@ def test_bad_hosts_take_their_documents_along(spark):
     assert kept[0] and kept[301] and kept[400] and not kept[100] and not kept[200] and not kept[300]
 
 
+def test_host_rates_equal_a_plain_version_and_move_the_limits(spark):
+    words = [f"word{i}" for i in range(40)]
+    fine, edge, bad = " ".join(words), " ".join(words + ["#"] * 8), "short"  # 8 symbols in 48 words, of at most 9.6
+    made = [("good", fine)] * 90 + [("poor", bad)] * 40 + [("poor", fine)] * 50 + [("mixed", bad)] * 5 + [("mixed", fine)] * 40
+    made += [(host, edge) for host in ("good", "poor", "mixed")]
+    measured = quality_rules.measure(spark.createDataFrame([(i, *row) for i, row in enumerate(made)], "doc_id int, source string, text string"))
+    hosts = quality_rules.host_verdicts(measured)
+    kept = {r.doc_id: r.kept for r in quality_rules.judge(measured, hosts).collect()}
+    assert [kept[i] for i in range(len(made) - 3, len(made))] == [True, False, True]
+    assert all(kept[i] == (text == fine) for i, (_, text) in enumerate(made[:-3]))
+
+    counts = {h: (sum(x == h for x, _ in made), sum(x == h and t == bad for x, t in made)) for h in ("good", "poor", "mixed")}
+    total, mean = len(made), 45 / len(made)
+    chance = mean * (1 - mean)
+    spread = sum(n * (k / n - mean) ** 2 for n, k in counts.values()) - 2 * chance
+    between = spread / (total - sum(n * n for n, _ in counts.values()) / total)
+    weight = min(1e6, max(1, chance / between - 1))
+    for row in hosts.collect():
+        n, k = counts[row.host]
+        rate = (k + mean * weight) / (n + weight)
+        assert row.failure_rate == pytest.approx(rate) and row.allowance == pytest.approx((1 - rate) / (1 - mean))
+
+
 def test_language_of_held_out_texts(spark):
     words = {"aa": ["tion", "the", "and", "ing"], "bb": ["keit", "der", "sch", "und"], "cc": ["eaux", "le", "que", "ê"]}
     draw = random.Random(4)
@@ -132,6 +155,16 @@ def test_language_of_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_rare_languages_are_learnt(spark):
+    draw = random.Random(8)
+    words = {"aa": ["tion", "the", "and", "ing"], "bb": ["keit", "der", "sch", "und"]}
+    made = [(i, " ".join(draw.choice(words[lang]) for _ in range(30)), lang) for i, lang in enumerate(["aa"] * 2000 + ["bb"] * 4)]
+    model = language_id.train(spark.createDataFrame([*made, *made], "doc_id bigint, text string, lang string"), sample=40)
+    assert model.languages == ("aa", "bb")
+    found = language_id.identify(texts_frame(spark, ["the and tion ing the and", "der und keit sch der und"]), model).collect()
+    assert [r.lang_pred for r in sorted(found)] == ["aa", "bb"]
+
+
 def test_language_without_examples(spark):
     model = language_id.train(spark.createDataFrame([], "doc_id bigint, text string, lang string"))
     assert {r.lang_pred for r in language_id.identify(texts_frame(spark, ["word"]), model).collect()} == {"und"}
