@@ -23,8 +23,10 @@ LEAST_LANGUAGE_SCORE = 0.45
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents that fail the quality rules, and those of hosts that mostly fail them."""
-    hosts = quality_rules.host_verdicts(quality_rules.measure(docs.select("source", "text")))
-    return quality_rules.judge(quality_rules.measure(docs), hosts).where("kept").select(*COLUMNS)
+    stored = run_dir(spark, "measured")  # hosts are judged before documents, so texts would else be measured twice
+    quality_rules.measure(docs).write.parquet(stored)
+    measured = spark.read.parquet(stored)
+    return quality_rules.judge(measured, quality_rules.host_verdicts(measured)).where("kept").select(*COLUMNS)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
