@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from eventlake.llm.batches import texts_of, with_computed
 
 BUCKETS = 1 << 15
+SHARES = 64
 UNDETERMINED = "und"
 LETTER = re.compile(r"[^\W\d_]")
 PREDICTED = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
@@ -110,9 +111,11 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
         F.col(text_col).alias("text"), F.col(lang_col).alias("lang"),
         F.xxhash64(F.col(id_col).cast("string"), text_col, lang_col).alias("__order"))
     each = max(1, sample // max(1, labelled.select("lang").distinct().count()))
-    place = F.dense_rank().over(Window.partitionBy("lang").orderBy("__order"))
-    last = labelled.select("lang", "__order", place.alias("place")).where(F.col("place") <= each).groupBy("lang").agg(
-        F.max("__order").alias("last"))  # a row for each language, fewer than the sample has
+    first = labelled.select("lang", "__order", F.pmod("__order", F.lit(SHARES)).alias("share"))
+    for by in (("lang", "share"), ("lang",)):  # in shares first, so that no task ranks a whole language
+        place = F.dense_rank().over(Window.partitionBy(*by).orderBy("__order"))
+        first = first.withColumn("place", place).where(F.col("place") <= each)
+    last = first.groupBy("lang").agg(F.max("__order").alias("last"))  # a row for each language, fewer than the sample has
     chosen = labelled.join(F.broadcast(last), "lang").where("__order <= last").drop("last").dropDuplicates(["lang", "__order"])
     bits = with_computed(chosen, "text", T.StructType([T.StructField("held", T.BinaryType())]), _packing)
     rows = sorted(bits.select("__order", "lang", "held").collect())
