@@ -1,13 +1,15 @@
 """Connected components of the actor-repository graph, and the influence of its nodes.
 
-Label propagation with shortcutting, entirely as DataFrame joins and
-grouped minimums.  Each node starts with its own label; every round each
-node takes the smallest label among itself and its neighbours, then jumps
-to its label's label (pointer jumping), which shortens long chains.  Rounds
-stop when no label changes.  Each round's labels are checkpointed to the
-shared checkpoint folder, so lineage stays short and a lost executor only
+Both run entirely as DataFrame joins and grouped aggregates over edges.  Names
+are swapped for numbers once, at the start, because every round moves all
+edges that are left between machines.  Each round's result is checkpointed to
+the shared checkpoint folder, so lineage stays short and a lost executor only
 costs the current round.
 
+Components shrink the graph: every node joins its smallest neighbour, the
+joined nodes become one, and only edges between different ones stay for the
+next round.
+
 A node with very many edges (a bot acting on thousands of repositories) is
 one hot join key; adaptive execution splits that skewed partition.
 """
@@ -21,32 +23,60 @@ from eventlake.session import shared_dir
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """(node, component) where component is the smallest node label in the node's component.
+    """(node, component) where component is the smallest node in the node's component.
 
-    ``nodes`` has a ``node`` column, ``edges`` has ``src`` and ``dst``;
-    edges are undirected.  Isolated nodes are their own component.  Labels
-    only ever decrease, so the rounds always end; there is no round limit.
+    ``nodes`` has a ``node`` column, ``edges`` has ``src`` and ``dst``, both
+    among the nodes; edges are undirected.  Isolated nodes are their own
+    component.  Every round joins at least one node to a smaller one, so the
+    rounds always end; there is no round limit.
     """
-    spark = nodes.sparkSession
-    shared_dir(spark)
-    und = (edges.select("src", "dst")
-           .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-           .distinct().checkpoint())
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
+    shared_dir(nodes.sparkSession)
+    found = nodes.select("node", F.col("node").alias("component")).distinct()
+    left = _between_different(edges, "src", "dst")
+    while not left.isEmpty():
+        joined = _roots(left.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root")))
+        low, high = (joined.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root")) for end in ("low", "high"))
+        left = _between_different(left.join(high, "high").join(low, "low", "left"),
+                                  F.coalesce("low_root", "low"), "high_root")
+        found = (found.join(joined.withColumnRenamed("node", "component"), "component", "left")
+                 .select("node", F.coalesce("root", "component").alias("component"))
+                 .checkpoint())
+    return found
+
+
+def _between_different(edges: DataFrame, one, other) -> DataFrame:
+    """The distinct edges with two different ends, the smaller end first."""
+    return (edges.select(F.least(one, other).alias("low"), F.greatest(one, other).alias("high"))
+            .where("low <> high").distinct().checkpoint())
+
+
+def _roots(joined: DataFrame) -> DataFrame:
+    """(node, root) with the end of each node's chain of roots; a chain's length halves with each step."""
     while True:
-        offers = (und.join(labels.withColumnRenamed("node", "src"), "src")
-                  .select(F.col("dst").alias("node"), "label"))
-        proposed = (labels.unionByName(offers).groupBy("node")
-                    .agg(F.min("label").alias("label")))
-        parent = proposed.select(F.col("node").alias("label"), F.col("label").alias("parent_label"))
-        jumped = (proposed.join(parent, "label", "left")
-                  .select("node", F.least("label", F.coalesce("parent_label", "label")).alias("label"))
-                  .checkpoint())
-        changed = (jumped.alias("n").join(labels.alias("o"), "node")
-                   .agg(F.count_if(F.col("n.label") != F.col("o.label"))).first()[0])
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
+        joined = joined.select("node", "root").checkpoint()
+        further = joined.select(F.col("node").alias("root"), F.col("root").alias("next"))
+        if joined.join(further, "root", "left_semi").isEmpty():
+            return joined
+        joined = joined.join(further, "root", "left").select("node", F.coalesce("next", "root").alias("root"))
+
+
+def _numbered(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The graph linking each actor to every repository it acted on, with a number for each node.
+
+    Returns the nodes (``node``, ``node_kind``, ``node_name``) and the distinct edges
+    (``actor``, ``repo``), which hold numbers only.
+    """
+    def side(kind: str, name: str) -> DataFrame:
+        return fact.where(F.col(name).isNotNull()).select(F.lit(kind).alias("node_kind"), F.col(name).alias("node_name")).distinct()
+
+    # Numbers depend on where a row is computed, so they are stored before use.
+    nodes = side("actor", "actor_login").unionByName(side("repo", "repo_name")).select(
+        F.monotonically_increasing_id().alias("node"), "node_kind", "node_name").checkpoint()
+    edges = fact.select("actor_login", "repo_name").dropna().distinct()
+    for kind, name in (("actor", "actor_login"), ("repo", "repo_name")):
+        numbers = nodes.where(F.col("node_kind") == kind).select(F.col("node_name").alias(name), F.col("node").alias(kind))
+        edges = edges.join(numbers, name).drop(name)
+    return nodes, edges.select("actor", "repo").checkpoint()
 
 
 def actor_repo_components(fact: DataFrame) -> DataFrame:
@@ -55,21 +85,13 @@ def actor_repo_components(fact: DataFrame) -> DataFrame:
     Node labels are 'a:<login>' and 'r:<name>'; a component is named by its
     smallest label.  One row per node with the component and its size.
     """
-    actors = fact.where(F.col("actor_login").isNotNull()).select(
-        F.lit("actor").alias("node_kind"), F.col("actor_login").alias("node_name"),
-        F.concat(F.lit("a:"), "actor_login").alias("node"))
-    repos = fact.where(F.col("repo_name").isNotNull()).select(
-        F.lit("repo").alias("node_kind"), F.col("repo_name").alias("node_name"),
-        F.concat(F.lit("r:"), "repo_name").alias("node"))
-    nodes = actors.unionByName(repos).distinct()
-    edges = (fact.where(F.col("actor_login").isNotNull() & F.col("repo_name").isNotNull())
-             .select(F.concat(F.lit("a:"), "actor_login").alias("src"),
-                     F.concat(F.lit("r:"), "repo_name").alias("dst"))
-             .distinct())
-    comp = connected_components(nodes.select("node"), edges)
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return (nodes.join(comp, "node").join(sizes, "component")
-            .select("node_kind", "node_name", "component", "component_size"))
+    shared_dir(fact.sparkSession)
+    nodes, edges = _numbered(fact)
+    found = connected_components(nodes, edges.select(F.col("actor").alias("src"), F.col("repo").alias("dst")))
+    placed = nodes.join(found.withColumnRenamed("component", "number"), "node")
+    label = F.concat(F.when(F.col("node_kind") == "actor", "a:").otherwise("r:"), "node_name")
+    named = placed.groupBy("number").agg(F.min(label).alias("component"), F.count(F.lit(1)).alias("component_size"))
+    return placed.join(named, "number").select("node_kind", "node_name", "component", "component_size")
 
 
 def influence(fact: DataFrame, follow: float = 0.85, tolerance: float = 0.001) -> DataFrame:
