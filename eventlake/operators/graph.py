@@ -109,39 +109,35 @@ def influence(fact: DataFrame, follow: float = 0.85, tolerance: float = 0.001) -
     true one.  A round joins all edges twice with one number per node.
     """
     shared_dir(fact.sparkSession)
-    links = fact.select("actor_login", "repo_name").distinct().checkpoint()
-    edges = links.dropna()
-
-    def side(kind: str, name: str, other: str) -> DataFrame:
-        return links.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("node_name")).agg(
-            F.count(other).alias("degree")).select(F.lit(kind).alias("node_kind"), "node_name", "degree")
-
-    nodes = side("actor", "actor_login", "repo_name").unionByName(side("repo", "repo_name", "actor_login")).checkpoint()
+    names, edges = _numbered(fact)
+    degrees = edges.select(F.explode(F.array("actor", "repo")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
+    nodes = names.join(degrees, "node", "left").withColumn("degree", F.coalesce("degree", F.lit(0))).checkpoint()
     n, alone, ends = nodes.agg(F.count("*"), F.count_if(F.col("degree") == 0), F.sum("degree")).first()
     # What every node gets from jumps, and from nodes without edges, which always jump.
     jump = (1 - follow) / (n - follow * alone) if n else 0.0
     step = 2 / (1 + (1 - follow ** 2) ** 0.5)
 
-    def settle(receivers: DataFrame, name: str, givers: DataFrame, giver: str) -> DataFrame:
+    def settle(receivers: DataFrame, receiver: str, givers: DataFrame, giver: str) -> DataFrame:
         """``share``, a node's score per edge, moved towards what the other side's shares make of it."""
-        given = edges.join(givers.select(F.col("node_name").alias(giver), "share"), giver).groupBy(
-            F.col(name).alias("node_name")).agg(F.avg("share").alias("given"))
-        off = F.lit(jump) / F.col("degree") + follow * F.col("given") - F.col("share")
-        return receivers.join(given, "node_name").select(
-            "node_kind", "node_name", "degree", (F.col("share") + step * off).alias("share"), F.abs(off).alias("off")).checkpoint()
+        given = edges.join(givers.select(F.col("node").alias(giver), "share"), giver).groupBy(
+            F.col(receiver).alias("node")).agg(F.sum("share").alias("given"))
+        off = (F.lit(jump) + follow * F.col("given")) / F.col("degree") - F.col("share")
+        return receivers.join(given, "node").select(
+            "node", "degree", (F.col("share") + step * off).alias("share"), F.abs(off).alias("off")).checkpoint()
 
     linked = nodes.where("degree > 0").withColumn("share", F.lit(1 / ends if ends else 0.0))
-    actors, repos = linked.where("node_kind = 'actor'"), linked.where("node_kind = 'repo'")
+    actors, repos = (linked.where(F.col("node_kind") == kind).select("node", "degree", "share") for kind in ("actor", "repo"))
     while ends:
-        actors = settle(actors, "actor_login", repos, "repo_name")
-        repos = settle(repos, "repo_name", actors, "actor_login")
-        least, actors_off, repos_off = actors.unionByName(repos).agg(
-            F.min("share"), F.max(F.when(F.col("node_kind") == "actor", F.col("off"))),
-            F.max(F.when(F.col("node_kind") == "repo", F.col("off")))).first()
+        actors = settle(actors, "actor", repos, "repo")
+        repos = settle(repos, "repo", actors, "actor")
+        least, actors_off, repos_off = (
+            actors.select("share", F.col("off").alias("actors_off"), F.lit(None).cast("double").alias("repos_off"))
+            .union(repos.select("share", F.lit(None).cast("double"), "off"))
+            .agg(F.min("share"), F.max("actors_off"), F.max("repos_off")).first())
         # How far any share can still be from its equation, and so from the solution.
         left = max((step - 1) * actors_off + follow * step * repos_off, (step - 1) * repos_off)
         if left / (1 - follow) <= tolerance * least:
             break
-    scored = actors.unionByName(repos, allowMissingColumns=True).withColumn("score", F.col("share") * F.col("degree"))
-    columns = ["node_kind", "node_name", "degree", "score"]
-    return scored.select(*columns).unionByName(nodes.where("degree = 0").withColumn("score", F.lit(jump)).select(*columns))
+    shares = actors.select("node", "share").unionByName(repos.select("node", "share"))
+    score = F.when(F.col("degree") > 0, F.col("share") * F.col("degree")).otherwise(jump)
+    return nodes.join(shares, "node", "left").select("node_kind", "node_name", "degree", score.alias("score"))

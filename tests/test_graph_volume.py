@@ -10,7 +10,7 @@ from eventlake.operators import graph
 from eventlake.session import shared_dir
 
 
-@pytest.mark.parametrize("operator", [graph.actor_repo_components])
+@pytest.mark.parametrize("operator", [graph.actor_repo_components, graph.influence])
 def test_names_are_stored_once_however_many_edges(spark, operator):
     # Made-up names of 2,000 characters: 20 actors that all act on the same 20 repositories.
     fact = spark.createDataFrame([(f"{a:02}" * 1000, f"{r:02}" * 1000) for a in range(20) for r in range(20)],
