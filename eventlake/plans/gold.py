@@ -115,10 +115,12 @@ def incremental_run(spark: SparkSession, source: DataFrame, tables: GoldTables,
         storage.append_new_keys(spark, path, batch_keys, column)
     storage.write_table(models.dim_event_types(staging), tables.dim_event_types)
 
+    # A run joins few rows to dimensions that only grow, so these aren't broadcast, which would
+    # collect them on Spark's driver in every run.
     fact_batch = models.fact_events(
         models.hour_lookback(staging, since(tables.fact), day_col="event_day"),
-        storage.read_back(spark, tables.dim_actors),
-        storage.read_back(spark, tables.dim_repos),
+        storage.read_back(spark, tables.dim_actors).hint("merge"),
+        storage.read_back(spark, tables.dim_repos).hint("merge"),
         storage.read_back(spark, tables.dim_event_types),
     )
     if batch_path is not None:

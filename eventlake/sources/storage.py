@@ -117,13 +117,14 @@ def append_new_keys(spark: SparkSession, path: str, values: DataFrame, key: str)
     """Add the rows of ``values`` whose key the table at ``path`` lacks (creating it if absent).
 
     Only new keys are written, as new files; replaying the same values adds
-    nothing, because the keys are then already present.
+    nothing, because the keys are then already present.  The table isn't
+    broadcast, since it only grows.
     """
     if not is_complete(spark, path):
         write_table(values, path)
         return
     current = read_back(spark, path)
-    new = values.select(*current.columns).join(current.select(key), key, "left_anti")
+    new = values.select(*current.columns).join(current.select(key).hint("merge"), key, "left_anti")
     new.write.mode("append").parquet(path)
 
 

@@ -11,6 +11,7 @@ from eventlake.config import CATEGORY_BY_TYPE
 from eventlake.functions.timeparse import as_utc
 from eventlake.jobs import gold
 from eventlake.jobs.common import prepare
+from eventlake.operators import models
 
 
 def replay(spark, root, as_of_values):
@@ -52,3 +53,12 @@ def test_catchup_matches_python_replay(spark, request, folder):
 def test_single_run_matches_python_replay(spark, sf001):
     got = Counter(tuple(r) for r in gold.gold_incremental_run(spark, sf001).collect())
     assert got == replay(spark, sf001, ["2024-06-21T20:30:00Z"])
+
+
+def test_dimensions_stay_off_the_driver(spark, sf0001, monkeypatch):
+    joined = []
+    build = models.fact_events
+    monkeypatch.setattr(models, "fact_events", lambda *args: joined.append(build(*args)) or joined[-1])
+    gold.gold_incremental_run(spark, sf0001)
+    plan = joined[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin [actor_login") == plan.count("SortMergeJoin [repo_name") == 1
