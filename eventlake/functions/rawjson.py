@@ -5,9 +5,10 @@ A line is parsed to a ``VARIANT`` on the JVM; no Python runs per line.
 Strictness comes from two details of Spark's variant parser:
 
 * it ignores text after the first JSON value, so each line is parsed as the
-  first item of a two-item array whose second item is a marker.  Parsing with
-  two different markers catches a line that closes the array itself
-  (``{...}, 0] junk``): the parsed marker then cannot match both times.
+  first item of a two-item array whose second item is a marker.  A line that
+  closes the array itself (``{...}, 0] junk``) must hold the marker's digits to
+  pass.  Only such lines are parsed again with another marker, which then
+  cannot match.
 * it rejects repeated object keys unless
   ``spark.sql.variant.allowDuplicateKeys`` is on, in which case the last value
   wins; :func:`allow_repeated_keys` switches that on for the session.
@@ -30,6 +31,7 @@ SCHEMA = "schema"
 
 # Blank: empty, or only space, tab, CR, LF, VT or FF (Java's ASCII \s class).
 _BLANK = r"\A\s*\z"
+_MARKER = 7_203_685_477_219  # any integer that lines rarely hold
 _INTEGER_SCHEMA = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 
 
@@ -74,16 +76,16 @@ def _is_marker(parsed: Column, marker: int) -> Column:
 def parse_value(line: Column | str) -> Column:
     """The line's single JSON value as a VARIANT, or null when it is not exactly one value.
 
-    The second parse runs only when the first one passed.
+    The second parse runs only when the first one passed and the line holds its marker.
     """
     c = _col(line)
 
     def check_second(p0: Column) -> Column:
         second_ok = let(_wrapped(c, 1), lambda p1: F.coalesce(_is_marker(p1, 1), F.lit(False)))
-        ok = F.coalesce(_is_marker(p0, 0), F.lit(False)) & second_ok
+        ok = F.coalesce(_is_marker(p0, _MARKER), F.lit(False)) & (~c.contains(str(_MARKER)) | second_ok)
         return F.when(ok, F.try_variant_get(p0, "$[0]", "variant"))
 
-    return let(_wrapped(c, 0), check_second)
+    return let(_wrapped(c, _MARKER), check_second)
 
 
 def _kind_of_schema(s: Column) -> Column:

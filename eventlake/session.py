@@ -34,6 +34,17 @@ def case_sensitive(spark: SparkSession) -> Iterator[None]:
         spark.conf.set("spark.sql.caseSensitive", before)
 
 
+@contextmanager
+def shuffle_partitions(spark: SparkSession, most: int) -> Iterator[None]:
+    """For a time, shuffles have at most ``most`` partitions."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(min(int(before), most)))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

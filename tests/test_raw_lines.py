@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from eventlake.functions.rawjson import allow_repeated_keys
+from eventlake.functions.rawjson import _MARKER, allow_repeated_keys
 from eventlake.jobs import raw
 from eventlake.operators import raw as raw_ops
 from tests.rawjudge import integer, json_kind, judge, string
@@ -40,6 +40,9 @@ EDGE_LINES = [
     '{"id":"16","type":"PushEvent","actor":{},"repo":{},"created_at":"x"}\x0b',
     '{"id":"17","type":"Push\\tEvent","actor":{},"repo":{},"created_at":"x"}',
     '{"id":"18","type":"PushEvent","actor":{},"repo":{},"created_at":"x","big":1e999}',
+    *(f'{{"id":"19","type":"PushEvent","actor":{{}},"repo":{{}},"created_at":"x"}}, {number}] junk'
+      for number in (_MARKER, f"{_MARKER}.0", f"{_MARKER / 1e12}e12", f"{_MARKER}, {_MARKER}")),
+    f'{{"id":"{_MARKER}","type":"PushEvent","actor":{{"id":{_MARKER}}},"repo":{{}},"created_at":"x"}}',
 ]
 
 
